@@ -29,7 +29,7 @@ WINDOW_DAYS = 365
 # Default half-life when an alert is unknown or its setting is not positive.
 DEFAULT_HALF_LIFE = 1
 
-_KEPT_INDICATIONS = "filter(indications, x -> x IS NOT NULL AND x.id IS NOT NULL)"
+KEPT_INDICATIONS = "filter(indications, x -> x IS NOT NULL AND x.id IS NOT NULL)"
 
 
 def _kept_rules(ind: Column) -> Column:
@@ -53,7 +53,7 @@ def kept_indications(docs: DataFrame) -> DataFrame:
     return docs.select(
         "event_id",
         F.col("pub_date").alias("pub_text"),
-        F.posexplode(F.expr(_KEPT_INDICATIONS)).alias("pos", "ind"),
+        F.posexplode(F.expr(KEPT_INDICATIONS)).alias("pos", "ind"),
     )
 
 

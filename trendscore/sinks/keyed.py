@@ -1,0 +1,45 @@
+"""Materialising running aggregates: merge each micro-batch's new totals by key.
+
+A streaming aggregation in update mode emits, per micro-batch, the keys whose
+totals changed with their new totals.  ``merge_by_key`` writes them over the
+stored rows with the same key (null keys compare equal).  Replaying a batch
+after a restart emits the same totals, so the merge is idempotent.  With
+partition columns only the touched partitions are read and rewritten.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trendscore.session import shared_dir
+
+
+def _exists(spark, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)
+
+
+def merge_by_key(batch: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> None:
+    spark = batch.sparkSession
+    shared_dir(spark)
+    partition_by = partition_by or []
+    if _exists(spark, path):
+        old = spark.read.schema(batch.schema).parquet(path)
+        if partition_by:
+            touched = batch.select(*partition_by).distinct()
+            old = old.join(touched, partition_by, "left_semi")
+        new_keys = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+        cond = reduce(lambda a, b: a & b, [old[k].eqNullSafe(new_keys[f"_k_{k}"]) for k in keys])
+        merged = old.join(new_keys, cond, "left_anti").unionByName(batch)
+    else:
+        merged = batch
+    staged = merged.checkpoint(eager=True)
+    w = staged.write.mode("overwrite")
+    if partition_by:
+        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    w.parquet(path)

@@ -199,3 +199,10 @@ def rolling_thresholds(spark, tables_dir):
 
 def normalize_scores(spark, tables_dir):
     return sc.normalize_scores(tb.read_table(spark, tables_dir, tb.ALERT_DAILY_SCORES))
+
+
+def wide_column_scan(spark, tables_dir, start_key="04", end_key="0a", families=("cf", "info"), columns=("info:lang",)):
+    """Event rows with start <= row_key < end, cells projected to families and columns."""
+    from trendscore.sources.documents import wide_column_scan as scan
+
+    return scan(tb.read_table(spark, tables_dir, tb.EVENT_ROWS), start_key, end_key, list(families), list(columns))

@@ -19,9 +19,15 @@ from pyspark.sql import functions as F
 # The date-time layout of stored event times.
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-_DATE_TIME_PREFIX = r"^(\d+)-(\d+)-(\d+) (\d+):(\d+):(\d+)"
-_DATE_PREFIX = r"^(\d+)-(\d+)-(\d+)"
-_MAX_FIELD_DIGITS = 18
+_DATE_TIME_PREFIX = r"^[0-9]+-[0-9]+-[0-9]+ [0-9]+:[0-9]+:[0-9]+"
+_DATE_PREFIX = r"^[0-9]+-[0-9]+-[0-9]+"
+_EXACT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Field values beyond these bounds always land outside years 1-9999, so they
+# are rejected before any date arithmetic can overflow.
+_MAX_MONTHS = 120_000
+_MAX_DAYS = 3_700_000
+_MAX_HOURS = 88_000_000
+_MAX_EPOCH_DIGITS = 15
 # Seconds from 1970-01-01 to 0001-01-01 and to 9999-12-31 23:59:59.
 _MIN_EPOCH_SECONDS = -62135596800
 _MAX_EPOCH_SECONDS = 253402300799
@@ -35,62 +41,66 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _field(text: Column, pattern: str, idx: int) -> Column:
-    raw = F.regexp_extract(text, pattern, idx)
-    return F.when(F.length(raw) <= _MAX_FIELD_DIGITS, raw.cast("decimal(38,0)"))
+def _fields(text: Column, prefix: str) -> list[Column]:
+    """Integer fields of the matched prefix (null if a field does not fit an int)."""
+    parts = F.split(F.regexp_extract(text, prefix, 0), "[- :]")
+    n = 6 if prefix is _DATE_TIME_PREFIX else 3
+    return [F.try_element_at(parts, F.lit(i + 1)).try_cast("int") for i in range(n)]
 
 
-def _days_from_fields(year: Column, month: Column, day: Column) -> Column:
-    """Days since 1970-01-01 of ``year-01-01 + (month-1) months + (day-1) days``."""
-    month_index = year * 12 + (month - 1)
-    yy = F.floor(month_index / 12)
-    mm = month_index - yy * 12 + 1
-    in_range = (yy >= 1) & (yy <= 9999)
-    first_of_month = F.when(
-        in_range, F.make_date(yy.cast("int"), mm.cast("int"), F.lit(1))
-    )
-    return F.unix_date(first_of_month).cast("decimal(38,0)") + (day - 1)
+def _rolled_date(y: Column, mo: Column, d: Column) -> Column:
+    """year-01-01 plus (month - 1) months plus (day - 1) days, null outside safe bounds."""
+    ok = y.between(1, 9999) & mo.between(0, _MAX_MONTHS) & d.between(0, _MAX_DAYS)
+    return F.when(ok, F.date_add(F.add_months(F.make_date(y, F.lit(1), F.lit(1)), mo - 1), d - 1))
 
 
-def _ntz_from_epoch_seconds(seconds: Column) -> Column:
-    ok = (seconds >= _MIN_EPOCH_SECONDS) & (seconds <= _MAX_EPOCH_SECONDS)
-    return F.when(ok, F.timestamp_add("SECOND", seconds.cast("long"), _epoch()))
+def _in_years(ts: Column) -> Column:
+    return F.when(F.year(ts).between(1, 9999), ts)
 
 
 def lenient_timestamp(text: Column | str) -> Column:
     """Lenient ``Y-M-D h:m:s`` parse with roll-over; null when the text does not start so."""
     t = _col(text)
-    p = _DATE_TIME_PREFIX
-    y, mo, d = _field(t, p, 1), _field(t, p, 2), _field(t, p, 3)
-    h, mi, s = _field(t, p, 4), _field(t, p, 5), _field(t, p, 6)
-    seconds = _days_from_fields(y, mo, d) * 86400 + h * 3600 + mi * 60 + s
-    return F.when(t.rlike(p), _ntz_from_epoch_seconds(seconds))
+    y, mo, d, h, mi, s = _fields(t, _DATE_TIME_PREFIX)
+    day = _rolled_date(y, mo, d)
+    ok = h.between(0, _MAX_HOURS) & mi.isNotNull() & s.isNotNull()
+    secs = h.cast("long") * 3600 + mi.cast("long") * 60 + s.cast("long")
+    ts = F.when(ok, F.timestamp_add("SECOND", secs, day.cast("timestamp_ntz")))
+    return _in_years(ts)
 
 
 def strict_timestamp(text: Column | str) -> Column:
     """Exact ``yyyy-MM-dd HH:mm:ss`` with every field in range, else null."""
     t = _col(text)
-    parsed = lenient_timestamp(t)
-    exact = t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
-    return F.when(exact & (F.date_format(parsed, EVENT_TIME_FORMAT) == t), parsed)
+
+    def part(pos: int, n: int) -> Column:
+        return F.substring(t, pos, n).cast("int")
+
+    # make_timestamp accepts second 60 (rolling to the next minute) and year 0.
+    exact = t.rlike(_EXACT) & (part(1, 4) >= 1) & (part(18, 2) <= 59)
+    return F.when(
+        exact,
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)),
+    )
 
 
 def lenient_date(text: Column | str) -> Column:
     """Lenient ``Y-M-D`` prefix parse with roll-over, rest ignored."""
-    t = _col(text)
-    p = _DATE_PREFIX
-    days = _days_from_fields(_field(t, p, 1), _field(t, p, 2), _field(t, p, 3))
-    ok = (days >= _MIN_EPOCH_SECONDS // 86400) & (days <= _MAX_EPOCH_SECONDS // 86400)
-    return F.when(t.rlike(p) & ok, F.date_from_unix_date(days.cast("int")))
+    y, mo, d = _fields(_col(text), _DATE_PREFIX)
+    day = _rolled_date(y, mo, d)
+    return F.when(F.year(day).between(1, 9999), day)
 
 
 def epoch_millis_seconds(text: Column | str) -> Column:
     """Whole epoch seconds of an all-digit millisecond text, else null."""
     t = _col(text)
-    millis = F.when(
-        t.rlike(r"^[0-9]+$") & (F.length(t) <= _MAX_FIELD_DIGITS), t.cast("decimal(38,0)")
-    )
-    return F.floor(millis / 1000)
+    ok = t.rlike(r"^[0-9]+$") & (F.length(t) <= _MAX_EPOCH_DIGITS)
+    return F.when(ok, F.floor(t.cast("long") / 1000))
+
+
+def _ntz_from_epoch_seconds(seconds: Column) -> Column:
+    ok = (seconds >= _MIN_EPOCH_SECONDS) & (seconds <= _MAX_EPOCH_SECONDS)
+    return F.when(ok, F.timestamp_add("SECOND", seconds.cast("long"), _epoch()))
 
 
 def normalize_timestamp(text: Column | str) -> Column:

@@ -37,6 +37,19 @@ def _dec(c: Column) -> Column:
     return c.cast(RAW_DECIMAL)
 
 
+def cents(two_decimals: Column) -> Column:
+    """A value already rounded to two decimals as exact integer cents.
+
+    Summing cents as longs is exact and far cheaper than wide decimals; the
+    sum is turned back into the nearest double once, at the end.
+    """
+    return F.round(two_decimals * 100, 0).cast("long")
+
+
+def from_cents(total: Column) -> Column:
+    return total.cast("double") / 100.0
+
+
 def sum_raw_scores(decayed: DataFrame, as_of) -> DataFrame:
     """Exact sum of two-decimal values per evidence alert (configured or not)."""
     return (
@@ -122,7 +135,7 @@ def daily_raw_scores(inputs: DataFrame, alerts: DataFrame, start, end) -> DataFr
         "alert_event_id",
         "d",
         (
-            _dec(
+            cents(
                 decay_value(
                     F.col("base"),
                     F.datediff("d", "pub_day"),
@@ -132,21 +145,21 @@ def daily_raw_scores(inputs: DataFrame, alerts: DataFrame, start, end) -> DataFr
                 )
             )
             * F.col("copies")
-        ).alias("raw"),
+        ).alias("cents"),
     )
     zeros = ids.select(
         "alert_event_id",
         F.explode(F.sequence(lo_d, hi_d)).alias("d"),
-        F.lit(0).cast(RAW_DECIMAL).alias("raw"),
+        F.lit(0).cast("long").alias("cents"),
     )
     return (
         per_day.unionByName(zeros)
         .groupBy("alert_event_id", "d")
-        .agg(F.sum("raw").alias("raw"))
+        .agg(F.sum("cents").alias("cents"))
         .select(
             "alert_event_id",
             F.col("d").cast("timestamp_ntz").alias("day"),
-            F.col("raw").cast(RAW_DECIMAL).cast("double").alias("raw_score"),
+            from_cents(F.col("cents")).alias("raw_score"),
             F.lit(0).alias("score"),
         )
     )
@@ -258,26 +271,41 @@ def trailing_thresholds(history: DataFrame, keep: Column | None = None) -> DataF
         .orderBy(secs)
         .rangeBetween(-WINDOW_DAYS * 86400 + 1, 0)
     )
-    pair = F.struct(F.col("raw_score").alias("raw_score"), F.col("copies").alias("copies"))
     framed = folded.select(
         "*",
         F.sum("copies").over(frame).alias("n"),
         F.max("raw_score").over(frame).alias("smax"),
-        F.collect_list(pair).over(frame).alias("pairs"),
+        F.max("copies").over(frame).alias("_most"),
+        F.collect_list("raw_score").over(frame).alias("_values"),
+        F.collect_list("copies").over(frame).alias("_copies"),
     )
     if keep is not None:
         framed = framed.where(keep)
     k1, k2 = rank_positions(F.col("n"))
-    ordered = F.sort_array(F.col("pairs"), asc=False)
-    out = framed.select(
+    # Frames without repeated rows (the usual case) sort a primitive double
+    # array; only frames holding repeated rows sort the (value, copies) pairs.
+    plain = F.col("_most") == 1
+    sorted_ = framed.select(
+        "*",
+        F.when(plain, F.sort_array("_values", asc=False)).alias("_sv"),
+        F.when(
+            ~plain,
+            F.sort_array(F.arrays_zip(F.col("_values").alias("raw_score"), F.col("_copies").alias("copies")), asc=False),
+        ).alias("_sp"),
+    )
+
+    def at_rank(k: Column) -> Column:
+        return F.when(plain, F.element_at("_sv", k)).otherwise(_value_at_rank(F.col("_sp"), k))
+
+    out = sorted_.select(
         "alert_event_id",
         "day",
         "raw_score",
         *extra,
         "copies",
         F.col("n").cast("long").alias("n"),
-        _value_at_rank(ordered, k1).alias("s1"),
-        _value_at_rank(ordered, k2).alias("s2"),
+        at_rank(k1).alias("s1"),
+        at_rank(k2).alias("s2"),
         "smax",
     )
     return out.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).drop(

@@ -38,3 +38,15 @@ def text(v: Column, key: str) -> Column:
 
 def is_integer_type(type_name: Column) -> Column:
     return type_name.isin(INTEGER_TYPES)
+
+
+def evaluate_once(df, expr: Column, name: str):
+    """Add ``expr`` as column ``name``, evaluated exactly once per row.
+
+    Filters over derived columns are pushed below projections with the
+    defining expression copied in, so an expensive parse referenced by several
+    predicates would run several times per row.  A generator output cannot be
+    substituted that way: exploding a one-element array computes the value
+    once and later filters read the column.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))

@@ -48,25 +48,31 @@ def _fields(text: Column, prefix: str) -> list[Column]:
     return [F.try_element_at(parts, F.lit(i + 1)).try_cast("int") for i in range(n)]
 
 
-def _rolled_date(y: Column, mo: Column, d: Column) -> Column:
-    """year-01-01 plus (month - 1) months plus (day - 1) days, null outside safe bounds."""
-    ok = y.between(1, 9999) & mo.between(0, _MAX_MONTHS) & d.between(0, _MAX_DAYS)
-    return F.when(ok, F.date_add(F.add_months(F.make_date(y, F.lit(1), F.lit(1)), mo - 1), d - 1))
+def _first_of_month(y: Column, mo: Column) -> Column:
+    """Days since 1970-01-01 of year-01-01 plus (month - 1) months; null when out of bounds.
 
+    Each field appears once, so the expression stays small after inlining.
+    """
+    month0 = F.when(mo.between(0, _MAX_MONTHS), mo - 1)
+    jan1 = F.try_to_date(F.concat(F.format_string("%04d", y), F.lit("-01-01")), "yyyy-MM-dd")
+    return F.unix_date(F.add_months(jan1, month0)).cast("long")
 
-def _in_years(ts: Column) -> Column:
-    return F.when(F.year(ts).between(1, 9999), ts)
+
+def _day_seconds(d: Column) -> Column:
+    return F.when(d.between(0, _MAX_DAYS), d - 1).cast("long") * 86400
 
 
 def lenient_timestamp(text: Column | str) -> Column:
     """Lenient ``Y-M-D h:m:s`` parse with roll-over; null when the text does not start so."""
-    t = _col(text)
-    y, mo, d, h, mi, s = _fields(t, _DATE_TIME_PREFIX)
-    day = _rolled_date(y, mo, d)
-    ok = h.between(0, _MAX_HOURS) & mi.isNotNull() & s.isNotNull()
-    secs = h.cast("long") * 3600 + mi.cast("long") * 60 + s.cast("long")
-    ts = F.when(ok, F.timestamp_add("SECOND", secs, day.cast("timestamp_ntz")))
-    return _in_years(ts)
+    y, mo, d, h, mi, s = _fields(_col(text), _DATE_TIME_PREFIX)
+    seconds = (
+        _first_of_month(y, mo) * 86400
+        + _day_seconds(d)
+        + F.when(h.between(0, _MAX_HOURS), h).cast("long") * 3600
+        + mi.cast("long") * 60
+        + s.cast("long")
+    )
+    return _ntz_from_epoch_seconds(seconds)
 
 
 def strict_timestamp(text: Column | str) -> Column:
@@ -87,8 +93,9 @@ def strict_timestamp(text: Column | str) -> Column:
 def lenient_date(text: Column | str) -> Column:
     """Lenient ``Y-M-D`` prefix parse with roll-over, rest ignored."""
     y, mo, d = _fields(_col(text), _DATE_PREFIX)
-    day = _rolled_date(y, mo, d)
-    return F.when(F.year(day).between(1, 9999), day)
+    days = _first_of_month(y, mo) + F.when(d.between(0, _MAX_DAYS), d - 1)
+    ok = days.between(_MIN_EPOCH_SECONDS // 86400, _MAX_EPOCH_SECONDS // 86400)
+    return F.when(ok, F.date_from_unix_date(days.cast("int")))
 
 
 def epoch_millis_seconds(text: Column | str) -> Column:

@@ -70,22 +70,26 @@ ARTICLE_COLUMNS = [
 
 
 def records(messages: DataFrame) -> DataFrame:
-    """One row per record: copies sharing a msg_offset collapse (map-side first)."""
-    return messages.dropDuplicates(["msg_offset"])
+    """One row per record: copies sharing a msg_offset collapse.
+
+    Copies are identical rows, so a whole-row ``distinct`` is exact; it plans
+    as a hash aggregation with a map-side combine (a key-only dedupe would need
+    ``first`` over strings, which falls back to a sort-based aggregation).
+    """
+    return messages.distinct()
 
 
 # ----------------------------------------------------------------- searches
 
 
 def _search_fields(messages: DataFrame) -> DataFrame:
-    v = js.parse("value")
-    return messages.select("*", v.alias("_v")).select(
+    return js.evaluate_once(messages, js.parse("value"), "_v").select(
         "*",
         js.is_object(F.col("_v")).alias("_obj"),
         js.field_type(F.col("_v"), "time").alias("_time_type"),
         js.text(F.col("_v"), "time").alias("_time_text"),
         js.text(F.col("_v"), "query").alias("_query"),
-    ).withColumn("_lenient", times.lenient_timestamp(F.col("_time_text")))
+    ).transform(lambda df: js.evaluate_once(df, times.lenient_timestamp(F.col("_time_text")), "_lenient"))
 
 
 def _search_reason(c_obj: Column, t_type: Column, t_text: Column, lenient: Column) -> Column:
@@ -194,7 +198,7 @@ def _length(v: Column, key: str) -> tuple[Column, Column]:
 def classify_articles(messages: DataFrame) -> DataFrame:
     """Every article record typed, with a reject reason (null if accepted)."""
     v = F.col("_v")
-    base = messages.select("*", js.parse("value").alias("_v"))
+    base = js.evaluate_once(messages, js.parse("value"), "_v")
     cols = [F.col("msg_offset"), F.col("value"), F.col("msg_time")] if "msg_time" in messages.columns else [F.col("msg_offset"), F.col("value")]
     typed = [js.text(v, key).alias(name) for key, name in ARTICLE_TEXT_FIELDS]
     bad_len = F.lit(False)

@@ -243,14 +243,20 @@ def join_effect_delay(ind: DataFrame, rules: DataFrame) -> DataFrame:
     ).drop("_rule_id", "_delay")
 
 
-def join_seasonal_weight(ind: DataFrame, weights: DataFrame) -> DataFrame:
-    """Adds wt for the publication month-day; 0 when the alert has no time rule."""
+def join_seasonal_weight(ind: DataFrame, weights: DataFrame, element_rules: DataFrame | None = None) -> DataFrame:
+    """Adds wt for the publication month-day; 0 when the alert has no time rule.
+
+    The weight table has 366 rows per alert with a time rule, so its size is
+    bounded by 366 times the number of element rules, which is cheap to count.
+    """
     dim = broadcast_if_small(
         weights.select(
             F.col("alert_event_id").alias("_w_alert"),
             F.col("month_day").alias("_w_md"),
             F.col("wt").alias("_wt"),
-        )
+        ),
+        bound_by=element_rules,
+        rows_per_bound_row=366 if element_rules is not None else 1,
     )
     md = F.date_format("pub_date", "MM-dd")
     joined = ind.join(
@@ -271,7 +277,7 @@ def scoring_inputs(
     ind = indications(docs).where(F.col("pub_date").isNotNull())
     ind = join_half_life(ind, alerts)
     ind = join_effect_delay(ind, rules)
-    return join_seasonal_weight(ind, seasonal_weights(element_rules))
+    return join_seasonal_weight(ind, seasonal_weights(element_rules), element_rules)
 
 
 # -------------------------------------------------------------------- decay

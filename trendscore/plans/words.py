@@ -67,3 +67,17 @@ def approx_top_words(spark, tables_dir, k: int = tm.TOP_K):
     """
     top = tm.top_terms(tm.term_counts(_long_words(_hot_words(spark, tables_dir))), k)
     return top.select("rank", "token", F.col("count").cast("double").alias("count"))
+
+
+def publish_term_leaderboard(spark, tables_dir, target: str):
+    """Rank every stored word and replace the leaderboard published at ``target``."""
+    from trendscore.sinks.leaderboard import publish_files
+
+    publish_files(term_leaderboard(spark, tables_dir), target)
+
+
+def publish_hot_word_leaderboard(spark, tables_dir, target: str, k: int = tm.TOP_K):
+    """Publish the top-k hot words, replacing the previous leaderboard at ``target``."""
+    from trendscore.sinks.leaderboard import publish_files
+
+    publish_files(hot_word_leaderboard(spark, tables_dir, k), target)

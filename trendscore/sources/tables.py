@@ -32,11 +32,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(
+    df: DataFrame,
+    max_rows: int = BROADCAST_MAX_ROWS,
+    bound_by: DataFrame | None = None,
+    rows_per_bound_row: int = 1,
+) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it is small.
 
-    The row count is one cheap aggregation over a dimension-sized input.  A
-    side above the bound is returned unchanged so the planner shuffles it.
+    The check counts ``df`` itself, or -- when ``df`` is derived and at most
+    ``rows_per_bound_row`` rows come from each row of a simpler input -- that
+    input (``bound_by``), which proves the same bound more cheaply.  A side
+    above the bound is returned unchanged so the planner shuffles it.
     """
-    n = df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    source = df if bound_by is None else bound_by
+    n = source.agg(F.count(F.lit(1)).alias("n")).first()["n"] * rows_per_bound_row
     return F.broadcast(df) if n <= max_rows else df

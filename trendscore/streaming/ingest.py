@@ -49,8 +49,21 @@ def dedupe(stream: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
     )
 
 
+# Writer tasks per output partition and micro-batch: each partition gets at
+# most this many files per batch instead of one file per task.
+FILES_PER_PARTITION = 2
+
+
+def _clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Route rows so each output partition is written by few tasks (deterministic buckets)."""
+    bucket = F.pmod(F.xxhash64(*df.columns), F.lit(FILES_PER_PARTITION))
+    return df.repartition(*partition_by, bucket)
+
+
 def _start(df: DataFrame, path: str, checkpoint: str, partition_by=None,
            available_now: bool = False, trigger: str = DEFAULT_TRIGGER, name: str | None = None) -> StreamingQuery:
+    if partition_by:
+        df = _clustered(df, partition_by)
     w = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if partition_by:
         w = w.partitionBy(*partition_by)

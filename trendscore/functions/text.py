@@ -7,13 +7,19 @@ matching and counting that follow are Spark operators.
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship these helpers with each task by value, so executors need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Han characters are the CJK Unified Ideographs block U+4E00-U+9FFF; other
 # word characters are ASCII lower-case letters and digits.
 HAN_RUN = "[一-鿿]+"

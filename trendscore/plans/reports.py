@@ -45,7 +45,9 @@ def alert_evidence_breakdown(spark: SparkSession, tables_dir: str, as_of="2019-0
         "event_id",
         F.col("contribution").cast("double").alias("contribution"),
         F.col("raw").cast("double").alias("raw_score"),
-        F.when(F.col("raw") != 0, (F.col("contribution") / F.col("raw")).cast("double")).alias("share"),
+        F.when(
+            F.col("raw") != 0, F.col("contribution").cast("double") / F.col("raw").cast("double")
+        ).alias("share"),
     )
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from trendscore.functions import times
 from trendscore.operators.evidence import WINDOW_DAYS, decay_value
+from trendscore.operators.topk import number_rows
 from trendscore.sources.tables import broadcast_if_small
 
 RAW_DECIMAL = "decimal(38,2)"
@@ -193,10 +194,13 @@ def history_stats(history: DataFrame) -> DataFrame:
 
 
 def rank_history(history: DataFrame) -> DataFrame:
-    w = Window.partitionBy("alert_event_id").orderBy(F.desc("raw_score"), F.desc("day"))
-    return history.select(
-        "alert_event_id", "day", "raw_score", F.row_number().over(w).alias("rownum")
-    )
+    """Each alert's history rows numbered by raw score descending, then day descending.
+
+    Numbering is distributed (``number_rows``), so an alert holding most of the
+    history does not end up in a single task.
+    """
+    rows = history.select("alert_event_id", "day", "raw_score")
+    return number_rows(rows, ["alert_event_id"], [F.desc("raw_score"), F.desc("day")])
 
 
 def history_thresholds(history: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendscore.functions.text import nfkc_lower, word_runs
+from trendscore.operators.topk import number_rows, top_k_per_group
 from trendscore.sources.tables import broadcast_if_small
 
 MIN_WORD_LENGTH = 2
@@ -89,45 +90,18 @@ def top_terms(counts: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def rank_all_terms(counts: DataFrame) -> DataFrame:
-    """Rank every word by count without funnelling all rows through one task.
-
-    Words are range-partitioned by (count desc, token) and sorted within each
-    partition; a row's rank is its position in its partition (read from
-    ``monotonically_increasing_id``, whose upper bits are the partition id)
-    plus the sizes of the partitions before it, a one-row-per-partition table.
-    """
-    order = [F.desc("count"), F.asc_nulls_last("_key")]
-    ordered = (
-        counts.select("token", "count", F.col("token").cast("binary").alias("_key"))
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-    )
-    tagged = ordered.select(
-        "token",
-        "count",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_id"),
-    )
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    before = sizes.select(
-        "_part",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_before"),
-    )
-    local = F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33) + 1
-    return tagged.join(F.broadcast(before), "_part").select(
-        (F.col("_before") + local).cast("int").alias("rank"), "token", "count"
-    )
+    """Rank every word by count, ties by word, without funnelling all rows through one task."""
+    keyed = counts.select("token", "count", F.col("token").cast("binary").alias("_key"))
+    ranked = number_rows(keyed, [], [F.desc("count"), F.asc_nulls_last("_key")], name="rank")
+    return ranked.select("rank", "token", "count")
 
 
 def top_terms_per_group(words: DataFrame, keys: list[str], k: int = TOP_K) -> DataFrame:
-    """Top-k words within each group of ``keys`` (counts are aggregated first)."""
+    """Top-k words within each group of ``keys`` (counts are aggregated first).
+
+    Ranking first within hash buckets of the word keeps a group with a huge
+    vocabulary spread over several tasks.
+    """
     counts = words.groupBy(*keys, F.col("word").alias("token")).agg(F.count(F.lit(1)).alias("count"))
-    w = Window.partitionBy(*keys).orderBy(*_rank_order())
-    return (
-        counts.select("*", F.row_number().over(w).alias("rank"))
-        .where(F.col("rank") <= k)
-        .select(*keys, "rank", "token", "count")
-    )
+    top = top_k_per_group(counts, keys, _rank_order(), k, salt=F.col("token"))
+    return top.select(*keys, F.col("rank").cast("int").alias("rank"), "token", "count")

@@ -38,3 +38,30 @@ def top_k_per_group(
         .where(F.col(rank_name) <= k)
         .drop("_salt")
     )
+
+
+def number_rows(df: DataFrame, keys: list[str], order: list[Column], name: str = "rownum") -> DataFrame:
+    """row_number() over (partition by keys order by order), without one task per group.
+
+    Rows are range-partitioned by (keys, order) and sorted within partitions,
+    so a group larger than a task's share spans several partitions.  Each row
+    gets its position inside its partition (``monotonically_increasing_id``
+    carries the partition id in its upper bits) plus the number of rows of its
+    group in earlier partitions, read from a table with at most one row per
+    (partition, group) present in it.  ``order`` must be a total order.
+    """
+    key_cols = [F.col(k) for k in keys]
+    ordered = df.repartitionByRange(*key_cols, *order).sortWithinPartitions(*key_cols, *order)
+    tagged = ordered.select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id")
+    )
+    first = tagged.groupBy("_part", *keys).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = first.select(
+        "_part", *keys, "_first", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before")
+    )
+    out = tagged.join(offsets, ["_part", *keys])
+    return out.select(
+        *df.columns,
+        (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("int").alias(name),
+    )

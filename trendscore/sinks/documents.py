@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from trendscore.session import shared_dir
 
 BUCKET = "doc_bucket"
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 256
+# Writer tasks per bucket: a bucket's rows are spread over this many tasks.
+FILES_PER_BUCKET = 4
 REPLACED = ["pub_date", "indications"]
 
 
@@ -35,9 +37,10 @@ class DocumentStore:
         return self.spark.read.parquet(self.path).drop(BUCKET)
 
     def _write(self, docs: DataFrame) -> None:
+        spread = F.pmod(F.xxhash64(F.col("event_id"), F.lit(1)), F.lit(FILES_PER_BUCKET))
         (
             docs.select("*", bucket_of(F.col("event_id"), self.buckets).alias(BUCKET))
-            .repartition(BUCKET)
+            .repartition(BUCKET, spread)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)

@@ -48,12 +48,20 @@ def parse_pub_date(text: Column | str) -> Column:
     return times.strict_timestamp(text)
 
 
+# Indication fields the scoring reads.  Selecting them as field arrays (rather
+# than passing whole structs to higher-order functions) lets Parquet skip the
+# names, descriptions and stored scores of every indication.
+INDICATION_FIELDS = ["id", "alertEventId", "scoreRuleId", "rules"]
+
+
 def kept_indications(docs: DataFrame) -> DataFrame:
-    """One row per kept indication: event_id, pos, pub_text, ind (the struct)."""
+    """One row per kept indication: event_id, pos, pub_text, ind (id, alert, rule, rules)."""
+    zipped = F.arrays_zip(*[F.col(f"indications.{f}").alias(f) for f in INDICATION_FIELDS])
+    kept = F.filter(zipped, lambda x: x.getField("id").isNotNull())
     return docs.select(
         "event_id",
         F.col("pub_date").alias("pub_text"),
-        F.posexplode(F.expr(KEPT_INDICATIONS)).alias("pos", "ind"),
+        F.posexplode(kept).alias("pos", "ind"),
     )
 
 

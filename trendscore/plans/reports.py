@@ -27,7 +27,7 @@ def alert_evidence_breakdown(spark: SparkSession, tables_dir: str, as_of="2019-0
     """Each configured alert's ten largest contributing documents on one day, with their share."""
     t = ScoringTables.read(spark, tables_dir)
     ids = broadcast_if_small(t.alerts.select(F.col("id").alias("alert_event_id")).distinct())
-    decayed = ev.decay_scores(t.inputs(), as_of).join(ids, "alert_event_id", "left_semi")
+    decayed = ev.decay_scores(t.inputs_for_days(as_of, as_of), as_of).join(ids, "alert_event_id", "left_semi")
     per_doc = decayed.groupBy("alert_event_id", "event_id").agg(
         F.sum(F.col("value").cast(sc.RAW_DECIMAL)).alias("contribution")
     )

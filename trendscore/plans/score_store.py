@@ -58,7 +58,7 @@ def _record_progress(store: ScoreStore, start: dt.date, end: dt.date, done: dt.d
 
 
 def score_chunk(t: ScoringTables, stored: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    raw = sc.daily_raw_scores(t.inputs(), t.alerts, start, end)
+    raw = sc.daily_raw_scores(t.inputs_for_days(start, end), t.alerts, start, end)
     return sc.score_days(raw, stored, t.alerts, start)
 
 
@@ -110,7 +110,7 @@ def last_scored_values(t: ScoringTables, start, end) -> DataFrame:
     Unconfigured alerts keep the default half-life.
     """
     s, e = times.as_date(start), times.as_date(end)
-    inputs = t.inputs()
+    inputs = t.inputs_for_days(s, e)
     d0 = sc.first_window_day(F.col("pub_date"))
     lo = times.to_ntz(s) - F.expr(f"INTERVAL {ev.WINDOW_DAYS} DAYS")
     hi = times.to_ntz(e)
@@ -169,7 +169,7 @@ def score_as_of(t: ScoringTables, at) -> DataFrame:
     History: stored rows with at - 365 days < day < midnight(at), plus this row.
     """
     when = times.as_datetime(at)
-    inputs = t.inputs()
+    inputs = t.inputs_for_days(when, when)
     sums = sc.sum_raw_scores(ev.decay_scores(inputs, when), when)
     today = sc.zero_fill_alerts(sums, t.alerts, when).select("alert_event_id", "day", "raw_score")
     lo = times.to_ntz(when) - F.expr(f"INTERVAL {ev.WINDOW_DAYS} DAYS")

@@ -41,10 +41,23 @@ class ScoringTables:
             r(tb.ALERT_DAILY_SCORES),
         )
 
-    def inputs(self) -> DataFrame:
-        return ev.scoring_inputs(
-            self.documents, self.alerts, self.indication_rules, self.element_rules
-        )
+    def inputs(self, lo=None, hi=None) -> DataFrame:
+        """Scoring inputs of documents published in (lo, hi] (all documents without bounds).
+
+        The bounds reach the Parquet scan as a range on the stored
+        publication text, so a short run reads only the documents it needs.
+        """
+        docs = self.documents
+        if lo is not None and hi is not None:
+            from trendscore.sources.documents import documents_in_range
+
+            docs = documents_in_range(docs, lo, hi)
+        return ev.scoring_inputs(docs, self.alerts, self.indication_rules, self.element_rules)
+
+    def inputs_for_days(self, start, end) -> DataFrame:
+        """Inputs of every document in the window of some as-of instant in start..end."""
+        s, e = times.as_datetime(start), times.as_datetime(end)
+        return self.inputs(s - dt.timedelta(days=ev.WINDOW_DAYS), e)
 
 
 def default_range(t: ScoringTables) -> tuple[dt.date, dt.date]:
@@ -72,7 +85,7 @@ def _range(t: ScoringTables, start, end) -> tuple[dt.date, dt.date]:
 
 
 def raw_scores(t: ScoringTables, start, end) -> DataFrame:
-    return sc.daily_raw_scores(t.inputs(), t.alerts, start, end)
+    return sc.daily_raw_scores(t.inputs_for_days(start, end), t.alerts, start, end)
 
 
 def scores(t: ScoringTables, start, end) -> DataFrame:
@@ -149,17 +162,17 @@ def event_age_days(spark, tables_dir, as_of="2019-01-01"):
 
 def decay_scores(spark, tables_dir, as_of="2019-03-15"):
     t = ScoringTables.read(spark, tables_dir)
-    return ev.decay_scores(t.inputs(), as_of)
+    return ev.decay_scores(t.inputs_for_days(as_of, as_of), as_of)
 
 
 def sum_raw_scores(spark, tables_dir, as_of="2019-03-15"):
     t = ScoringTables.read(spark, tables_dir)
-    return sc.sum_raw_scores(ev.decay_scores(t.inputs(), as_of), as_of)
+    return sc.sum_raw_scores(ev.decay_scores(t.inputs_for_days(as_of, as_of), as_of), as_of)
 
 
 def zero_fill_alerts(spark, tables_dir, as_of="2019-03-15"):
     t = ScoringTables.read(spark, tables_dir)
-    sums = sc.sum_raw_scores(ev.decay_scores(t.inputs(), as_of), as_of)
+    sums = sc.sum_raw_scores(ev.decay_scores(t.inputs_for_days(as_of, as_of), as_of), as_of)
     return sc.zero_fill_alerts(sums, t.alerts, as_of)
 
 

@@ -21,7 +21,7 @@ from trendscore.functions import times
 from trendscore.operators import evidence as ev
 from trendscore.operators import scoring as sc
 from trendscore.plans.scoring import ScoringTables, _range
-from trendscore.sinks.documents import DocumentStore
+from trendscore.sinks.documents import DocumentStore, buckets_for
 from trendscore.sinks.scores import ScoreStore
 
 log = logging.getLogger(__name__)
@@ -71,12 +71,14 @@ def run_daily_scoring(
     chunk_days: int = 31,
     max_chunks: int | None = None,
     documents: DocumentStore | None = None,
+    raw_only: bool = False,
 ) -> dict:
     """Score ``start..end`` into ``store``, resuming after the last completed chunk.
 
     Returns per-stage row counts.  ``max_chunks`` stops early (the next call
     resumes).  With ``documents`` the decayed indication scores are written
-    back into the document store at the end.
+    back into the document store at the end.  ``raw_only`` stores raw scores
+    with score 0 (a backfill) instead of 0-100 scores.
     """
     t = ScoringTables.read(spark, tables_dir)
     s, e = _range(t, start, end)
@@ -86,7 +88,11 @@ def run_daily_scoring(
     while day <= e and (max_chunks is None or counts["chunks"] < max_chunks):
         last = min(e, day + dt.timedelta(days=chunk_days - 1))
         obs = Observation(f"scores_{day.isoformat()}")
-        rows = score_chunk(t, store.read(), day, last).observe(obs, F.count(F.lit(1)).alias("rows"))
+        if raw_only:
+            chunk = sc.daily_raw_scores(t.inputs_for_days(day, last), t.alerts, day, last)
+        else:
+            chunk = score_chunk(t, store.read(), day, last)
+        rows = chunk.observe(obs, F.count(F.lit(1)).alias("rows"))
         store.replace_days(rows)
         _record_progress(store, s, e, last)
         n = obs.get["rows"]
@@ -186,3 +192,30 @@ def score_as_of(t: ScoringTables, at) -> DataFrame:
         "raw_score",
         sc.normalized_score(F.col("raw_score"), F.col("s1"), F.col("s2"), F.col("smax")).alias("score"),
     )
+
+
+def daily_scoring_job(spark: SparkSession, tables_dir: str, start=None, end=None, raw_only: bool = False) -> DataFrame:
+    """Run daily scoring end to end into stores under the shared folder.
+
+    The score store starts as a copy of the stored daily scores; the range
+    is scored in one plan and its days replaced; the decayed indication
+    scores are written back into a copy of the document store.  Returns the
+    stored rows of the range.
+    """
+    from trendscore.session import new_work_dir
+
+    t = ScoringTables.read(spark, tables_dir)
+    s, e = _range(t, start, end)
+    work = new_work_dir(spark, "daily-scoring")
+    store = ScoreStore(spark, f"{work}/scores")
+    store.replace_days(t.stored_scores)
+    n_docs = t.documents.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    documents = DocumentStore(spark, f"{work}/documents", buckets=buckets_for(n_docs))
+    documents.load(t.documents)
+    counts = run_daily_scoring(
+        spark, tables_dir, store, s, e, chunk_days=(e - s).days + 1, documents=documents, raw_only=raw_only
+    )
+    log.info("daily scoring %s..%s: %s", s, e, counts)
+    lo = times.to_ntz(s)
+    hi = times.to_ntz(e)
+    return store.read().where((F.col("day") >= lo) & (F.col("day") <= hi))

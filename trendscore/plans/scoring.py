@@ -110,6 +110,20 @@ def daily_alert_scores(spark: SparkSession, tables_dir: str, start=None, end=Non
     return scores(t, s, e)
 
 
+def backfill_raw_scores_job(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """The backfill with its writes: stored days replaced, documents rescored."""
+    from trendscore.plans.score_store import daily_scoring_job
+
+    return daily_scoring_job(spark, tables_dir, start, end, raw_only=True)
+
+
+def daily_alert_scores_job(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """The daily scoring with its writes: stored days replaced, documents rescored."""
+    from trendscore.plans.score_store import daily_scoring_job
+
+    return daily_scoring_job(spark, tables_dir, start, end)
+
+
 def document_range_scan(spark, tables_dir, lo="2018-12-31 00:00:00", hi="2019-03-15 00:00:00"):
     from trendscore.sources.documents import document_range_scan as scan
 

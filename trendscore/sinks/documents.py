@@ -18,11 +18,19 @@ from trendscore.session import shared_dir
 
 BUCKET = "doc_bucket"
 DEFAULT_BUCKETS = 256
+# Sizing a new store: about this many documents per bucket, within bounds.
+DOCS_PER_BUCKET = 200_000
+MAX_BUCKETS = 4096
 # Writer tasks per bucket: a bucket's rows are spread over this many tasks.
 FILES_PER_BUCKET = 4
 REPLACED = ["pub_date", "indications"]
 
 
+def buckets_for(documents: int) -> int:
+    """Bucket count for a store of about ``documents`` documents."""
+    return max(1, min(MAX_BUCKETS, -(-documents // DOCS_PER_BUCKET)))
+
+
 def bucket_of(event_id, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(event_id), F.lit(buckets)).cast("int")
 

@@ -67,6 +67,7 @@ def test_score_as_of_time_with_time_of_day(spark, data_dir):
     midnight = dt.datetime(2018, 6, 15)
     got = {r.alert_event_id: (r.day, r.raw_score, r.score)
            for r in reports.score_as_of_time(spark, tables, at).collect()}
+    assert len(got) == len(sums)
     assert set(got) == set(sums)
     for a, v in sums.items():
         hist = [r for x, d, r in model.stored if x == a and at - dt.timedelta(days=365) < d < midnight]

@@ -104,3 +104,27 @@ def test_write_back_uses_last_scored_day(spark, data_dir):
     assert got == pytest.approx(want)
     docs = ss.rescored_documents(t, start, end).collect()
     assert {r.event_id for r in docs} >= {k[0] for k in want}
+
+
+def test_daily_scoring_job_stores_what_it_computes(spark, data_dir):
+    tables = str(data_dir / "sf0.001")
+    start, end = dt.date(2019, 3, 1), dt.date(2019, 3, 4)
+    stored = scoring.daily_alert_scores_job(spark, tables, start, end).collect()
+    want = scoring.daily_alert_scores(spark, tables, start, end).collect()
+    assert as_multiset(stored) == as_multiset(want)
+    raw = scoring.backfill_raw_scores_job(spark, tables, start, end).collect()
+    assert as_multiset(raw) == as_multiset(scoring.backfill_raw_scores(spark, tables, start, end).collect())
+
+
+def test_rescored_documents_carry_last_day_scores(spark, data_dir):
+    tables = str(data_dir / "sf0.001")
+    t = ScoringTables.read(spark, tables)
+    start, end = dt.date(2019, 3, 1), dt.date(2019, 3, 4)
+    values = {(r.event_id, r.pos): r.score for r in ss.last_scored_values(t, start, end).collect()}
+    docs = ss.rescored_documents(t, start, end).collect()
+    seen = {}
+    for d in docs:
+        for pos, ind in enumerate(d.indications):
+            assert ind is not None and ind.id is not None
+            seen[(d.event_id, pos)] = ind.score
+    assert seen == pytest.approx(values)

@@ -131,8 +131,8 @@ def write_back_document_scores(spark, tables_dir, start=None, end=None) -> DataF
 
 
 def score_as_of_time(spark, tables_dir, at="2018-06-15 12:00:00") -> DataFrame:
-    """Every configured alert scored for one as-of instant."""
-    return ss.score_as_of(ScoringTables.read(spark, tables_dir), at)
+    """Every configured alert scored for one as-of instant, stored over that date."""
+    return ss.score_as_of_job(spark, tables_dir, at)
 
 
 def rerun_score_days(spark, tables_dir, start="2017-12-01", end="2018-01-31") -> DataFrame:

@@ -219,3 +219,21 @@ def daily_scoring_job(spark: SparkSession, tables_dir: str, start=None, end=None
     lo = times.to_ntz(s)
     hi = times.to_ntz(e)
     return store.read().where((F.col("day") >= lo) & (F.col("day") <= hi))
+
+
+def score_as_of_job(spark: SparkSession, tables_dir: str, at) -> DataFrame:
+    """Score one as-of instant and store it, replacing the stored rows of that date.
+
+    The score store starts as a copy of the stored daily scores; returns the
+    stored rows of the instant afterwards.
+    """
+    from trendscore.session import new_work_dir
+
+    t = ScoringTables.read(spark, tables_dir)
+    when = times.as_datetime(at)
+    store = ScoreStore(spark, f"{new_work_dir(spark, 'as-of-scoring')}/scores")
+    store.replace_days(t.stored_scores)
+    obs = Observation("as_of_scores")
+    store.replace_days(score_as_of(t, when).observe(obs, F.count(F.lit(1)).alias("rows")))
+    log.info("scored %s: %d rows", when, obs.get["rows"])
+    return store.read().where(F.to_date("day") == F.lit(when.date()))

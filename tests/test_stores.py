@@ -128,3 +128,15 @@ def test_rescored_documents_carry_last_day_scores(spark, data_dir):
             assert ind is not None and ind.id is not None
             seen[(d.event_id, pos)] = ind.score
     assert seen == pytest.approx(values)
+
+
+def test_published_leaderboards_equal_computed(spark, data_dir):
+    from trendscore.plans import words
+
+    tables = str(data_dir / "sf0.01")
+    assert as_multiset(words.hot_word_leaderboard_job(spark, tables).collect()) == as_multiset(
+        words.hot_word_leaderboard(spark, tables).collect()
+    )
+    assert as_multiset(words.term_leaderboard_job(spark, tables).collect()) == as_multiset(
+        words.term_leaderboard(spark, tables).collect()
+    )

@@ -81,3 +81,22 @@ def publish_hot_word_leaderboard(spark, tables_dir, target: str, k: int = tm.TOP
     from trendscore.sinks.leaderboard import publish_files
 
     publish_files(hot_word_leaderboard(spark, tables_dir, k), target)
+
+
+def _published(spark, board, label: str):
+    from trendscore.session import new_work_dir
+    from trendscore.sinks.leaderboard import publish_files
+
+    target = f"{new_work_dir(spark, label)}/leaderboard"
+    publish_files(board, target)
+    return spark.read.schema(board.schema).parquet(target)
+
+
+def term_leaderboard_job(spark, tables_dir):
+    """Rank every stored word and replace the published leaderboard; returns what was published."""
+    return _published(spark, term_leaderboard(spark, tables_dir), "term-leaderboard")
+
+
+def hot_word_leaderboard_job(spark, tables_dir, k: int = tm.TOP_K):
+    """Publish the top-k hot words over the previous leaderboard; returns what was published."""
+    return _published(spark, hot_word_leaderboard(spark, tables_dir, k), "hot-word-leaderboard")

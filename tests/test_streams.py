@@ -51,3 +51,16 @@ def test_rejects_and_arrivals(spark, small_tables):
     assert got == per_reason
     hours = runs.search_arrivals_per_hour(spark, small_tables).collect()
     assert sum(r.accepted + r.rejected for r in hours) == ig.records(msgs).count()
+
+
+def test_arrivals_per_hour_exact(spark, small_tables):
+    from bruteforce import records, search_verdict
+
+    want = {}
+    for r in records(small_tables, "search_messages"):
+        hour = r["msg_time"].replace(minute=0, second=0, microsecond=0)
+        ok = search_verdict(r["value"])[0] is None
+        a, b = want.get(hour, (0, 0))
+        want[hour] = (a + ok, b + (not ok))
+    got = {r.window_start: (r.accepted, r.rejected) for r in runs.search_arrivals_per_hour(spark, small_tables).collect()}
+    assert got == want

@@ -167,3 +167,9 @@ def as_date(value: str | _dt.date | _dt.datetime) -> _dt.date:
     if isinstance(value, _dt.datetime):
         return value.date()
     return value
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The wall-clock hour a timestamp falls in, as ``timestamp_ntz`` (no time zone involved)."""
+    secs = epoch_seconds(ts)
+    return F.timestamp_add("SECOND", secs - F.pmod(secs, F.lit(3600)), _epoch())

@@ -1,58 +1,90 @@
 """Running counts kept while messages are ingested.
 
-Each monitor is a stateful streaming aggregation in update mode whose changed
-totals are merged into a Parquet table per micro-batch (``foreachBatch``).
-The state lives in the checkpoint, so counts survive restarts; the keys are
-calendar days or hours, reasons and words, so the state grows with the
-calendar and the vocabulary, not with the number of messages.
+Each micro-batch's rows are counted per key inside the batch and the partial
+counts are written to ``<out>/batch_id=<n>``, replacing that folder if the
+batch is replayed after a restart, so every batch counts exactly once.  A
+monitor's current totals are the sum of its partial counts (``read_counts``).
+Writes cost O(batch), not O(table); the only streaming state is the redelivery
+dedupe, which the watermark keeps bounded.  Old batch folders can be compacted
+by summing them into one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trendscore.functions import times
 from trendscore.operators import ingest as ig
-from trendscore.sinks.keyed import merge_by_key
 from trendscore.streaming.ingest import DEFAULT_TRIGGER, dedupe, hot_word_stream, raw_terms
 
-HOUR = "1 hour"
+BATCH = "batch_id"
 
 
-def hot_word_counts(stream: DataFrame, dictionary: DataFrame) -> DataFrame:
-    return hot_word_stream(stream, dictionary).groupBy("year", "month", "day", "word").agg(
-        F.count(F.lit(1)).alias("count")
-    )
+class Monitor:
+    """Keyed counts over a stream: ``keys`` and named count expressions."""
 
+    def __init__(self, rows: DataFrame, keys: list[str], counts: dict[str, Column]):
+        self.rows = rows
+        self.keys = keys
+        self.counts = counts
 
-def reject_counts(stream: DataFrame) -> DataFrame:
-    c = ig.classify_searches(dedupe(stream)).where(F.col("reason").isNotNull())
-    return c.groupBy(F.to_date("msg_time").alias("arrival_day"), "reason").agg(
-        F.count(F.lit(1)).alias("rejected")
-    )
+    def start(self, out: str, checkpoint: str, available_now: bool = False,
+              trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+        keys, counts = self.keys, self.counts
 
+        def write(batch: DataFrame, batch_id: int) -> None:
+            partial = batch.groupBy(*keys).agg(*[c.alias(n) for n, c in counts.items()])
+            partial.write.mode("overwrite").parquet(f"{out}/{BATCH}={batch_id}")
+
+        w = self.rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)
+        return w.start()
+
+    def read_counts(self, spark: SparkSession, out: str) -> DataFrame:
+        """Current totals: partial counts of all batches summed per key."""
+        key_fields = [f for f in self.rows.schema.fields if f.name in self.keys]
+        schema = ", ".join(
+            [f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields]
+            + [f"`{n}` bigint" for n in self.counts]
+        )
+        parts = spark.read.schema(schema).option("basePath", out).parquet(f"{out}/{BATCH}=*")
+        return parts.groupBy(*self.keys).agg(
+            *[F.sum(n).cast("long").alias(n) for n in self.counts]
+        )
 
-def arrivals_per_hour(stream: DataFrame) -> DataFrame:
-    c = ig.classify_searches(dedupe(stream))
-    return c.groupBy(F.window("msg_time", HOUR).alias("w")).agg(
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
-    ).select(F.col("w.start").alias("window_start"), "accepted", "rejected")
 
+def _count() -> Column:
+    return F.count(F.lit(1))
 
-def raw_term_counts(stream: DataFrame) -> DataFrame:
-    return raw_terms(stream).groupBy("name").agg(F.count(F.lit(1)).alias("count"))
 
+def hot_word_counts(stream: DataFrame, dictionary: DataFrame) -> Monitor:
+    """Word occurrences per day partition and word."""
+    return Monitor(hot_word_stream(stream, dictionary), ["year", "month", "day", "word"], {"count": _count()})
 
-def run_monitor(counts: DataFrame, out: str, keys: list[str], checkpoint: str,
-                partition_by: list[str] | None = None, available_now: bool = False,
-                trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Start a monitor that merges its changed totals into the table at ``out``."""
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        merge_by_key(batch, out, keys, partition_by)
+def reject_counts(stream: DataFrame) -> Monitor:
+    """Rejected search records per arrival day and reason."""
+    c = ig.classify_searches(dedupe(stream)).where(F.col("reason").isNotNull())
+    rows = c.select(F.to_date("msg_time").alias("arrival_day"), "reason")
+    return Monitor(rows, ["arrival_day", "reason"], {"rejected": _count()})
+
+
+def arrivals_per_hour(stream: DataFrame) -> Monitor:
+    """Records per clock hour of arrival, accepted and rejected."""
+    c = ig.classify_searches(dedupe(stream))
+    rows = c.select(times.hour_start("msg_time").alias("window_start"), "reason")
+    return Monitor(
+        rows,
+        ["window_start"],
+        {
+            "accepted": F.count(F.when(F.col("reason").isNull(), 1)),
+            "rejected": F.count(F.when(F.col("reason").isNotNull(), 1)),
+        },
+    )
+
 
-    w = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)
-    return w.start()
+def raw_term_counts(stream: DataFrame) -> Monitor:
+    """Records per identical raw payload (null is one group)."""
+    return Monitor(raw_terms(stream), ["name"], {"count": _count()})

@@ -78,28 +78,27 @@ def dedupe_redelivered_messages(spark, tables_dir):
     )
 
 
-def _monitor(spark, counts: DataFrame, keys, label: str, partition_by=None) -> DataFrame:
+def _monitor(spark, monitor, label: str) -> DataFrame:
     work = new_work_dir(spark, label)
-    q = mo.run_monitor(counts, f"{work}/counts", keys, f"{work}/_checkpoint", partition_by, available_now=True)
+    q = monitor.start(f"{work}/counts", f"{work}/_checkpoint", available_now=True)
     q.awaitTermination()
     if q.exception():
         raise q.exception()
-    return spark.read.schema(counts.schema).parquet(f"{work}/counts").select(*counts.columns)
+    return monitor.read_counts(spark, f"{work}/counts")
 
 
 def stream_hot_word_counts(spark, tables_dir):
     dictionary = tb.read_table(spark, tables_dir, tb.SEARCH_DICTIONARY)
-    counts = mo.hot_word_counts(searches(spark, tables_dir), dictionary)
-    return _monitor(spark, counts, ["year", "month", "day", "word"], "word-counts", ["year", "month", "day"])
+    return _monitor(spark, mo.hot_word_counts(searches(spark, tables_dir), dictionary), "word-counts")
 
 
 def stream_reject_counts(spark, tables_dir):
-    return _monitor(spark, mo.reject_counts(searches(spark, tables_dir)), ["arrival_day", "reason"], "reject-counts")
+    return _monitor(spark, mo.reject_counts(searches(spark, tables_dir)), "reject-counts")
 
 
 def search_arrivals_per_hour(spark, tables_dir):
-    return _monitor(spark, mo.arrivals_per_hour(searches(spark, tables_dir)), ["window_start"], "arrivals")
+    return _monitor(spark, mo.arrivals_per_hour(searches(spark, tables_dir)), "arrivals")
 
 
 def stream_raw_term_counts(spark, tables_dir):
-    return _monitor(spark, mo.raw_term_counts(searches(spark, tables_dir)), ["name"], "raw-term-counts")
+    return _monitor(spark, mo.raw_term_counts(searches(spark, tables_dir)), "raw-term-counts")

@@ -100,3 +100,46 @@ def term_leaderboard_job(spark, tables_dir):
 def hot_word_leaderboard_job(spark, tables_dir, k: int = tm.TOP_K):
     """Publish the top-k hot words over the previous leaderboard; returns what was published."""
     return _published(spark, hot_word_leaderboard(spark, tables_dir, k), "hot-word-leaderboard")
+
+
+# Trailing days a word's count is compared with, and words reported per day.
+RISING_LOOKBACK_DAYS = 7
+RISING_TOP = 20
+
+
+def rising_words(spark, tables_dir, lookback: int = RISING_LOOKBACK_DAYS, k: int = RISING_TOP):
+    """Per day, the words whose count most exceeds their average of the previous days.
+
+    lift = (count + 1) / (average daily count over the ``lookback`` previous
+    days + 1), days without the word counting 0.  Days come from the stored
+    partition keys read leniently (a legacy day 35 rolls into the next month).
+    Counts are aggregated per (word, day) first, so the per-word window holds
+    at most one row per day however frequent the word is.
+    """
+    from pyspark.sql import Window
+
+    from trendscore.functions import times
+    from trendscore.operators.topk import top_k_per_group
+
+    hw = _long_words(_hot_words(spark, tables_dir))
+    day = times.lenient_date(F.concat_ws("-", "year", "month", "day"))
+    counts = hw.groupBy(day.alias("day"), "word").agg(F.count(F.lit(1)).alias("count"))
+    prior = (
+        Window.partitionBy("word")
+        .orderBy(F.unix_date("day"))
+        .rangeBetween(-lookback, -1)
+    )
+    scored = counts.select(
+        "day",
+        "word",
+        "count",
+        (F.coalesce(F.sum("count").over(prior), F.lit(0)) / F.lit(float(lookback))).alias("prior_avg"),
+    ).withColumn("lift", (F.col("count") + 1) / (F.col("prior_avg") + 1))
+    top = top_k_per_group(
+        scored,
+        ["day"],
+        [F.desc("lift"), F.desc("count"), F.asc(F.col("word").cast("binary"))],
+        k,
+        salt=F.col("word"),
+    )
+    return top.select("day", F.col("rank").cast("int").alias("rank"), "word", "count", "prior_avg", "lift")

@@ -72,13 +72,17 @@ def run_daily_scoring(
     max_chunks: int | None = None,
     documents: DocumentStore | None = None,
     raw_only: bool = False,
+    history: DataFrame | None = None,
 ) -> dict:
     """Score ``start..end`` into ``store``, resuming after the last completed chunk.
 
     Returns per-stage row counts.  ``max_chunks`` stops early (the next call
     resumes).  With ``documents`` the decayed indication scores are written
     back into the document store at the end.  ``raw_only`` stores raw scores
-    with score 0 (a backfill) instead of 0-100 scores.
+    with score 0 (a backfill) instead of 0-100 scores.  ``history``, when
+    given, holds the store's rows from before this run (for instance the
+    table the store was seeded from) and serves the first chunk's history
+    without listing the store.
     """
     t = ScoringTables.read(spark, tables_dir)
     s, e = _range(t, start, end)
@@ -91,7 +95,8 @@ def run_daily_scoring(
         if raw_only:
             chunk = sc.daily_raw_scores(t.inputs_for_days(day, last), t.alerts, day, last)
         else:
-            chunk = score_chunk(t, store.read(), day, last)
+            before = history if (history is not None and day == s) else store.read()
+            chunk = score_chunk(t, before, day, last)
         rows = chunk.observe(obs, F.count(F.lit(1)).alias("rows"))
         store.replace_days(rows)
         _record_progress(store, s, e, last)
@@ -213,7 +218,8 @@ def daily_scoring_job(spark: SparkSession, tables_dir: str, start=None, end=None
     documents = DocumentStore(spark, f"{work}/documents", buckets=buckets_for(n_docs))
     documents.load(t.documents)
     counts = run_daily_scoring(
-        spark, tables_dir, store, s, e, chunk_days=(e - s).days + 1, documents=documents, raw_only=raw_only
+        spark, tables_dir, store, s, e, chunk_days=(e - s).days + 1, documents=documents,
+        raw_only=raw_only, history=t.stored_scores,
     )
     log.info("daily scoring %s..%s: %s", s, e, counts)
     lo = times.to_ntz(s)

@@ -64,3 +64,11 @@ def test_arrivals_per_hour_exact(spark, small_tables):
         want[hour] = (a + ok, b + (not ok))
     got = {r.window_start: (r.accepted, r.rejected) for r in runs.search_arrivals_per_hour(spark, small_tables).collect()}
     assert got == want
+
+
+def test_search_word_leaderboard_equals_word_rows(spark, small_tables):
+    from trendscore.operators import terms as tm
+
+    got = batch.search_word_leaderboard(spark, small_tables).collect()
+    want = tm.top_terms(tm.term_counts(batch.hot_word_rows(spark, small_tables))).collect()
+    assert as_multiset(got) == as_multiset(want)

@@ -111,8 +111,17 @@ def late_record_report(spark, tables_dir):
 
 
 def search_word_leaderboard(spark, tables_dir, k: int = tm.TOP_K):
-    """The k most frequent words of all accepted search queries, from the message table."""
-    counts = tm.term_counts(hot_word_rows(spark, tables_dir))
+    """The k most frequent words of all accepted search queries, from the message table.
+
+    Records are first counted per distinct query (a popular query collapses
+    map-side), each distinct query is split once, and its words count as many
+    times as the query was searched.
+    """
+    accepted = ig.decode_searches(_searches(spark, tables_dir))
+    per_query = accepted.groupBy("query").agg(F.count(F.lit(1)).alias("searches"))
+    dictionary = tb.read_table(spark, tables_dir, tb.SEARCH_DICTIONARY)
+    words = tm.hot_words(tm.tokenize(per_query, dictionary, keep=["searches"]))
+    counts = words.groupBy("token").agg(F.sum("searches").cast("long").alias("count"))
     return tm.top_terms(counts, k)
 
 

@@ -73,10 +73,25 @@ def _start(df: DataFrame, path: str, checkpoint: str, partition_by=None,
     return w.start(path)
 
 
+def counted(df: DataFrame, name: str) -> DataFrame:
+    """Report the rows each micro-batch writes as observed metric ``name`` (no extra scan)."""
+    return df.observe(name, F.count(F.lit(1)).alias("rows"))
+
+
 @dataclass
 class IngestQueries:
     queries: list[StreamingQuery]
 
+    def stage_counts(self) -> dict:
+        """Rows written per stage, summed over the micro-batches the queries still report."""
+        out: dict = {}
+        for q in self.queries:
+            for progress in q.recentProgress:
+                for name, row in (progress.get("observedMetrics") or {}).items():
+                    n = row.get("rows") if isinstance(row, dict) else row["rows"]
+                    out[name] = out.get(name, 0) + (n or 0)
+        return out
+
     def wait(self) -> None:
         for q in self.queries:
             q.awaitTermination()
@@ -94,7 +109,7 @@ def raw_terms(stream: DataFrame) -> DataFrame:
 
 
 def ingest_raw_terms(stream: DataFrame, out: str, checkpoint: str, **kw) -> IngestQueries:
-    return IngestQueries([_start(raw_terms(stream), out, checkpoint, **kw)])
+    return IngestQueries([_start(counted(raw_terms(stream), "raw_terms_written"), out, checkpoint, **kw)])
 
 
 def hot_word_stream(stream: DataFrame, dictionary: DataFrame, with_arrival: bool = False) -> DataFrame:
@@ -117,8 +132,9 @@ def ingest_hot_words(stream: DataFrame, dictionary: DataFrame, out: str, rejects
     """Words to day partitions (year, month, day) and rejects with a reason."""
     cp = checkpoint_dir.rstrip("/")
     return IngestQueries([
-        _start(hot_word_stream(stream, dictionary), out, f"{cp}/words", partition_by=["year", "month", "day"], **kw),
-        _start(search_reject_stream(stream), rejects, f"{cp}/rejects", **kw),
+        _start(counted(hot_word_stream(stream, dictionary), "words_written"), out, f"{cp}/words",
+               partition_by=["year", "month", "day"], **kw),
+        _start(counted(search_reject_stream(stream), "searches_rejected"), rejects, f"{cp}/rejects", **kw),
     ])
 
 
@@ -132,8 +148,9 @@ def ingest_articles(stream: DataFrame, out: str, rejects: str, checkpoint_dir: s
     cp = checkpoint_dir.rstrip("/")
     rej = ig.reject_bad_articles(dedupe(stream), dedupe=False)
     return IngestQueries([
-        _start(article_stream(stream), out, f"{cp}/articles", partition_by=ARTICLE_PARTITIONS, **kw),
-        _start(rej, rejects, f"{cp}/rejects", **kw),
+        _start(counted(article_stream(stream), "articles_written"), out, f"{cp}/articles",
+               partition_by=ARTICLE_PARTITIONS, **kw),
+        _start(counted(rej, "articles_rejected"), rejects, f"{cp}/rejects", **kw),
     ])
 
 

@@ -7,6 +7,8 @@ work area, so the streaming code path is exercised end to end.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from trendscore.sources.messages import file_message_stream
 from trendscore.streaming import ingest as si
 from trendscore.streaming import monitors as mo
 
+log = logging.getLogger(__name__)
+
 HOT_WORD_SCHEMA = "time timestamp_ntz, word string, year string, month string, day string"
 ARTICLE_TABLE_COLUMNS = [c for c in ARTICLE_COLUMNS if c != "msg_offset"] + ["year", "month", "day"]
 
@@ -55,10 +59,12 @@ def ingest_raw_terms(spark, tables_dir):
 def ingest_hot_words(spark, tables_dir):
     work = new_work_dir(spark, "hot-words")
     dictionary = tb.read_table(spark, tables_dir, tb.SEARCH_DICTIONARY)
-    si.ingest_hot_words(
+    job = si.ingest_hot_words(
         searches(spark, tables_dir), dictionary, f"{work}/words", f"{work}/rejects",
         f"{work}/_checkpoint", available_now=True,
-    ).wait()
+    )
+    job.wait()
+    log.info("hot-word ingestion: %s", job.stage_counts())
     return read_hot_words(spark, f"{work}/words")
 
 

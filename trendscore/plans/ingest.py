@@ -7,7 +7,7 @@ message table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendscore.functions import times
@@ -150,8 +150,6 @@ def article_token_leaderboard(spark, tables_dir, k: int = tm.TOP_K):
         F.asc_nulls_last(F.col("text").cast("binary")),
         F.asc_nulls_last(F.col("type1").cast("binary")),
     ]
-    from pyspark.sql import Window
-
     top = grouped.orderBy(*order).limit(k)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).alias("rank"), "text", "type1", "total", "articles"

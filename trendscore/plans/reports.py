@@ -12,7 +12,7 @@ from trendscore.operators import evidence as ev
 from trendscore.operators import scoring as sc
 from trendscore.operators.topk import top_k_per_group
 from trendscore.plans import score_store as ss
-from trendscore.plans.scoring import ScoringTables, _range, scores
+from trendscore.plans.scoring import ScoringTables, score_range, scores
 from trendscore.session import new_work_dir
 from trendscore.sinks.scores import ScoreStore
 from trendscore.sources.tables import broadcast_if_small
@@ -54,7 +54,7 @@ def alert_evidence_breakdown(spark: SparkSession, tables_dir: str, as_of="2019-0
 def alert_score_leaderboard(spark, tables_dir, start="2019-03-01", end="2019-03-31") -> DataFrame:
     """Per scored day, the ten alerts with the highest 0-100 score."""
     t = ScoringTables.read(spark, tables_dir)
-    s, e = _range(t, start, end)
+    s, e = score_range(t, start, end)
     daily = scores(t, s, e)
     top = top_k_per_group(
         daily,
@@ -69,7 +69,7 @@ def alert_score_leaderboard(spark, tables_dir, start="2019-03-01", end="2019-03-
 def score_band_counts(spark, tables_dir, start="2019-01-01", end="2019-06-30") -> DataFrame:
     """Per day, scored alerts and their raw total in each score band (all bands listed)."""
     t = ScoringTables.read(spark, tables_dir)
-    s, e = _range(t, start, end)
+    s, e = score_range(t, start, end)
     daily = scores(t, s, e)
     band = None
     for label, lo, hi in SCORE_BANDS:
@@ -126,7 +126,7 @@ def approx_history_thresholds(spark, tables_dir, as_of="2017-12-31") -> DataFram
 def write_back_document_scores(spark, tables_dir, start=None, end=None) -> DataFrame:
     """Per kept indication, its decayed score for the last backfill day its document was scored."""
     t = ScoringTables.read(spark, tables_dir)
-    s, e = _range(t, start, end)
+    s, e = score_range(t, start, end)
     return ss.last_scored_values(t, s, e)
 
 

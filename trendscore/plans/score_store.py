@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from trendscore.functions import times
 from trendscore.operators import evidence as ev
 from trendscore.operators import scoring as sc
-from trendscore.plans.scoring import ScoringTables, _range
+from trendscore.plans.scoring import ScoringTables, score_range
 from trendscore.sinks.documents import DocumentStore, buckets_for
+from trendscore.session import new_work_dir
 from trendscore.sinks.scores import ScoreStore
 
 log = logging.getLogger(__name__)
@@ -85,7 +86,7 @@ def run_daily_scoring(
     without listing the store.
     """
     t = ScoringTables.read(spark, tables_dir)
-    s, e = _range(t, start, end)
+    s, e = score_range(t, start, end)
     done = completed_through(store, s, e)
     day = s if done is None else done + dt.timedelta(days=1)
     counts = {"chunks": 0, "score_rows": 0}
@@ -207,10 +208,8 @@ def daily_scoring_job(spark: SparkSession, tables_dir: str, start=None, end=None
     scores are written back into a copy of the document store.  Returns the
     stored rows of the range.
     """
-    from trendscore.session import new_work_dir
-
     t = ScoringTables.read(spark, tables_dir)
-    s, e = _range(t, start, end)
+    s, e = score_range(t, start, end)
     work = new_work_dir(spark, "daily-scoring")
     store = ScoreStore(spark, f"{work}/scores")
     store.replace_days(t.stored_scores)
@@ -233,8 +232,6 @@ def score_as_of_job(spark: SparkSession, tables_dir: str, at) -> DataFrame:
     The score store starts as a copy of the stored daily scores; returns the
     stored rows of the instant afterwards.
     """
-    from trendscore.session import new_work_dir
-
     t = ScoringTables.read(spark, tables_dir)
     when = times.as_datetime(at)
     store = ScoreStore(spark, f"{new_work_dir(spark, 'as-of-scoring')}/scores")

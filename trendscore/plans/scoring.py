@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from trendscore.functions import times
 from trendscore.operators import evidence as ev
 from trendscore.operators import scoring as sc
+from trendscore.sources import documents as docscan
 from trendscore.sources import tables as tb
 
 
@@ -49,9 +50,7 @@ class ScoringTables:
         """
         docs = self.documents
         if lo is not None and hi is not None:
-            from trendscore.sources.documents import documents_in_range
-
-            docs = documents_in_range(docs, lo, hi)
+            docs = docscan.documents_in_range(docs, lo, hi)
         return ev.scoring_inputs(docs, self.alerts, self.indication_rules, self.element_rules)
 
     def inputs_for_days(self, start, end) -> DataFrame:
@@ -73,7 +72,7 @@ def default_range(t: ScoringTables) -> tuple[dt.date, dt.date]:
     return start, end
 
 
-def _range(t: ScoringTables, start, end) -> tuple[dt.date, dt.date]:
+def score_range(t: ScoringTables, start, end) -> tuple[dt.date, dt.date]:
     if start is None or end is None:
         s, e = default_range(t)
         start = start if start is not None else s
@@ -99,14 +98,14 @@ def scores(t: ScoringTables, start, end) -> DataFrame:
 def backfill_raw_scores(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Raw score of every configured alert on every day of the range (score 0)."""
     t = ScoringTables.read(spark, tables_dir)
-    s, e = _range(t, start, end)
+    s, e = score_range(t, start, end)
     return raw_scores(t, s, e)
 
 
 def daily_alert_scores(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """0-100 score of every configured alert on every day of the range."""
     t = ScoringTables.read(spark, tables_dir)
-    s, e = _range(t, start, end)
+    s, e = score_range(t, start, end)
     return scores(t, s, e)
 
 
@@ -125,15 +124,11 @@ def daily_alert_scores_job(spark: SparkSession, tables_dir: str, start=None, end
 
 
 def document_range_scan(spark, tables_dir, lo="2018-12-31 00:00:00", hi="2019-03-15 00:00:00"):
-    from trendscore.sources.documents import document_range_scan as scan
-
-    return scan(tb.read_table(spark, tables_dir, tb.EVENT_DOCUMENTS), lo, hi)
+    return docscan.document_range_scan(tb.read_table(spark, tables_dir, tb.EVENT_DOCUMENTS), lo, hi)
 
 
 def document_table_scan(spark, tables_dir):
-    from trendscore.sources.documents import document_table_scan as scan
-
-    return scan(tb.read_table(spark, tables_dir, tb.EVENT_DOCUMENTS))
+    return docscan.document_table_scan(tb.read_table(spark, tables_dir, tb.EVENT_DOCUMENTS))
 
 
 def normalize_documents(spark, tables_dir):
@@ -230,6 +225,4 @@ def normalize_scores(spark, tables_dir):
 
 def wide_column_scan(spark, tables_dir, start_key="04", end_key="0a", families=("cf", "info"), columns=("info:lang",)):
     """Event rows with start <= row_key < end, cells projected to families and columns."""
-    from trendscore.sources.documents import wide_column_scan as scan
-
-    return scan(tb.read_table(spark, tables_dir, tb.EVENT_ROWS), start_key, end_key, list(families), list(columns))
+    return docscan.wide_column_scan(tb.read_table(spark, tables_dir, tb.EVENT_ROWS), start_key, end_key, list(families), list(columns))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import SparkSession, Window
 from pyspark.sql import functions as F
 
+from trendscore.functions import times
 from trendscore.operators import terms as tm
+from trendscore.operators.topk import top_k_per_group
+from trendscore.session import new_work_dir
+from trendscore.sinks.leaderboard import publish_files
 from trendscore.sources import tables as tb
 
 # Relative standard deviation of the distinct-word estimate (HyperLogLog++).
@@ -71,22 +75,15 @@ def approx_top_words(spark, tables_dir, k: int = tm.TOP_K):
 
 def publish_term_leaderboard(spark, tables_dir, target: str):
     """Rank every stored word and replace the leaderboard published at ``target``."""
-    from trendscore.sinks.leaderboard import publish_files
-
     publish_files(term_leaderboard(spark, tables_dir), target)
 
 
 def publish_hot_word_leaderboard(spark, tables_dir, target: str, k: int = tm.TOP_K):
     """Publish the top-k hot words, replacing the previous leaderboard at ``target``."""
-    from trendscore.sinks.leaderboard import publish_files
-
     publish_files(hot_word_leaderboard(spark, tables_dir, k), target)
 
 
 def _published(spark, board, label: str):
-    from trendscore.session import new_work_dir
-    from trendscore.sinks.leaderboard import publish_files
-
     target = f"{new_work_dir(spark, label)}/leaderboard"
     publish_files(board, target)
     return spark.read.schema(board.schema).parquet(target)
@@ -116,11 +113,6 @@ def rising_words(spark, tables_dir, lookback: int = RISING_LOOKBACK_DAYS, k: int
     Counts are aggregated per (word, day) first, so the per-word window holds
     at most one row per day however frequent the word is.
     """
-    from pyspark.sql import Window
-
-    from trendscore.functions import times
-    from trendscore.operators.topk import top_k_per_group
-
     hw = _long_words(_hot_words(spark, tables_dir))
     day = times.lenient_date(F.concat_ws("-", "year", "month", "day"))
     counts = hw.groupBy(day.alias("day"), "word").agg(F.count(F.lit(1)).alias("count"))

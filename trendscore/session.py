@@ -30,21 +30,23 @@ def local_session(cores: int | str = "*", app: str = "trendscore") -> SparkSessi
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, as the cluster names it.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder).  Only when neither is configured -- a local run or a test -- a
-    fresh folder is created and registered as the checkpoint folder.
+    It is ``spark.checkpoint.dir`` when configured.  Otherwise it is the
+    folder of the context's checkpoint directory; only when neither exists --
+    a local run or a test -- a fresh local folder becomes the checkpoint
+    folder (the configuration itself cannot change at run time).
     """
+    sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if not configured:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            configured = current.rsplit("/", 1)[0] if "/" in current else current
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="trendscore-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/").rsplit("/", 1)[0]
+    folder = tempfile.mkdtemp(prefix="trendscore-")
+    sc.setCheckpointDir(folder)
+    return folder
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:

@@ -162,3 +162,41 @@ def test_article_side_queries(spark, data_dir, scale):
     assert st[("articles", "tokens")] == len(toks)
     for stage, n in stages.items():
         assert st[("articles", stage)] == n
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_small_per_record_queries(spark, data_dir, scale):
+    from bruteforce import norm_date, norm_ts
+
+    from trendscore.plans import words
+
+    tables = str(data_dir / scale)
+    exact = {}
+    for r in rows(tables, "hot_words"):
+        k = (r["year"], r["month"], r["day"])
+        n, ws = exact.get(k, (0, set()))
+        exact[k] = (n + 1, ws | ({r["word"]} if r["word"] is not None else set()))
+    for r in words.approx_distinct_words_per_day(spark, tables).collect():
+        n, ws = exact[(r.year, r.month, r.day)]
+        assert r.words == n
+        assert abs(r.distinct_words - len(ws)) <= 0.05 * len(ws)
+    assert len(exact) == words.approx_distinct_words_per_day(spark, tables).count()
+
+    recs = records(tables, "search_messages")
+    keys = {}
+    for r in recs:
+        reason, _, t = search_verdict(r["value"])
+        if reason is None:
+            keys[r["msg_offset"]] = (f"{t.year:04d}", f"{t.month:02d}", f"{t.day:02d}")
+    assert {r.msg_offset: (r.year, r.month, r.day) for r in ingest.derive_day_keys(spark, tables).collect()} == keys
+
+    want_ts, want_d = {}, {}
+    for r in records(tables, "article_messages"):
+        obj = load_object(r["value"])
+        if obj is None:
+            continue
+        want_ts[r["msg_offset"]] = (norm_ts(obj.get("pubDate")), norm_ts(obj.get("updateTime")), norm_ts(obj.get("uptime")))
+        want_d[r["msg_offset"]] = norm_date(obj.get("pubDay"))
+    got_ts = {r.msg_offset: (r.pub_date, r.update_time, r.up_time) for r in ingest.normalize_timestamps(spark, tables).collect()}
+    assert got_ts == want_ts
+    assert {r.msg_offset: r.pub_day for r in ingest.normalize_dates(spark, tables).collect()} == want_d

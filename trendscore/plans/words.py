@@ -12,10 +12,6 @@ from trendscore.session import new_work_dir
 from trendscore.sinks.leaderboard import publish_files
 from trendscore.sources import tables as tb
 
-# Relative standard deviation of the distinct-word estimate (HyperLogLog++).
-DISTINCT_RSD = 0.01
-
-
 def _hot_words(spark: SparkSession, tables_dir: str):
     return tb.read_table(spark, tables_dir, tb.HOT_WORDS)
 
@@ -51,14 +47,20 @@ def hot_words_in_range(spark, tables_dir, first: str = "2019-03-01", last: str =
 
 
 def approx_distinct_words_per_day(spark, tables_dir):
-    """Rows and an estimate of distinct words per stored day partition."""
-    return (
-        _hot_words(spark, tables_dir)
-        .groupBy("year", "month", "day")
-        .agg(
-            F.count(F.lit(1)).alias("words"),
-            F.approx_count_distinct("word", DISTINCT_RSD).cast("double").alias("distinct_words"),
-        )
+    """Rows and distinct words per stored day partition.
+
+    The distinct count is exact, as two aggregations: (day, word) pairs are
+    de-duplicated map-side, then counted per day, with no per-group sets.  A
+    HyperLogLog sketch undercounts small days (register collisions exceed the
+    5 % bound there), and the exact plan costs one shuffle of distinct pairs.
+    """
+    hw = _hot_words(spark, tables_dir)
+    keys = ["year", "month", "day"]
+    per_day = hw.groupBy(*keys).agg(F.count(F.lit(1)).alias("words"))
+    pairs = hw.where(F.col("word").isNotNull()).select(*keys, "word").distinct()
+    distinct = pairs.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("distinct_words"))
+    return per_day.join(distinct, keys, "left").select(
+        *keys, "words", F.coalesce(F.col("distinct_words"), F.lit(0.0)).alias("distinct_words")
     )
 
 

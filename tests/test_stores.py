@@ -140,3 +140,17 @@ def test_published_leaderboards_equal_computed(spark, data_dir):
     assert as_multiset(words.term_leaderboard_job(spark, tables).collect()) == as_multiset(
         words.term_leaderboard(spark, tables).collect()
     )
+
+
+def test_rerun_score_days_replaces_only_its_days(spark, data_dir):
+    from trendscore.plans import reports
+
+    tables = str(data_dir / "sf0.001")
+    start, end = dt.date(2017, 12, 20), dt.date(2018, 1, 5)
+    out = reports.rerun_score_days(spark, tables, start, end).collect()
+    lo, hi = dt.datetime(2017, 12, 20), dt.datetime(2018, 1, 5)
+    inside = [r for r in out if lo <= r.day <= hi]
+    outside = [r for r in out if not lo <= r.day <= hi]
+    assert as_multiset(inside) == as_multiset(scoring.daily_alert_scores(spark, tables, start, end).collect())
+    stored = ScoringTables.read(spark, tables).stored_scores.collect()
+    assert as_multiset(outside) == as_multiset([r for r in stored if not lo <= r.day <= hi])

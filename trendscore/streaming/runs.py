@@ -10,7 +10,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendscore.operators.ingest import ARTICLE_COLUMNS
 from trendscore.session import new_work_dir

@@ -72,3 +72,26 @@ def test_search_word_leaderboard_equals_word_rows(spark, small_tables):
     got = batch.search_word_leaderboard(spark, small_tables).collect()
     want = tm.top_terms(tm.term_counts(batch.hot_word_rows(spark, small_tables))).collect()
     assert as_multiset(got) == as_multiset(want)
+
+
+def test_monitor_compaction_keeps_totals(spark, small_tables):
+    from trendscore.session import new_work_dir
+    from trendscore.sources.messages import file_message_stream
+    from trendscore.streaming import monitors as mo
+
+    work = new_work_dir(spark, "test-monitor")
+    landed = f"{work}/landed"
+    msgs = tb.read_table(spark, small_tables, tb.SEARCH_MESSAGES)
+    msgs.where("msg_offset % 2 = 0").coalesce(1).write.parquet(landed)
+    monitor = mo.raw_term_counts(file_message_stream(spark, landed))
+    monitor.start(f"{work}/counts", f"{work}/cp", available_now=True).awaitTermination()
+    first = as_multiset(monitor.read_counts(spark, f"{work}/counts").collect())
+    assert monitor.compact(spark, f"{work}/counts") is not None
+    assert as_multiset(monitor.read_counts(spark, f"{work}/counts").collect()) == first
+    msgs.where("msg_offset % 2 = 1").coalesce(1).write.mode("append").parquet(landed)
+    monitor.start(f"{work}/counts", f"{work}/cp", available_now=True).awaitTermination()
+    got = {r.name: r["count"] for r in monitor.read_counts(spark, f"{work}/counts").collect()}
+    want = {}
+    for r in ig.records(msgs).select("value").collect():
+        want[r.value] = want.get(r.value, 0) + 1
+    assert got == want

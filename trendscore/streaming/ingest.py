@@ -3,8 +3,8 @@
 Each job is a set of Structured Streaming queries over one message stream:
 
 * copies of a record (same ``msg_offset``) are dropped with
-  ``dropDuplicatesWithinWatermark`` on the arrival time, so the dedupe state
-  only holds offsets of the recent past;
+  ``dropDuplicatesWithinWatermark`` on the micro-batch time, so the dedupe
+  state only holds offsets of the recent past and nothing is dropped as late;
 * accepted rows go to a Parquet file sink partitioned by their event day, so
   a late record lands in its own day however old; rejects go to a separate
   sink with their reason;
@@ -28,22 +28,27 @@ from trendscore.operators import terms as tm
 from trendscore.functions import times
 
 DEFAULT_TRIGGER = "60 seconds"
-# Redelivered copies arrive close to the original; offsets are remembered this long.
+# Redelivered copies arrive close to the original; offsets are remembered this
+# long (in processing time).
 DEDUPE_DELAY = "2 hours"
 HOT_WORD_COLUMNS = ["time", "word", "year", "month", "day"]
 ARTICLE_PARTITIONS = ["sourcetype", "year", "month", "day"]
 
 
 def dedupe(stream: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """One row per msg_offset; state is evicted once the arrival watermark passes.
-
-    The watermark runs on the arrival time (as a zoned timestamp, which event
-    time requires); the wall-clock ``msg_time`` column is kept unchanged.
+    """One row per msg_offset among records delivered within ``delay`` of each other.
+
+    The watermark runs on the micro-batch time, not on the records' own
+    times: every row of a batch carries the batch timestamp, so no record is
+    ever behind the watermark and dropped as late, whatever order the source
+    delivers in.  Offsets are remembered for ``delay`` of processing time,
+    which bounds the state; a copy redelivered later than that would pass
+    again.  A replayed batch reuses its recorded timestamp.
     """
     columns = stream.columns
     return (
-        stream.withColumn("_arrival", F.col("msg_time").cast("timestamp"))
-        .withWatermark("_arrival", delay)
+        stream.withColumn("_seen", F.current_timestamp())
+        .withWatermark("_seen", delay)
         .dropDuplicatesWithinWatermark(["msg_offset"])
         .select(*columns)
     )

@@ -6,7 +6,8 @@ batch is replayed after a restart, so every batch counts exactly once.  A
 monitor's current totals are the sum of its partial counts (``read_counts``).
 Writes cost O(batch), not O(table); the only streaming state is the redelivery
 dedupe, which the watermark keeps bounded.  Old batch folders can be compacted
-by summing them into one.
+into a snapshot (``compact``); readers then combine the newest snapshot with
+the batches after it, so reads stay bounded as batches accumulate.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from trendscore.operators import ingest as ig
 from trendscore.streaming.ingest import DEFAULT_TRIGGER, dedupe, hot_word_stream, raw_terms
 
 BATCH = "batch_id"
+SNAPSHOTS = "snapshots"
+THROUGH = "through"
 
 
 class Monitor:
@@ -42,17 +45,52 @@ class Monitor:
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)
         return w.start()
 
-    def read_counts(self, spark: SparkSession, out: str) -> DataFrame:
-        """Current totals: partial counts of all batches summed per key."""
+    def _schema(self) -> str:
         key_fields = [f for f in self.rows.schema.fields if f.name in self.keys]
-        schema = ", ".join(
+        return ", ".join(
             [f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields]
             + [f"`{n}` bigint" for n in self.counts]
         )
-        parts = spark.read.schema(schema).option("basePath", out).parquet(f"{out}/{BATCH}=*")
-        return parts.groupBy(*self.keys).agg(
-            *[F.sum(n).cast("long").alias(n) for n in self.counts]
-        )
+
+    @staticmethod
+    def _ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(path)]
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(prefix + "="))
+
+    def _totals(self, spark: SparkSession, out: str, through: int | None) -> DataFrame:
+        snapshots = [i for i in self._ids(spark, f"{out}/{SNAPSHOTS}", THROUGH) if through is None or i <= through]
+        base = snapshots[-1] if snapshots else -1
+        parts = spark.read.schema(self._schema()).option("basePath", out).parquet(f"{out}/{BATCH}=*")
+        parts = parts.where(F.col(BATCH) > base)
+        if through is not None:
+            parts = parts.where(F.col(BATCH) <= through)
+        parts = parts.drop(BATCH)
+        if snapshots:
+            snap = spark.read.schema(self._schema()).parquet(f"{out}/{SNAPSHOTS}/{THROUGH}={base}")
+            parts = parts.unionByName(snap)
+        return parts.groupBy(*self.keys).agg(*[F.sum(n).cast("long").alias(n) for n in self.counts])
+
+    def read_counts(self, spark: SparkSession, out: str) -> DataFrame:
+        """Current totals: the newest snapshot plus the partial counts of later batches."""
+        return self._totals(spark, out, None)
+
+    def compact(self, spark: SparkSession, out: str) -> int | None:
+        """Write the totals through the newest batch present as a snapshot; returns that batch id.
+
+        Nothing is removed: later reads simply skip the batches a snapshot covers.
+        """
+        batches = self._ids(spark, out, BATCH)
+        if not batches:
+            return None
+        last = batches[-1]
+        totals = self._totals(spark, out, last)
+        totals.write.mode("overwrite").parquet(f"{out}/{SNAPSHOTS}/{THROUGH}={last}")
+        return last
 
 
 def _count() -> Column:

@@ -89,23 +89,38 @@ def hot_word_rows(spark, tables_dir):
     return word_rows(_searches(spark, tables_dir), dictionary)
 
 
+def _words_per_query_day(spark, tables_dir) -> DataFrame:
+    """Word rows weighted by record count, one group per (query, event day, arrival day).
+
+    Repeated searches of one query on one day are split into words once; each
+    word row carries ``records``, the number of searches it stands for.
+    """
+    accepted = ig.decode_searches(_searches(spark, tables_dir))
+    groups = accepted.groupBy(
+        "query", F.to_date("time").alias("event_day"), F.to_date("msg_time").alias("arrival_day")
+    ).agg(F.count(F.lit(1)).alias("records"))
+    dictionary = tb.read_table(spark, tables_dir, tb.SEARCH_DICTIONARY)
+    words = tm.hot_words(tm.tokenize(groups, dictionary, keep=["event_day", "arrival_day", "records"]))
+    return words.select("*", *times.day_keys(F.col("event_day")))
+
+
 def distinct_partitions(spark, tables_dir):
     """Day partitions the accepted words touch, with their row counts."""
     return (
-        hot_word_rows(spark, tables_dir)
+        _words_per_query_day(spark, tables_dir)
         .groupBy("year", "month", "day")
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(F.sum("records").cast("long").alias("rows"))
     )
 
 
 def late_record_report(spark, tables_dir):
     """Per day partition: word rows, rows that arrived on a later day, and the largest delay."""
-    rows = hot_word_rows(spark, tables_dir)
-    delay = F.datediff(F.to_date("msg_time"), F.to_date("time"))
+    rows = _words_per_query_day(spark, tables_dir)
+    delay = F.datediff("arrival_day", "event_day")
     late = delay > 0
     return rows.groupBy("year", "month", "day").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(late, 1)).alias("late_rows"),
+        F.sum("records").cast("long").alias("rows"),
+        F.coalesce(F.sum(F.when(late, F.col("records"))), F.lit(0)).cast("long").alias("late_rows"),
         F.coalesce(F.max(F.when(late, delay)), F.lit(0)).cast("int").alias("max_delay_days"),
     )
 

@@ -200,3 +200,21 @@ def test_small_per_record_queries(spark, data_dir, scale):
     got_ts = {r.msg_offset: (r.pub_date, r.update_time, r.up_time) for r in ingest.normalize_timestamps(spark, tables).collect()}
     assert got_ts == want_ts
     assert {r.msg_offset: r.pub_day for r in ingest.normalize_dates(spark, tables).collect()} == want_d
+
+
+def test_search_stage_counts(spark, data_dir):
+    tables = str(data_dir / "sf0.01")
+    recs = records(tables, "search_messages")
+    words, longest = dictionary(tables)
+    stages, n_words = {}, 0
+    for r in recs:
+        reason, q, _ = search_verdict(r["value"])
+        stage = "accepted" if reason is None else f"rejected:{reason}"
+        stages[stage] = stages.get(stage, 0) + 1
+        if reason is None and isinstance(q, str):
+            n_words += sum(1 for _, t in tokens(q, words, longest) if len(t) >= 2)
+    st = {(r.job, r.stage): r.n for r in ingest.stage_counts(spark, tables).collect()}
+    assert st[("searches", "records")] == len(recs)
+    assert st[("searches", "words")] == n_words
+    for stage, n in stages.items():
+        assert st[("searches", stage)] == n

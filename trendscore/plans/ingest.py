@@ -174,15 +174,13 @@ def article_token_leaderboard(spark, tables_dir, k: int = tm.TOP_K):
 def stage_counts(spark, tables_dir):
     """Records, rows, accepted, rejected by reason and written rows per ingestion job."""
     searches = _searches(spark, tables_dir)
-    dictionary = tb.read_table(spark, tables_dir, tb.SEARCH_DICTIONARY)
     classified = ig.classify_searches(ig.records(searches))
     s_verdict = classified.select(
         F.coalesce(F.concat(F.lit("rejected:"), F.col("reason")), F.lit("accepted")).alias("stage")
     )
-    words = word_rows(searches, dictionary).select(F.lit("words").alias("stage"))
     s_all = searches.select(F.lit("rows").alias("stage")).unionByName(
         ig.records(searches).select(F.lit("records").alias("stage"))
-    ).unionByName(s_verdict).unionByName(words)
+    ).unionByName(s_verdict)
 
     articles = _articles(spark, tables_dir)
     a_class = ig.classify_articles(ig.records(articles))
@@ -197,9 +195,13 @@ def stage_counts(spark, tables_dir):
     a_all = articles.select(F.lit("rows").alias("stage")).unionByName(
         ig.records(articles).select(F.lit("records").alias("stage"))
     ).unionByName(a_verdict).unionByName(tokens)
-    return (
+    counted = (
         s_all.select(F.lit("searches").alias("job"), "stage")
         .unionByName(a_all.select(F.lit("articles").alias("job"), "stage"))
         .groupBy("job", "stage")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    words = _words_per_query_day(spark, tables_dir).agg(F.sum("records").cast("long").alias("n")).select(
+        F.lit("searches").alias("job"), F.lit("words").alias("stage"), F.coalesce("n", F.lit(0)).alias("n")
+    )
+    return counted.unionByName(words)

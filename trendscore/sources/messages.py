@@ -35,7 +35,8 @@ def broker_message_stream(
 
     Needs the Spark Kafka connector on the classpath.  Offsets are tracked
     by the query's checkpoint, so a restart resumes after the last committed
-    batch.
+    batch.  Broker offsets are unique per partition, so records are keyed by
+    (msg_partition, msg_offset).
     """
     reader = (
         spark.readStream.format("kafka")

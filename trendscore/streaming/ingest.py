@@ -35,8 +35,13 @@ HOT_WORD_COLUMNS = ["time", "word", "year", "month", "day"]
 ARTICLE_PARTITIONS = ["sourcetype", "year", "month", "day"]
 
 
+# A record is identified by its stream partition and offset (a broker's
+# offsets are unique only within a partition).
+RECORD_KEY = ["msg_partition", "msg_offset"]
+
+
 def dedupe(stream: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """One row per msg_offset among records delivered within ``delay`` of each other.
+    """One row per record (partition, offset) among copies delivered within ``delay``.
 
     The watermark runs on the micro-batch time, not on the records' own
     times: every row of a batch carries the batch timestamp, so no record is
@@ -49,7 +54,7 @@ def dedupe(stream: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
     return (
         stream.withColumn("_seen", F.current_timestamp())
         .withWatermark("_seen", delay)
-        .dropDuplicatesWithinWatermark(["msg_offset"])
+        .dropDuplicatesWithinWatermark(RECORD_KEY)
         .select(*columns)
     )
 

@@ -42,44 +42,54 @@ HOT_WORD_COLUMNS = ["time", "word", "year", "month", "day"]
 
 
 def decode_searches(spark, tables_dir):
+    """Accepted search records: query text and leniently parsed time."""
     return ig.decode_searches(_searches(spark, tables_dir)).select("msg_offset", "query", "time")
 
 
 def reject_bad_searches(spark, tables_dir):
+    """Search records that cannot be decoded or dated, with the reason."""
     return ig.reject_bad_searches(_searches(spark, tables_dir))
 
 
 def validate_event_times(spark, tables_dir):
+    """Lenient and strict readings of every search time given as text."""
     return ig.validate_event_times(_searches(spark, tables_dir))
 
 
 def derive_day_keys(spark, tables_dir):
+    """Text year, month and day partition keys of every accepted search."""
     return ig.derive_day_keys(ig.decode_searches(_searches(spark, tables_dir)))
 
 
 def tokenize_queries(spark, tables_dir):
+    """Words of every accepted query with their code-point offsets."""
     accepted = ig.decode_searches(_searches(spark, tables_dir))
     dictionary = tb.read_table(spark, tables_dir, tb.SEARCH_DICTIONARY)
     return tm.tokenize(accepted, dictionary, keep=["msg_offset"])
 
 
 def decode_articles(spark, tables_dir):
+    """Accepted article records as typed, lower-case columns with nested tokens."""
     return ig.decode_articles(_articles(spark, tables_dir)).select(*ig.ARTICLE_COLUMNS)
 
 
 def reject_bad_articles(spark, tables_dir):
+    """Article records that cannot be decoded, dated or routed, with the reason."""
     return ig.reject_bad_articles(_articles(spark, tables_dir))
 
 
 def decode_article_tokens(spark, tables_dir):
+    """One row per decoded token annotation of every accepted article."""
     return ig.decode_article_tokens(ig.decode_articles(_articles(spark, tables_dir)))
 
 
 def normalize_timestamps(spark, tables_dir):
+    """The three article time fields of every JSON-object record as timestamps."""
     return ig.normalize_timestamps(_articles(spark, tables_dir))
 
 
 def normalize_dates(spark, tables_dir):
+    """The article publication-day field of every JSON-object record as a date."""
     return ig.normalize_dates(_articles(spark, tables_dir))
 
 

@@ -73,6 +73,7 @@ def default_range(t: ScoringTables) -> tuple[dt.date, dt.date]:
 
 
 def score_range(t: ScoringTables, start, end) -> tuple[dt.date, dt.date]:
+    """The scoring range, defaulting to continuing the stored history; start must not follow end."""
     if start is None or end is None:
         s, e = default_range(t)
         start = start if start is not None else s
@@ -84,10 +85,12 @@ def score_range(t: ScoringTables, start, end) -> tuple[dt.date, dt.date]:
 
 
 def raw_scores(t: ScoringTables, start, end) -> DataFrame:
+    """Raw scores of every configured alert for every day of start..end."""
     return sc.daily_raw_scores(t.inputs_for_days(start, end), t.alerts, start, end)
 
 
 def scores(t: ScoringTables, start, end) -> DataFrame:
+    """Raw and 0-100 scores for every configured alert and day of start..end."""
     raw = raw_scores(t, start, end)
     return sc.score_days(raw, t.stored_scores, t.alerts, start)
 
@@ -124,102 +127,124 @@ def daily_alert_scores_job(spark: SparkSession, tables_dir: str, start=None, end
 
 
 def document_range_scan(spark, tables_dir, lo="2018-12-31 00:00:00", hi="2019-03-15 00:00:00"):
+    """Documents published in (lo, hi] with their parsed date and indication count."""
     return docscan.document_range_scan(tb.read_table(spark, tables_dir, tb.EVENT_DOCUMENTS), lo, hi)
 
 
 def document_table_scan(spark, tables_dir):
+    """Every document with its text date, element counts and the alerts it names."""
     return docscan.document_table_scan(tb.read_table(spark, tables_dir, tb.EVENT_DOCUMENTS))
 
 
 def normalize_documents(spark, tables_dir):
+    """One typed row per kept rule of every kept indication, missing numbers as 0."""
     return ev.normalize_documents(tb.read_table(spark, tables_dir, tb.EVENT_DOCUMENTS))
 
 
 def flatten_indications(spark, tables_dir):
+    """One row per kept indication with its alert, score rule and publication time."""
     return ev.flatten_indications(tb.read_table(spark, tables_dir, tb.EVENT_DOCUMENTS))
 
 
 def indication_base_scores(spark, tables_dir):
+    """Each kept indication's base score: its highest rule score, at least 0."""
     return ev.indication_base_scores(tb.read_table(spark, tables_dir, tb.EVENT_DOCUMENTS))
 
 
 def join_half_life(spark, tables_dir):
+    """Each kept indication with its alert's half-life in days (1 when unknown or not positive)."""
     t = ScoringTables.read(spark, tables_dir)
     ind = ev.flatten_indications(t.documents).select("event_id", "pos", "alert_event_id")
     return ev.join_half_life(ind, t.alerts).select("event_id", "pos", "alert_event_id", "half_life")
 
 
 def join_effect_delay(spark, tables_dir):
+    """Each kept indication with its score rule's effect delay in days (0 when unknown)."""
     t = ScoringTables.read(spark, tables_dir)
     ind = ev.flatten_indications(t.documents).select("event_id", "pos", "score_rule_id")
     return ev.join_effect_delay(ind, t.indication_rules).select("event_id", "pos", "score_rule_id", "lag")
 
 
 def seasonal_weights(spark, tables_dir):
+    """Weight of each alert's first matching time rule for each of the 366 month-days."""
     return ev.seasonal_weights(tb.read_table(spark, tables_dir, tb.ELEMENT_RULES))
 
 
 def expand_season_ranges(spark, tables_dir):
+    """One row per month-day range of every time rule."""
     return ev.expand_season_ranges(tb.read_table(spark, tables_dir, tb.ELEMENT_RULES)).select(
         "rule_seq", "alert_event_id", "range_pos", "range_start", "range_end"
     )
 
 
 def event_age_days(spark, tables_dir, as_of="2019-01-01"):
+    """Whole calendar days between each dated document and the as-of day."""
     return ev.event_age_days(tb.read_table(spark, tables_dir, tb.EVENT_DOCUMENTS), as_of)
 
 
 def decay_scores(spark, tables_dir, as_of="2019-03-15"):
+    """Decayed, seasonally weighted value of each indication in the window of one day."""
     t = ScoringTables.read(spark, tables_dir)
     return ev.decay_scores(t.inputs_for_days(as_of, as_of), as_of)
 
 
 def sum_raw_scores(spark, tables_dir, as_of="2019-03-15"):
+    """Exact sum of decayed values per evidence alert for one day."""
     t = ScoringTables.read(spark, tables_dir)
     return sc.sum_raw_scores(ev.decay_scores(t.inputs_for_days(as_of, as_of), as_of), as_of)
 
 
 def zero_fill_alerts(spark, tables_dir, as_of="2019-03-15"):
+    """One raw-score row per configured alert for one day, 0 without evidence."""
     t = ScoringTables.read(spark, tables_dir)
     sums = sc.sum_raw_scores(ev.decay_scores(t.inputs_for_days(as_of, as_of), as_of), as_of)
     return sc.zero_fill_alerts(sums, t.alerts, as_of)
 
 
 def load_alerts(spark, tables_dir):
+    """Alert ids with their half-life days."""
     return ev.load_alerts(tb.read_table(spark, tables_dir, tb.ALERT_EVENTS))
 
 
 def load_indication_rules(spark, tables_dir):
+    """Indication rule ids with their effect delay days."""
     return ev.load_indication_rules(tb.read_table(spark, tables_dir, tb.INDICATION_RULES))
 
 
 def load_time_rules(spark, tables_dir):
+    """Each alert's time rules in rule order."""
     return ev.load_time_rules(tb.read_table(spark, tables_dir, tb.ELEMENT_RULES))
 
 
 def score_history_scan(spark, tables_dir, as_of="2017-06-30"):
+    """Stored daily scores of the 365 days ending on a day."""
     return sc.history_rows(tb.read_table(spark, tables_dir, tb.ALERT_DAILY_SCORES), as_of)
 
 
 def history_stats(spark, tables_dir, as_of="2017-12-31"):
+    """Per alert: history rows, largest raw score and the two threshold ranks for one day."""
     return sc.history_stats(sc.history_rows(tb.read_table(spark, tables_dir, tb.ALERT_DAILY_SCORES), as_of))
 
 
 def rank_history(spark, tables_dir, as_of="2017-12-31"):
+    """Each alert's history rows of one day's window numbered by raw score, descending."""
     return sc.rank_history(sc.history_rows(tb.read_table(spark, tables_dir, tb.ALERT_DAILY_SCORES), as_of))
 
 
 def history_thresholds(spark, tables_dir, as_of="2017-12-31"):
+    """Per alert: the 20 % and 5 % rank thresholds and the maximum for one day."""
     return sc.history_thresholds(
         sc.history_rows(tb.read_table(spark, tables_dir, tb.ALERT_DAILY_SCORES), as_of)
     )
 
 
 def rolling_thresholds(spark, tables_dir):
+    """Thresholds of every stored alert-day over its own trailing year."""
     return sc.rolling_thresholds(tb.read_table(spark, tables_dir, tb.ALERT_DAILY_SCORES))
 
 
 def normalize_scores(spark, tables_dir):
+    """Every stored raw score mapped onto 0-100 against its own trailing year."""
     return sc.normalize_scores(tb.read_table(spark, tables_dir, tb.ALERT_DAILY_SCORES))
 
 

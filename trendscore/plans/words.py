@@ -21,6 +21,7 @@ def _long_words(df):
 
 
 def term_counts(spark, tables_dir):
+    """Occurrences of every stored word, null included as its own group."""
     return tm.term_counts(_hot_words(spark, tables_dir))
 
 

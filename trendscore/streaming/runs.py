@@ -33,29 +33,35 @@ def table_glob(tables_dir: str, name: str) -> str:
 
 
 def searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored search messages as a stream."""
     return file_message_stream(spark, table_glob(tables_dir, tb.SEARCH_MESSAGES))
 
 
 def articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored article messages as a stream."""
     return file_message_stream(spark, table_glob(tables_dir, tb.ARTICLE_MESSAGES))
 
 
 def read_hot_words(spark: SparkSession, path: str) -> DataFrame:
+    """Read a hot-word table written by the ingestion stream."""
     return spark.read.schema(HOT_WORD_SCHEMA).parquet(path).select(*si.HOT_WORD_COLUMNS)
 
 
 def read_articles(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read an article table written by the ingestion stream."""
     schema = like.schema
     return spark.read.schema(schema).parquet(path).select(*ARTICLE_TABLE_COLUMNS)
 
 
 def ingest_raw_terms(spark, tables_dir):
+    """Stream the search messages into a raw-terms table and read it back."""
     work = new_work_dir(spark, "raw-terms")
     si.ingest_raw_terms(searches(spark, tables_dir), f"{work}/terms", f"{work}/_checkpoint", available_now=True).wait()
     return spark.read.schema("name string").parquet(f"{work}/terms")
 
 
 def ingest_hot_words(spark, tables_dir):
+    """Stream the search messages into day-partitioned words (and rejects); read the words back."""
     work = new_work_dir(spark, "hot-words")
     dictionary = tb.read_table(spark, tables_dir, tb.SEARCH_DICTIONARY)
     job = si.ingest_hot_words(
@@ -68,6 +74,7 @@ def ingest_hot_words(spark, tables_dir):
 
 
 def ingest_articles(spark, tables_dir):
+    """Stream the article messages into the partitioned article table (and rejects); read it back."""
     work = new_work_dir(spark, "articles")
     stream = articles(spark, tables_dir)
     si.ingest_articles(stream, f"{work}/articles", f"{work}/rejects", f"{work}/_checkpoint", available_now=True).wait()
@@ -76,6 +83,7 @@ def ingest_articles(spark, tables_dir):
 
 
 def dedupe_redelivered_messages(spark, tables_dir):
+    """Stream the search messages with redelivered copies removed; read them back."""
     work = new_work_dir(spark, "messages")
     si.dedupe_messages(searches(spark, tables_dir), f"{work}/messages", f"{work}/_checkpoint", available_now=True).wait()
     return spark.read.schema("msg_offset bigint, msg_partition int, msg_time timestamp_ntz, value string").parquet(
@@ -93,17 +101,21 @@ def _monitor(spark, monitor, label: str) -> DataFrame:
 
 
 def stream_hot_word_counts(spark, tables_dir):
+    """Running word counts per day partition, kept while the searches stream in."""
     dictionary = tb.read_table(spark, tables_dir, tb.SEARCH_DICTIONARY)
     return _monitor(spark, mo.hot_word_counts(searches(spark, tables_dir), dictionary), "word-counts")
 
 
 def stream_reject_counts(spark, tables_dir):
+    """Running counts of rejected searches per arrival day and reason."""
     return _monitor(spark, mo.reject_counts(searches(spark, tables_dir)), "reject-counts")
 
 
 def search_arrivals_per_hour(spark, tables_dir):
+    """Searches arriving per clock hour, accepted and rejected."""
     return _monitor(spark, mo.arrivals_per_hour(searches(spark, tables_dir)), "arrivals")
 
 
 def stream_raw_term_counts(spark, tables_dir):
+    """Running counts of identical raw search payloads."""
     return _monitor(spark, mo.raw_term_counts(searches(spark, tables_dir)), "raw-term-counts")

@@ -275,14 +275,17 @@ def trailing_thresholds(history: DataFrame, keep: Column | None = None) -> DataF
         .orderBy(secs)
         .rangeBetween(-WINDOW_DAYS * 86400 + 1, 0)
     )
-    framed = folded.select(
+    collected = folded.select(
         "*",
-        F.sum("copies").over(frame).alias("n"),
-        F.max("raw_score").over(frame).alias("smax"),
-        F.max("copies").over(frame).alias("_most"),
         F.collect_list("raw_score").over(frame).alias("_values"),
         F.collect_list("copies").over(frame).alias("_copies"),
     )
+    framed = collected.select(
+        "*",
+        F.aggregate("_copies", F.lit(0).cast("long"), lambda acc, c: acc + c).alias("n"),
+        F.array_max("_values").alias("smax"),
+        F.array_max("_copies").alias("_most"),
+    )
     if keep is not None:
         framed = framed.where(keep)
     k1, k2 = rank_positions(F.col("n"))

@@ -21,17 +21,25 @@ def records(tables_dir, name):
     return list(seen.values())
 
 
-def _rolled(y, mo, d):
-    if not 1 <= y <= 9999:
-        return None
-    months = y * 12 + (mo - 1)
-    yy, mm = divmod(months, 12)
-    if not 1 <= yy <= 9999:
-        return None
-    try:
-        return dt.date(yy, mm + 1, 1) + dt.timedelta(days=d - 1)
-    except OverflowError:
+_FIRST = dt.date(1, 1, 1).toordinal()
+_LAST = dt.date(9999, 12, 31).toordinal()
+
+
+def _rolled_ordinal(y, mo, d):
+    """Proleptic ordinal of y-01-01 + (mo - 1) months + (d - 1) days (year 0 allowed)."""
+    yy, mm = divmod(y * 12 + (mo - 1), 12)
+    if yy == 0:
+        start = dt.date(1, mm + 1, 1).toordinal() - 366  # year 0 is a leap year
+    elif 1 <= yy <= 9999:
+        start = dt.date(yy, mm + 1, 1).toordinal()
+    else:
         return None
+    return start + d - 1
+
+
+def _rolled(y, mo, d):
+    o = _rolled_ordinal(y, mo, d)
+    return dt.date.fromordinal(o) if o is not None and _FIRST <= o <= _LAST else None
 
 
 def lenient(text):
@@ -41,14 +49,13 @@ def lenient(text):
     if not m:
         return None
     y, mo, d, h, mi, s = (int(x) for x in m.groups())
-    try:
-        day = _rolled(y, mo, d)
-        if day is None:
-            return None
-        ts = dt.datetime.combine(day, dt.time()) + dt.timedelta(hours=h, minutes=mi, seconds=s)
-    except OverflowError:
+    o = _rolled_ordinal(y, mo, d)
+    if o is None:
+        return None
+    secs = (o - _FIRST) * 86400 + h * 3600 + mi * 60 + s
+    if not 0 <= secs <= (_LAST - _FIRST + 1) * 86400 - 1:
         return None
-    return ts if 1 <= ts.year <= 9999 else None
+    return dt.datetime(1, 1, 1) + dt.timedelta(seconds=secs)
 
 
 def lenient_date(text):

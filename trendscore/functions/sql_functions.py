@@ -23,15 +23,15 @@ RETURN (
     SELECT
       CAST(unix_date(add_months(
              try_to_date(concat(format_string('%04d', get(f, 0)), '-01-01'), 'yyyy-MM-dd'),
-             CASE WHEN get(f, 1) BETWEEN 0 AND 120000 THEN get(f, 1) - 1 END)) AS BIGINT) * 86400
+             CAST(CASE WHEN get(f, 1) BETWEEN 0 AND 120000 THEN get(f, 1) - 1 END AS INT))) AS BIGINT) * 86400
       + CAST(CASE WHEN get(f, 2) BETWEEN 0 AND 3700000 THEN get(f, 2) - 1 END AS BIGINT) * 86400
-      + CAST(CASE WHEN get(f, 3) BETWEEN 0 AND 88000000 THEN get(f, 3) END AS BIGINT) * 3600
-      + CAST(get(f, 4) AS BIGINT) * 60
-      + CAST(get(f, 5) AS BIGINT) AS secs
+      + CASE WHEN get(f, 3) BETWEEN 0 AND 88000000 THEN get(f, 3) END * 3600
+      + CASE WHEN get(f, 4) BETWEEN 0 AND 5300000000 THEN get(f, 4) END * 60
+      + CASE WHEN get(f, 5) BETWEEN 0 AND 320000000000 THEN get(f, 5) END AS secs
     FROM (
       SELECT transform(
                split(regexp_extract(t, '^[0-9]+-[0-9]+-[0-9]+ [0-9]+:[0-9]+:[0-9]+', 0), '[- :]'),
-               x -> try_cast(x AS INT)) AS f
+               x -> try_cast(x AS BIGINT)) AS f
     )
   )
 )

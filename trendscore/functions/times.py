@@ -27,6 +27,8 @@ _EXACT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _MAX_MONTHS = 120_000
 _MAX_DAYS = 3_700_000
 _MAX_HOURS = 88_000_000
+_MAX_MINUTES = 5_300_000_000
+_MAX_SECONDS = 320_000_000_000
 _MAX_EPOCH_DIGITS = 15
 # Seconds from 1970-01-01 to 0001-01-01 and to 9999-12-31 23:59:59.
 _MIN_EPOCH_SECONDS = -62135596800
@@ -42,10 +44,10 @@ def _col(c: Column | str) -> Column:
 
 
 def _fields(text: Column, prefix: str) -> list[Column]:
-    """Integer fields of the matched prefix (null if a field does not fit an int)."""
+    """64-bit integer fields of the matched prefix (null when a field has too many digits)."""
     parts = F.split(F.regexp_extract(text, prefix, 0), "[- :]")
     n = 6 if prefix is _DATE_TIME_PREFIX else 3
-    return [F.try_element_at(parts, F.lit(i + 1)).try_cast("int") for i in range(n)]
+    return [F.try_element_at(parts, F.lit(i + 1)).try_cast("bigint") for i in range(n)]
 
 
 def _first_of_month(y: Column, mo: Column) -> Column:
@@ -53,7 +55,7 @@ def _first_of_month(y: Column, mo: Column) -> Column:
 
     Each field appears once, so the expression stays small after inlining.
     """
-    month0 = F.when(mo.between(0, _MAX_MONTHS), mo - 1)
+    month0 = F.when(mo.between(0, _MAX_MONTHS), mo - 1).cast("int")
     jan1 = F.try_to_date(F.concat(F.format_string("%04d", y), F.lit("-01-01")), "yyyy-MM-dd")
     return F.unix_date(F.add_months(jan1, month0)).cast("long")
 
@@ -68,9 +70,9 @@ def lenient_timestamp(text: Column | str) -> Column:
     seconds = (
         _first_of_month(y, mo) * 86400
         + _day_seconds(d)
-        + F.when(h.between(0, _MAX_HOURS), h).cast("long") * 3600
-        + mi.cast("long") * 60
-        + s.cast("long")
+        + F.when(h.between(0, _MAX_HOURS), h) * 3600
+        + F.when(mi.between(0, _MAX_MINUTES), mi) * 60
+        + F.when(s.between(0, _MAX_SECONDS), s)
     )
     return _ntz_from_epoch_seconds(seconds)
 

@@ -47,3 +47,21 @@ def test_results_do_not_depend_on_partitioning(spark, small_tables):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, small_tables):
+    from compare import as_multiset
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for tz in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append(as_multiset(
+                scoring.daily_alert_scores(spark, small_tables, "2019-03-01", "2019-03-05").collect()
+                + ingest.decode_articles(spark, small_tables).drop("tokens").collect()
+                + ingest.validate_event_times(spark, small_tables).collect()
+            ))
+        assert results[0] == results[1] == results[2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -158,7 +158,9 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     met = met.withColumn("n_wide", F.sum("wide").over(of_band))
     met = met.where((F.col("wide") == 0) | (F.col("n_wide") >= F.floor(F.col("spare") / 2)))
     met = met.select("key", "set_id").distinct().checkpoint()
-    texts = plain.join(described.select("doc_id", "set_id").join(sets.select("set_id", F.col("first").alias("doc_id")), ["set_id", "doc_id"]), "doc_id")
+    # One text of each set that met another; all later comparisons read only these.
+    first = sets.join(met.select("set_id").distinct(), "set_id").select("set_id", F.col("first").alias("doc_id"))
+    texts = plain.join(first, "doc_id").select("set_id", "text").checkpoint()
 
     links = tried = None
     for turn in range(PIVOT_ROUNDS + 1):
@@ -181,6 +183,8 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
             pairs = apart.join(groups, ["key", "component"]).join(theirs, ["key", "their_component"]).select("set_id", "other")
         pairs = pairs.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
         pairs = (pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).checkpoint()
+        if links is not None and pairs.isEmpty():
+            break
         tried = pairs if tried is None else tried.union(pairs)
         found = _verified(pairs, texts).checkpoint()
         links = found if links is None else links.union(found)

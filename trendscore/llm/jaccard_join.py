@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendscore.llm.components import connected_components
+from trendscore.llm.stored import stored
 from trendscore.llm.tables import DOCUMENTS
 from trendscore.llm.words import SPACED, blocks, find_words, mix, shingles
-from trendscore.session import shared_dir
 from trendscore.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -144,23 +144,24 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     ``n_copies`` the number of documents with an equal set.  Texts without words, null ones
     too, link with nothing.  ``doc_id`` is a whole number and taken as unique.
     """
-    shared_dir(docs.sparkSession)
     plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    described = plain.mapInArrow(_describe, "doc_id long, set_id long, n_shingles long").checkpoint()
+    described = stored(plain.mapInArrow(_describe, "doc_id long, set_id long, n_shingles long"))
     sets = described.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("doc_id").alias("n_copies"))
     in_key = Window.partitionBy("key")
     keys = plain.select("text").mapInArrow(_keys, "key long, set_id long, spare long")
     met = keys.withColumn("least", F.min("set_id").over(in_key)).withColumn("most", F.max("set_id").over(in_key))
-    met = met.where("least < most").select("key", "set_id", "spare").distinct().checkpoint()
+    met = met.where("least < most").select("key", "set_id", "spare").distinct()
+    # Near copies agree in most parts; parts in which the same sets agree become one group.
+    met = met.withColumn("size", F.count("set_id").over(in_key)).withColumn("members", F.bit_xor(F.xxhash64("set_id")).over(in_key))
+    met = met.groupBy(F.xxhash64("members", "size").alias("key"), "set_id", "spare").agg(
+        F.sum((F.col("size") > WIDESPREAD).cast("int")).alias("wide"))
     # ``spare`` also tells the two bands of a set apart, by its last bit.
     of_band = Window.partitionBy("set_id", F.col("spare") % 2)
-    met = met.withColumn("wide", (F.count("set_id").over(in_key) > WIDESPREAD).cast("int"))
-    met = met.withColumn("n_wide", F.sum("wide").over(of_band))
-    met = met.where((F.col("wide") == 0) | (F.col("n_wide") >= F.floor(F.col("spare") / 2)))
-    met = met.select("key", "set_id").distinct().checkpoint()
+    met = met.withColumn("all_wide", F.sum("wide").over(of_band))
+    met = stored(met.where((F.col("wide") == 0) | (F.col("all_wide") >= F.floor(F.col("spare") / 2))).select("key", "set_id").distinct())
     # One text of each set that met another; all later comparisons read only these.
     first = sets.join(met.select("set_id").distinct(), "set_id").select("set_id", F.col("first").alias("doc_id"))
-    texts = plain.join(first, "doc_id").select("set_id", "text").checkpoint()
+    texts = stored(plain.join(first, "doc_id").select("set_id", "text"))
 
     links = tried = None
     for turn in range(PIVOT_ROUNDS + 1):
@@ -182,11 +183,11 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
             theirs = groups.toDF("key", "other", "their_component")
             pairs = apart.join(groups, ["key", "component"]).join(theirs, ["key", "their_component"]).select("set_id", "other")
         pairs = pairs.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
-        pairs = (pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).checkpoint()
+        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         if links is not None and pairs.isEmpty():
             break
         tried = pairs if tried is None else tried.union(pairs)
-        found = _verified(pairs, texts).checkpoint()
+        found = stored(_verified(pairs, texts))
         links = found if links is None else links.union(found)
 
     grouped = connected_components(links).toDF("set_id", "component")

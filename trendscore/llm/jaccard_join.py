@@ -43,11 +43,10 @@ def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray
     """For blocks of texts: first row, set offsets, and the distinct shingle hashes, sorted."""
     for row, data, offsets in blocks(column):
         rows, _, code = shingles(find_words(data, offsets, SPACED), SHINGLE_WORDS, whole_if_short=True)
-        order = np.lexsort((code, rows))
-        rows, code = rows[order], code[order]
-        new = np.ones(len(code), bool)
-        new[1:] = (code[1:] != code[:-1]) | (rows[1:] != rows[:-1])
-        yield row, np.searchsorted(rows[new], np.arange(len(offsets))), code[new]
+        # Row and hash in one number, for one plain sort; a block's row takes 12 bits, the hash 52.
+        both = np.sort((rows.astype(np.uint64) << np.uint64(52)) | (code >> np.uint64(12)))
+        both = both[np.append(True, both[1:] != both[:-1])] if len(both) else both
+        yield row, np.searchsorted(both >> np.uint64(52), np.arange(len(offsets))), both << np.uint64(12)
 
 
 def set_ids(bounds: np.ndarray, code: np.ndarray) -> np.ndarray:
@@ -96,7 +95,15 @@ def sketch_parts(bounds: np.ndarray, code: np.ndarray, offset: int) -> tuple[np.
         own, part = np.append(own, every[free]), np.append(part, index[free].astype(np.uint64))
         word = np.append(word, np.zeros(free.sum(), np.uint64))
     key = mix(mix(word) + mix(part * np.uint64(64) + band[own].astype(np.uint64)))
-    return own, key.view(np.int64), spare[own]
+    key = key.view(np.int64)
+    # Linked sets agree in ``spare`` parts or more.  If every set leaves out its largest keys,
+    # as many as half of that, the smallest keys that two linked sets share stay in both.
+    unused = np.maximum(spare, 0) // 2
+    order = np.lexsort((key, own))
+    own, key = own[order], key[order]
+    after = np.cumsum(np.bincount(own, minlength=len(size)))[own] - np.arange(len(own))
+    keep = after > unused[own]
+    return own[keep], key[keep], (spare - unused)[own[keep]]
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,14 +158,16 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     keys = plain.select("text").mapInArrow(_keys, "key long, set_id long, spare long")
     met = keys.withColumn("least", F.min("set_id").over(in_key)).withColumn("most", F.max("set_id").over(in_key))
     met = met.where("least < most").select("key", "set_id", "spare").distinct()
+    # A linked set agrees in ``spare`` parts; sets that meet others in fewer have no link.
+    # ``spare`` also tells the two bands of a set apart, by its last bit.
+    of_band, spare = Window.partitionBy("set_id", F.col("spare") % 2), F.floor(F.col("spare") / 2)
+    met = met.withColumn("shared", F.count("key").over(of_band)).where(F.col("shared") >= spare).drop("shared")
     # Near copies agree in most parts; parts in which the same sets agree become one group.
     met = met.withColumn("size", F.count("set_id").over(in_key)).withColumn("members", F.bit_xor(F.xxhash64("set_id")).over(in_key))
-    met = met.groupBy(F.xxhash64("members", "size").alias("key"), "set_id", "spare").agg(
+    met = met.where("size > 1").groupBy(F.xxhash64("members", "size").alias("key"), "set_id", "spare").agg(
         F.sum((F.col("size") > WIDESPREAD).cast("int")).alias("wide"))
-    # ``spare`` also tells the two bands of a set apart, by its last bit.
-    of_band = Window.partitionBy("set_id", F.col("spare") % 2)
     met = met.withColumn("all_wide", F.sum("wide").over(of_band))
-    met = stored(met.where((F.col("wide") == 0) | (F.col("all_wide") >= F.floor(F.col("spare") / 2))).select("key", "set_id").distinct())
+    met = stored(met.where((F.col("wide") == 0) | (F.col("all_wide") >= spare)).select("key", "set_id").distinct())
     # One text of each set that met another; all later comparisons read only these.
     first = sets.join(met.select("set_id").distinct(), "set_id").select("set_id", F.col("first").alias("doc_id"))
     texts = stored(plain.join(first, "doc_id").select("set_id", "text"))

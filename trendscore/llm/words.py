@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 
 # Rows are taken together until their text reaches this size; a longer text is a block alone.
 BLOCK_BYTES = 1 << 20
+BLOCK_ROWS = 1 << 12
 
 _rng = np.random.default_rng(20240229)
 _BYTE_CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -70,7 +71,7 @@ def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[i
     row = 0
     while row < len(column):
         upto = int(np.searchsorted(offsets, offsets[row] + block_bytes, "right")) - 1
-        upto = min(max(upto, row + 1), len(column))
+        upto = min(max(upto, row + 1), row + BLOCK_ROWS, len(column))
         own = offsets[row : upto + 1]
         yield row, data[own[0] : own[-1]], own - own[0]
         row = upto

@@ -21,7 +21,7 @@ EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 _DATE_TIME_PREFIX = r"^[0-9]+-[0-9]+-[0-9]+ [0-9]+:[0-9]+:[0-9]+"
 _DATE_PREFIX = r"^[0-9]+-[0-9]+-[0-9]+"
-_EXACT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_EXACT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Field values beyond these bounds always land outside years 1-9999, so they
 # are rejected before any date arithmetic can overflow.
 _MAX_MONTHS = 120_000
@@ -103,8 +103,9 @@ def lenient_date(text: Column | str) -> Column:
 def epoch_millis_seconds(text: Column | str) -> Column:
     """Whole epoch seconds of an all-digit millisecond text, else null."""
     t = _col(text)
-    ok = t.rlike(r"^[0-9]+$") & (F.length(t) <= _MAX_EPOCH_DIGITS)
-    return F.when(ok, F.floor(t.cast("long") / 1000))
+    digits = F.regexp_extract(t, r"^0*([0-9]+)\z", 1)
+    ok = (digits != "") & (F.length(digits) <= _MAX_EPOCH_DIGITS)
+    return F.when(ok, F.floor(digits.try_cast("long") / 1000))
 
 
 def _ntz_from_epoch_seconds(seconds: Column) -> Column:

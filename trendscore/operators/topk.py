@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendscore.session import shared_dir
+
 DEFAULT_SALTS = 16
 
 
@@ -48,13 +50,16 @@ def number_rows(df: DataFrame, keys: list[str], order: list[Column], name: str =
     gets its position inside its partition (``monotonically_increasing_id``
     carries the partition id in its upper bits) plus the number of rows of its
     group in earlier partitions, read from a table with at most one row per
-    (partition, group) present in it.  ``order`` must be a total order.
+    (partition, group) present in it.  ``order`` must be a total order.  The
+    tagged rows are checkpointed: each computation of a range partitioning
+    samples its own split points, so positions and offsets must come from one.
     """
+    shared_dir(df.sparkSession)
     key_cols = [F.col(k) for k in keys]
     ordered = df.repartitionByRange(*key_cols, *order).sortWithinPartitions(*key_cols, *order)
     tagged = ordered.select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id")
-    )
+    ).checkpoint()
     first = tagged.groupBy("_part", *keys).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_size"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = first.select(

@@ -32,7 +32,8 @@ def shared_dir(spark: SparkSession) -> str:
     It is ``spark.checkpoint.dir`` when configured.  Otherwise it is the
     folder of the context's checkpoint directory; only when neither exists --
     a local run or a test -- a fresh local folder becomes the checkpoint
-    folder (the configuration itself cannot change at run time).
+    folder (the configuration itself cannot change at run time).  On a cluster
+    that would lose rows, so a missing setting is an error there.
     """
     sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_CONF, None)
@@ -43,6 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="trendscore-")
     sc.setCheckpointDir(folder)
     return folder

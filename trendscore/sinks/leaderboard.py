@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 def publish_files(board: DataFrame, path: str) -> None:
     """Replace the leaderboard stored at ``path`` (Parquet) in one overwrite."""
-    board.coalesce(1).write.mode("overwrite").parquet(path)
+    board.write.mode("overwrite").parquet(path)
 
 
 def publish_jdbc(board: DataFrame, url: str, table: str, properties: dict | None = None, batch_size: int = 200) -> None:

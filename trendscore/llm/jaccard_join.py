@@ -158,16 +158,16 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     keys = plain.select("text").mapInArrow(_keys, "key long, set_id long, spare long")
     met = keys.withColumn("least", F.min("set_id").over(in_key)).withColumn("most", F.max("set_id").over(in_key))
     met = met.where("least < most").select("key", "set_id", "spare").distinct()
-    # A linked set agrees in ``spare`` parts; sets that meet others in fewer have no link.
-    # ``spare`` also tells the two bands of a set apart, by its last bit.
-    of_band, spare = Window.partitionBy("set_id", F.col("spare") % 2), F.floor(F.col("spare") / 2)
-    met = met.withColumn("shared", F.count("key").over(of_band)).where(F.col("shared") >= spare).drop("shared")
-    # Near copies agree in most parts; parts in which the same sets agree become one group.
-    met = met.withColumn("size", F.count("set_id").over(in_key)).withColumn("members", F.bit_xor(F.xxhash64("set_id")).over(in_key))
-    met = met.where("size > 1").groupBy(F.xxhash64("members", "size").alias("key"), "set_id", "spare").agg(
-        F.sum((F.col("size") > WIDESPREAD).cast("int")).alias("wide"))
-    met = met.withColumn("all_wide", F.sum("wide").over(of_band))
-    met = stored(met.where((F.col("wide") == 0) | (F.col("all_wide") >= spare)).select("key", "set_id").distinct())
+    met = met.withColumn("wide", (F.count("set_id").over(in_key) > WIDESPREAD).cast("int"))
+    # A linked set agrees in ``spare`` parts.  So a set that meets others in fewer has no link,
+    # and one with fewer widespread parts than that meets its links elsewhere.  The last bit of
+    # the column ``spare`` tells the two bands of a set apart.
+    of_set, spare = Window.partitionBy("set_id"), F.floor(F.col("spare") / 2)
+    for column, value in (("shared", F.lit(1)), ("all_wide", F.col("wide"))):
+        own, other = (F.sum(F.when(F.col("spare") % 2 == band, value).otherwise(0)).over(of_set) for band in (0, 1))
+        met = met.withColumn(column, F.when(F.col("spare") % 2 == 0, own).otherwise(other))
+    met = met.where((F.col("shared") >= spare) & ((F.col("wide") == 0) | (F.col("all_wide") >= spare)))
+    met = stored(met.select("key", "set_id"))
     # One text of each set that met another; all later comparisons read only these.
     first = sets.join(met.select("set_id").distinct(), "set_id").select("set_id", F.col("first").alias("doc_id"))
     texts = stored(plain.join(first, "doc_id").select("set_id", "text"))
@@ -178,6 +178,10 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         if links is not None:
             known = connected_components(links).toDF("set_id", "known")
             groups = groups.join(known, "set_id", "left").select("key", "set_id", F.coalesce("known", "component").alias("component"))
+            # Groups within one component have nothing left to find, in later turns either.
+            groups = groups.withColumn("least", F.min("component").over(in_key)).withColumn("most", F.max("component").over(in_key))
+            groups = stored(groups.where("least < most").select("key", "set_id", "component"))
+            met = groups.select("key", "set_id")
         if turn < PIVOT_ROUNDS:
             by_turn = in_key.orderBy(F.xxhash64("set_id", F.lit(turn)))
             pivot = F.first(F.struct("set_id", "component")).over(by_turn)

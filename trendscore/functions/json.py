@@ -13,8 +13,20 @@ from pyspark.sql import functions as F
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
+# Follows a payload inside an array; see ``parse``.
+_END = "end of the payload"
+
+
 def parse(text: Column | str) -> Column:
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    """The payload's JSON value; null when it is not JSON or when text follows the value.
+
+    The parser stops after the first complete value, so the payload is parsed
+    as the first of two elements: anything behind it displaces the second.
+    """
+    value = F.col(text) if isinstance(text, str) else text
+    both = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f', "{_END}"]')))
+    whole = F.try_variant_get(both, "$[1]", "string") == _END
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def is_object(v: Column) -> Column:

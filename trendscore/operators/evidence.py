@@ -168,7 +168,7 @@ def load_time_rules(element_rules: DataFrame) -> DataFrame:
 def expand_season_ranges(element_rules: DataFrame) -> DataFrame:
     """One row per [start, end] month-day pair of each time rule; bad JSON fails the job."""
     parsed = F.from_json("element_rule", "array<array<string>>")
-    bad_pair = F.exists(parsed, lambda p: p.isNull() | (F.size(p) != 2))
+    bad_pair = F.exists(parsed, lambda p: p.isNull() | (F.size(p) != 2) | F.exists(p, lambda day: day.isNull()))
     checked = F.when(
         parsed.isNull() | bad_pair,
         F.raise_error(F.concat(F.lit("malformed time rule ranges: "), F.col("element_rule"))),

@@ -155,7 +155,7 @@ def _tokens(v: Column) -> Column:
     as_text = js.text(v, "tokens")
     source = (
         F.when(t_type.startswith("ARRAY"), js.field(v, "tokens"))
-        .when(t_type == "STRING", F.try_parse_json(as_text))
+        .when(t_type == "STRING", js.parse(as_text))
     )
     elements = F.try_variant_get(source, "$", "array<variant>")
     bad = F.transform(
@@ -189,7 +189,7 @@ def _length(v: Column, key: str) -> tuple[Column, Column]:
     t = js.field_type(v, key)
     txt = js.text(v, key)
     from_int = F.when(js.is_integer_type(t), F.try_variant_get(v, f"$.{key}", "int"))
-    from_text = F.when((t == "STRING") & txt.rlike(r"^[0-9]+$"), txt.try_cast("int"))
+    from_text = F.when((t == "STRING") & txt.rlike(r"^[0-9]+\z"), txt.try_cast("int"))
     value = F.coalesce(from_int, from_text)
     absent = t.isNull() | (t == "VOID")
     return value, ~absent & value.isNull()

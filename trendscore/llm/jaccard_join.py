@@ -1,8 +1,10 @@
 """Documents linked by the Jaccard similarity of their word shingles, by parity sketches.
 
-A sketch has one bit per shingle hash; each shingle flips its bit.  So the Hamming distance
-of two sketches is at most the number of shingles that only one of the sets has, and that
-number is bounded for sets similar enough to link.  Sets are taken in bands of like size.  A
+A sketch has one bit for every possible shingle hash; each shingle flips its bit.  So the
+Hamming distance of two sketches is at most the number of shingles that only one of the sets
+has, and that number is bounded for sets similar enough to link.  A part of such a wide, sparse
+sketch is kept as the XOR of a hash of every bit that is set in it: equal parts give equal
+values, and others hardly ever do.  Sets are taken in bands of like size.  A
 band's sketches are cut into more parts than linked sets can differ in, so linked sets agree
 in some part: they meet in a join on parts.
 
@@ -79,7 +81,7 @@ def sketch_parts(bounds: np.ndarray, code: np.ndarray, offset: int) -> tuple[np.
     new = np.ones(len(own), bool)
     new[1:] = (own[1:] != own[:-1]) | (part[1:] != part[:-1])
     at = np.flatnonzero(new)
-    word = np.bitwise_xor.reduceat(np.uint64(1) << (mix(code) & np.uint64(63)), at)
+    word = np.bitwise_xor.reduceat(mix(code), at)
     own, part = own[at], part[at]
     own, part, word = own[word != 0], part[word != 0], word[word != 0]
     # Linked sets differ in at most a quarter of the smaller one, and 2/9 of the larger.

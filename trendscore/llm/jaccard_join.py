@@ -9,8 +9,8 @@ band's sketches are cut into more parts than linked sets can differ in, so linke
 in some part: they meet in a join on parts.
 
 Empty parts agree by chance, and parts with nothing but a widespread passage agree in too many
-sets.  Both are left out of a set that has so few of them that some other part must agree as
-well; all other sets keep them, so no link is lost.  Equal sets count once.  In each group of sets that agree in a part,
+sets.  Linked sets agree in several parts, so each set leaves out the empty and then the most
+common ones as long as some other part must agree as well; no link is lost.  Equal sets count once.  In each group of sets that agree in a part,
 members are compared with one pivot and their neighbour first; only members that this leaves
 in different components are compared further, so groups of copies cost no pairs.
 """
@@ -37,8 +37,6 @@ while _BAND_EDGES[-1] < 1 << 40:
     _BAND_EDGES.append(max(_BAND_EDGES[-1] + 1, _BAND_EDGES[-1] * 3 // 2))
 BAND_EDGES = np.array(_BAND_EDGES)
 PIVOT_ROUNDS = 2
-# A part is widespread if more sets than this agree in it.
-WIDESPREAD = 24
 
 
 def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -71,7 +69,7 @@ def sketch_parts(bounds: np.ndarray, code: np.ndarray, offset: int) -> tuple[np.
     smallest = (4 * size + 4) // 5
     joins = (size > 0) & (band >= 0) & (smallest < BAND_EDGES[np.maximum(band, 0) + 1])
     top = BAND_EDGES[np.maximum(band, 0) + 1] - 1  # size of the largest smaller set
-    parts = 3 * top // 10 + 2
+    parts = 3 * top // 5 + 2
     own = np.repeat(np.arange(len(size)), size)
     keep = joins[own]
     own, code = own[keep], code[keep]
@@ -160,16 +158,14 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     keys = plain.select("text").mapInArrow(_keys, "key long, set_id long, spare long")
     met = keys.withColumn("least", F.min("set_id").over(in_key)).withColumn("most", F.max("set_id").over(in_key))
     met = met.where("least < most").select("key", "set_id", "spare").distinct()
-    met = met.withColumn("wide", (F.count("set_id").over(in_key) > WIDESPREAD).cast("int"))
-    # A linked set agrees in ``spare`` parts.  So a set that meets others in fewer has no link,
-    # and one with fewer widespread parts than that meets its links elsewhere.  The last bit of
-    # the column ``spare`` tells the two bands of a set apart.
-    of_set, spare = Window.partitionBy("set_id"), F.floor(F.col("spare") / 2)
-    for column, value in (("shared", F.lit(1)), ("all_wide", F.col("wide"))):
-        own, other = (F.sum(F.when(F.col("spare") % 2 == band, value).otherwise(0)).over(of_set) for band in (0, 1))
-        met = met.withColumn(column, F.when(F.col("spare") % 2 == 0, own).otherwise(other))
-    met = met.where((F.col("shared") >= spare) & ((F.col("wide") == 0) | (F.col("all_wide") >= spare)))
-    met = stored(met.select("key", "set_id"))
+    # A linked set agrees in ``spare`` parts, so a set that meets others in fewer has no link.
+    # Each set leaves out its most common parts, one fewer than that; the rarest part in which
+    # two linked sets agree stays in both.  The last bit of ``spare`` tells a set's bands apart.
+    met = met.withColumn("agree", F.count("set_id").over(in_key))
+    of_band, spare = Window.partitionBy("set_id", "spare"), F.floor(F.col("spare") / 2)
+    met = met.withColumn("shared", F.count("key").over(of_band)).withColumn("weight", F.sum("agree").over(of_band))
+    met = met.withColumn("place", F.row_number().over(of_band.orderBy(F.desc("agree"), "key")))
+    met = stored(met.where((F.col("shared") >= spare) & (F.col("place") >= spare)).select("key", "set_id", "weight"))
     # One text of each set that met another; all later comparisons read only these.
     first = sets.join(met.select("set_id").distinct(), "set_id").select("set_id", F.col("first").alias("doc_id"))
     texts = stored(plain.join(first, "doc_id").select("set_id", "text"))
@@ -179,13 +175,14 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         groups = met.withColumn("component", F.col("set_id"))
         if links is not None:
             known = connected_components(links).toDF("set_id", "known")
-            groups = groups.join(known, "set_id", "left").select("key", "set_id", F.coalesce("known", "component").alias("component"))
+            groups = groups.join(known, "set_id", "left").select("key", "set_id", "weight", F.coalesce("known", "component").alias("component"))
             # Groups within one component have nothing left to find, in later turns either.
             groups = groups.withColumn("least", F.min("component").over(in_key)).withColumn("most", F.max("component").over(in_key))
-            groups = stored(groups.where("least < most").select("key", "set_id", "component"))
-            met = groups.select("key", "set_id")
+            groups = stored(groups.where("least < most").select("key", "set_id", "weight", "component"))
+            met = groups.select("key", "set_id", "weight")
         if turn < PIVOT_ROUNDS:
-            by_turn = in_key.orderBy(F.xxhash64("set_id", F.lit(turn)))
+            # First the set with most in common with all others: near copies are nearest to it.
+            by_turn = in_key.orderBy(F.xxhash64("set_id", F.lit(turn)) if turn else F.desc("weight"), "set_id")
             pivot = F.first(F.struct("set_id", "component")).over(by_turn)
             last = F.lag(F.struct("set_id", "component")).over(by_turn)
             near = groups.select("set_id", "component", F.array(pivot, last).alias("others"))
@@ -195,6 +192,7 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
             # All that is left: members of one group in different components.
             mixed = groups.select("key", "component").distinct()
             apart = mixed.join(mixed.toDF("key", "their_component"), "key").where("component < their_component")
+            groups = groups.drop("weight")
             theirs = groups.toDF("key", "other", "their_component")
             pairs = apart.join(groups, ["key", "component"]).join(theirs, ["key", "their_component"]).select("set_id", "other")
         pairs = pairs.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()

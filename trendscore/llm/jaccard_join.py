@@ -12,7 +12,8 @@ Empty parts agree by chance, and parts with nothing but a widespread passage agr
 sets.  Linked sets agree in several parts, so each set leaves out the empty and then the most
 common ones as long as some other part must agree as well; no link is lost.  Equal sets count once.  In each group of sets that agree in a part,
 members are compared with one pivot and their neighbour first; only members that this leaves
-in different components are compared further, so groups of copies cost no pairs.
+in different components are compared further, by single shingles in place of parts, so groups
+of copies cost no pairs.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendscore.llm.components import connected_components
@@ -142,6 +143,28 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.where(100 * common >= 80 * (F.size("ours") + F.size("theirs") - common)).select("a", "b")
 
 
+def _rarest(met: DataFrame, one_set: list[str], needed: Column) -> DataFrame:
+    """The rows (key, set) without each set's most common keys, and with the set's ``weight``.
+
+    Linked sets share ``needed`` keys or more.  So a set that shares fewer with others has no
+    link and goes; any other leaves out its most common keys, one fewer than ``needed``, and
+    the rarest key that two linked sets share stays in both.  ``weight`` is larger for sets
+    that have more in common with more others.
+    """
+    of_set = Window.partitionBy(*one_set)
+    met = met.withColumn("agree", F.count("set_id").over(Window.partitionBy("key")))
+    met = met.withColumn("shared", F.count("key").over(of_set)).withColumn("weight", F.sum("agree").over(of_set))
+    met = met.withColumn("place", F.row_number().over(of_set.orderBy(F.desc("agree"), "key")))
+    return met.where((F.col("shared") >= needed) & (F.col("place") >= needed))
+
+
+def _between_components(met: DataFrame) -> DataFrame:
+    """The rows whose key occurs in more than one component."""
+    in_key = Window.partitionBy("key")
+    met = met.withColumn("least", F.min("component").over(in_key)).withColumn("most", F.max("component").over(in_key))
+    return met.where("least < most").drop("least", "most")
+
+
 def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of documents connected by links: doc_id, n_shingles, component_id, n_copies.
 
@@ -158,14 +181,8 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     keys = plain.select("text").mapInArrow(_keys, "key long, set_id long, spare long")
     met = keys.withColumn("least", F.min("set_id").over(in_key)).withColumn("most", F.max("set_id").over(in_key))
     met = met.where("least < most").select("key", "set_id", "spare").distinct()
-    # A linked set agrees in ``spare`` parts, so a set that meets others in fewer has no link.
-    # Each set leaves out its most common parts, one fewer than that; the rarest part in which
-    # two linked sets agree stays in both.  The last bit of ``spare`` tells a set's bands apart.
-    met = met.withColumn("agree", F.count("set_id").over(in_key))
-    of_band, spare = Window.partitionBy("set_id", "spare"), F.floor(F.col("spare") / 2)
-    met = met.withColumn("shared", F.count("key").over(of_band)).withColumn("weight", F.sum("agree").over(of_band))
-    met = met.withColumn("place", F.row_number().over(of_band.orderBy(F.desc("agree"), "key")))
-    met = stored(met.where((F.col("shared") >= spare) & (F.col("place") >= spare)).select("key", "set_id", "weight"))
+    # A linked set agrees in ``spare`` parts; the last bit of ``spare`` tells a set's bands apart.
+    met = stored(_rarest(met, ["set_id", "spare"], F.floor(F.col("spare") / 2)).select("key", "set_id", "weight"))
     # One text of each set that met another; all later comparisons read only these.
     first = sets.join(met.select("set_id").distinct(), "set_id").select("set_id", F.col("first").alias("doc_id"))
     texts = stored(plain.join(first, "doc_id").select("set_id", "text"))
@@ -177,8 +194,7 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
             known = connected_components(links).toDF("set_id", "known")
             groups = groups.join(known, "set_id", "left").select("key", "set_id", "weight", F.coalesce("known", "component").alias("component"))
             # Groups within one component have nothing left to find, in later turns either.
-            groups = groups.withColumn("least", F.min("component").over(in_key)).withColumn("most", F.max("component").over(in_key))
-            groups = stored(groups.where("least < most").select("key", "set_id", "weight", "component"))
+            groups = stored(_between_components(groups))
             met = groups.select("key", "set_id", "weight")
         if turn < PIVOT_ROUNDS:
             # First the set with most in common with all others: near copies are nearest to it.
@@ -189,10 +205,15 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
             near = near.select("set_id", "component", F.explode("others").alias("other"))
             pairs = near.where("other is not null and other.component != component").select("set_id", F.col("other.set_id").alias("other"))
         else:
-            # All that is left: members of one group in different components.
+            # All that is left: sets of different components, now by single shingles.  Linked sets
+            # have at least 4/5 of either one's in common.
+            left = texts.join(groups.select("set_id", "component").distinct(), "set_id")
+            single = left.select("set_id", "text").mapInArrow(_sets, "set_id long, shingles array<long>")
+            single = single.select("set_id", F.ceil(F.size("shingles") * 4 / 5).alias("needed"), F.explode("shingles").alias("key"))
+            single = _between_components(single.join(left.select("set_id", "component"), "set_id"))
+            groups = stored(_rarest(single, ["set_id"], F.col("needed")).select("key", "set_id", "component"))
             mixed = groups.select("key", "component").distinct()
             apart = mixed.join(mixed.toDF("key", "their_component"), "key").where("component < their_component")
-            groups = groups.drop("weight")
             theirs = groups.toDF("key", "other", "their_component")
             pairs = apart.join(groups, ["key", "component"]).join(theirs, ["key", "their_component"]).select("set_id", "other")
         pairs = pairs.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()

@@ -64,6 +64,18 @@ def test_document_upsert_keeps_other_fields(spark):
     }
 
 
+@pytest.mark.parametrize("reopened_with", [{}, {"buckets": 6}])
+def test_reopened_store_keeps_its_buckets(spark, reopened_with):
+    path = new_work_dir(spark, "test-docs")
+    docs = spark.range(200).select(F.col("id").cast("string").alias("event_id"), F.lit("2019-01-01 00:00:00").alias("pub_date"))
+    docs = docs.withColumn("indications", F.array().cast(DOCS.split("indications ", 1)[1]))
+    DocumentStore(spark, path, buckets=5).load(docs)
+    update = docs.where("event_id = '7'").withColumn("pub_date", F.lit("2019-05-05 00:00:00"))
+    DocumentStore(spark, path, **reopened_with).upsert(update)
+    got = [(r.event_id, r.pub_date[:7]) for r in DocumentStore(spark, path).read().collect()]
+    assert sorted(got) == sorted((str(i), "2019-05" if i == 7 else "2019-01") for i in range(200))
+
+
 def test_chunked_resumable_scoring_equals_one_plan(spark, data_dir, store):
     tables = str(data_dir / "sf0.001")
     t = ScoringTables.read(spark, tables)

@@ -32,14 +32,26 @@ def buckets_for(documents: int) -> int:
 
 
 def bucket_of(event_id, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(event_id), F.lit(buckets)).cast("int")
+    """Name of a document's bucket, such as ``3_of_16``: it tells how many the store has."""
+    return F.concat(F.pmod(F.xxhash64(event_id), F.lit(buckets)).cast("string"), F.lit(f"_of_{buckets}"))
 
 
 class DocumentStore:
+    """Documents under ``path``.  ``buckets`` counts for a new store only; a stored one keeps its own."""
+
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = buckets
+        self.buckets = self._stored_buckets() or buckets
+
+    def _stored_buckets(self) -> int | None:
+        """The number of buckets in the names of the stored ones; None for a new store."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return None
+        names = [f.getPath().getName() for f in files.listStatus(folder)]
+        return next((int(n.rsplit("_of_", 1)[1]) for n in names if n.startswith(f"{BUCKET}=")), None)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).drop(BUCKET)

@@ -75,7 +75,7 @@ def run_daily_scoring(
     raw_only: bool = False,
     history: DataFrame | None = None,
 ) -> dict:
-    """Score ``start..end`` into ``store``, resuming after the last completed chunk.
+    """Score ``start..end`` into ``store``, resuming an unfinished run after its last chunk.
 
     Returns per-stage row counts.  ``max_chunks`` stops early (the next call
     resumes).  With ``documents`` the decayed indication scores are written
@@ -88,7 +88,8 @@ def run_daily_scoring(
     t = ScoringTables.read(spark, tables_dir)
     s, e = score_range(t, start, end)
     done = completed_through(store, s, e)
-    day = s if done is None else done + dt.timedelta(days=1)
+    # A finished range is scored anew: documents may have come in since.
+    day = s if done is None or done >= e else done + dt.timedelta(days=1)
     counts = {"chunks": 0, "score_rows": 0}
     while day <= e and (max_chunks is None or counts["chunks"] < max_chunks):
         last = min(e, day + dt.timedelta(days=chunk_days - 1))

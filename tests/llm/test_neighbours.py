@@ -30,6 +30,25 @@ def test_recall_and_exact_scores(spark, data_dir):
     assert found / wanted >= 0.9
 
 
+def test_recall_with_any_number_of_rotations():
+    rng = np.random.default_rng(5)
+    near = rng.normal(size=(2, 100, 64))
+    query = near[0] / np.linalg.norm(near[0], axis=1)[:, None]
+    side = near[1] - (near[1] * query).sum(1)[:, None] * query
+    other = 0.5 * query + 0.75**0.5 * side / np.linalg.norm(side, axis=1)[:, None]
+    for chained in (1, 2, 3):
+        tables, probes = nn.effort(chained)
+        met = np.zeros(len(query), bool)
+        for table in range(tables):
+            met |= (nn.codes(query, table, chained, probes) == nn.codes(other, table, chained, 1)).any(1)
+        assert met.mean() >= 0.9
+
+
+def test_recall_with_two_rotations(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(nn, "CODE_ROWS", 0.1)  # as few as a table of many million vectors has
+    test_recall_and_exact_scores(spark, data_dir)
+
+
 def test_odd_vectors_copies_and_ties(spark):
     nan, inf = float("nan"), float("inf")
     odd = [None, [], [0.0, 0.0], [1.0, None], [nan, 1.0], [inf, 1.0], [1.0, 2.0, 3.0]]

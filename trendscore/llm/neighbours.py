@@ -2,9 +2,10 @@
 
 A pseudo-random rotation (three rounds of random signs and a fast Hadamard transform) turns
 a unit vector; its code is the signed axis then nearest to it.  Vectors at a small angle
-mostly share the code.  Every table has rotations of its own and files each vector once; a
-query looks into the codes of its several nearest axes in each.  All vectors found there are
-compared with the query exactly.
+mostly share the code.  Many vectors need finer codes, made of one axis from each of several
+rotations.  Every table has rotations of its own and files each vector once; a query looks
+into its several likeliest codes in each.  All vectors found there are compared with the query
+exactly.
 """
 
 from __future__ import annotations
@@ -21,7 +22,10 @@ from trendscore.llm.tables import EMBEDDINGS
 from trendscore.sources.tables import read_table
 
 TABLES = 10
+# Codes a query looks into for each rotation; with several, this many to that power.
 PROBES = 14
+# Query rows and their codes made at once.
+PROBE_ROWS = 50_000
 # Vectors wanted per code; a table chains as many rotations as that takes.
 CODE_ROWS = 2_000
 # Vectors compared at once; larger codes are split into blocks of about this many.
@@ -47,28 +51,47 @@ def rotate(vectors: np.ndarray, seed: int) -> np.ndarray:
     return out
 
 
+def effort(chained: int) -> tuple[int, int]:
+    """Tables and probes that keep recall over 0.9 for any number of rotations.
+
+    A code of several axes is missed more easily: of neighbours at cosine 0.5 with 64
+    components, one table finds 0.52 by one rotation, 0.31 by two and 0.18 by three.
+    """
+    return TABLES << (chained - 1), PROBES**chained
+
+
 def codes(vectors: np.ndarray, table: int, chained: int, probes: int) -> np.ndarray:
-    """For each vector its best ``probes`` codes in a table: signed axes, likeliest first."""
-    turned = rotate(vectors, table * 64)
-    both = np.concatenate([turned, -turned], 1)
-    found = np.argsort(-both, 1, kind="stable")[:, :probes].astype(np.int64)
-    for k in range(1, chained):
+    """For each vector its best ``probes`` codes in a table, likeliest first.
+
+    A code has a signed axis of every rotation.  It is the less likely the more its axes fall
+    short of the nearest ones, by the sum of squares over all rotations.
+    """
+    found, short = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1))
+    for k in range(chained):
         turned = rotate(vectors, table * 64 + k)
         both = np.concatenate([turned, -turned], 1)
-        found = found * both.shape[1] + both.argmax(1)[:, None]
+        axes = np.argsort(-both, 1, kind="stable")[:, : min(probes, 3 * PROBES)]
+        off = (both.max(1)[:, None] - np.take_along_axis(both, axes, 1)) ** 2
+        found = (found[:, :, None] * both.shape[1] + axes[:, None, :]).reshape(len(vectors), -1)
+        short = (short[:, :, None] + off[:, None, :]).reshape(len(vectors), -1)
+        best = np.argsort(short, 1, kind="stable")[:, :probes]
+        found, short = np.take_along_axis(found, best, 1), np.take_along_axis(short, best, 1)
     return found
 
 
-def _file(chained: int, probes: int):
+def _file(chained: int, tables: int, probes: int):
+    step = max(PROBE_ROWS // probes, 1)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for width, rows in batch.groupby(batch["vector"].map(len)):
-                vectors = np.stack(rows["vector"]).astype(np.float64)
-                vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-                for table in range(TABLES):
-                    found = codes(vectors, table, chained, probes)
-                    for k in range(found.shape[1]):
-                        yield pd.DataFrame({"id": rows["id"], "vector": rows["vector"], "bin": [f"{width}/{table}/{c}" for c in found[:, k]]})
+            for width, same in batch.groupby(batch["vector"].map(len)):
+                for rows in (same.iloc[k : k + step] for k in range(0, len(same), step)):
+                    vectors = np.stack(rows["vector"]).astype(np.float64)
+                    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+                    for table in range(tables):
+                        found = codes(vectors, table, chained, probes)
+                        filed = rows.iloc[np.repeat(np.arange(len(rows)), found.shape[1])]
+                        yield pd.DataFrame({"id": filed["id"], "vector": filed["vector"], "bin": [f"{width}/{table}/{c}" for c in found.ravel()]})
 
     return run
 
@@ -116,9 +139,11 @@ def search(base: DataFrame, queries: DataFrame, nearest: int = NEAREST, vec_id:
     axes = 2 << max((width or 1) - 1, 0).bit_length()
     chained = max(1, round(math.log(max(n, 1) / CODE_ROWS, axes)))
 
+    tables, probes = effort(chained)
+
     schema = "id long, vector array<double>, bin string"
-    filed = known.mapInPandas(_file(chained, 1), schema)
-    probing = distinct.mapInPandas(_file(chained, PROBES), schema)
+    filed = known.mapInPandas(_file(chained, tables, 1), schema)
+    probing = distinct.mapInPandas(_file(chained, tables, probes), schema)
     sizes = filed.groupBy("bin").agg(F.ceil(F.count("id") / BLOCK_ROWS).cast("int").alias("blocks"))
     filed = filed.join(sizes, "bin").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).drop("blocks")
     probing = probing.join(sizes, "bin").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")

@@ -1,20 +1,26 @@
-"""Licence notices in documents, by Dice coefficient over word bigrams.
+"""Licence texts, headers and notices in documents, by Dice coefficient over word bigrams.
 
-Licence texts come as a line of their own or as the whole document.  Both are normalised
-(lower case, words only) and compared with templates: twice the number of common word
-bigrams over the sum of both numbers of bigrams.  That sum bounds the coefficient, so a
-passage whose length is too far from a template's is never compared with it, and most
-passages of a corpus fit no template.
+A licence may fill a document, or stand anywhere in it, wrapped over lines or next to other
+words.  So every run of words of a document is a passage to compare with the templates: twice
+the number of common word bigrams over the sum of both numbers of bigrams.  A passage that
+reaches the wanted coefficient has a good part of the template's bigrams, and most documents do
+not have them; only the others are searched, from each bigram of the template on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections import Counter
+from collections.abc import Iterator
+from importlib.resources import files
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendscore.llm.expressions import bind
 from trendscore.llm.tables import DOCUMENTS
-from trendscore.sources.tables import broadcast_if_small, read_table
+from trendscore.sources.tables import read_table
 
 TEMPLATES = "license string, template string"
 # Short notices by which works name their licence.
@@ -33,49 +39,123 @@ NOTICES = [
 MIN_DICE = 0.8
 
 
-def bigrams(text: Column) -> Column:
-    """Pairs of neighbouring words, numbered where they repeat; a single word stands alone."""
-    def number(pairs: Column) -> Column:
-        earlier = lambda pair, i: F.size(F.filter(F.slice(pairs, 1, i), lambda other: other == pair))
-        return F.transform(pairs, lambda pair, i: F.concat_ws(" ", pair, earlier(pair, i).cast("string")))
-
-    def pair_up(words: Column) -> Column:
-        pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
-        return F.when(F.size(words) > 1, F.slice(pairs, 1, F.size(words) - 1)).otherwise(words)
-
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    return bind(bind(words, pair_up), number)
-
-
-def has_words_up_to(text: Column, most: int) -> Column:
-    """Whether a text has 1 to ``most`` words; reads no further than that many."""
-    return text.rlike(rf"\A[^\p{{L}}\p{{N}}]*+(?:[\p{{L}}\p{{N}}]++[^\p{{L}}\p{{N}}]*+){{1,{most}}}+\z")
+WORD = re.compile(r"[^\W_]+")
+
+
+def known_templates() -> list[tuple[str, str]]:
+    """The notices, and the full texts and standard file headers kept beside this module."""
+    kept = [f for kind in ("texts", "headers") for f in files("trendscore.llm").joinpath("licenses", kind).iterdir()]
+    return NOTICES + sorted((f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in kept)
+
+
+class Matcher:
+    """Templates, with their words and bigrams numbered."""
+
+    def __init__(self, templates: list[tuple[str, str]], min_dice: float) -> None:
+        split = [(name, [w.lower() for w in WORD.findall(text)]) for name, text in templates]
+        split = [(name, words) for name, words in split if words]
+        self.min_dice, self.names = min_dice, [name for name, _ in split]
+        self.words = {w: i for i, w in enumerate(sorted({w for _, words in split for w in words}), 1)}
+        # A template of one word counts as that word followed by nothing, number 0.
+        self.single = np.array([len(words) == 1 for _, words in split], bool)
+        counts = [Counter(self._codes(words).tolist()) for _, words in split]
+        self.sizes = np.array([c.total() for c in counts], np.int64)
+        self.pairs = np.array(sorted({pair for c in counts for pair in c}), np.int64)
+        rows = sorted((int(np.searchsorted(self.pairs, pair)), t, n) for t, c in enumerate(counts) for pair, n in c.items())
+        self.pair, self.template, self.times = np.array(rows, np.int64).reshape(-1, 3).T
+        self.first = np.searchsorted(self.pair, np.arange(len(self.pairs) + 1))
+
+    def _codes(self, words: list[str]) -> np.ndarray:
+        number = np.array([self.words.get(w, -1) for w in words], np.int64)
+        if len(number) == 1:
+            return number * (len(self.words) + 1)
+        return np.where((number[:-1] > 0) & (number[1:] > 0), number[:-1] * (len(self.words) + 1) + number[1:], -1)
+
+    def _hits(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places whose code is in a template, and its number."""
+        near = np.minimum(np.searchsorted(self.pairs, codes), len(self.pairs) - 1)
+        at = np.flatnonzero(self.pairs[near] == codes)
+        return at, near[at]
+
+    def search(self, text: str) -> list[tuple[str, float, str]]:
+        """Passages that reach the coefficient: (licence, coefficient, passage)."""
+        words = [w.lower() for w in WORD.findall(text)]
+        if not words or not self.names:
+            return []
+        found = []
+        for single in {False, bool(self.single.any())}:
+            codes = self._codes(words) if not single else np.array([self.words.get(w, -1) for w in words]) * (len(self.words) + 1)
+            at, pair = self._hits(codes)
+            if not len(at):
+                continue
+            own, times = np.unique(pair, return_counts=True)
+            many = self.first[own + 1] - self.first[own]
+            rows = np.repeat(self.first[own] - np.cumsum(many) + many, many) + np.arange(many.sum())
+            common = np.bincount(self.template[rows], np.minimum(self.times[rows], np.repeat(times, many)), len(self.names))
+            # A passage has at least as many bigrams as it has in common.
+            enough = common * (2 - self.min_dice) >= self.min_dice * self.sizes - 1e-9
+            for t in np.flatnonzero(enough & (self.single == single)).tolist():
+                found += self._passages(t, at, pair, 1 - single)
+        taken, out = np.zeros(len(words), bool), []
+        # Of passages that overlap, the one furthest above the wanted coefficient, as a number of bigrams.
+        spans: list[tuple[int, int]] = []
+        found.sort(key=lambda f: f[3])
+        found.sort(key=lambda f: (round(f[0], 6), f[1], self.names[f[2]]), reverse=True)
+        for _, dice, t, start, end in found:
+            if not taken[start:end].any():
+                taken[start:end] = True
+                spans = spans or [m.span() for m in WORD.finditer(text)]
+                out.append((self.names[t], dice, text[spans[start][0] : spans[end - 1][1]]))
+        return out
+
+    def _passages(self, t: int, at: np.ndarray, pair: np.ndarray, more: int) -> list[tuple[float, float, int, int, int]]:
+        """The best passage from each bigram of template ``t`` on: (surplus, coefficient, t, first word, end)."""
+        rows = self.template == t
+        times = np.zeros(len(self.pairs), np.int64)
+        times[self.pair[rows]] = self.times[rows]
+        own = times[pair] > 0
+        at, pair, size = at[own], pair[own], int(self.sizes[t])
+        # A bigram counts as often as the template has it: if the one that many before is outside.
+        order = np.argsort(pair, kind="stable")
+        place = np.arange(len(at)) - np.searchsorted(pair[order], pair[order])
+        full = np.flatnonzero(place >= times[pair[order]])
+        before = np.full(len(at), -1)
+        before[order[full]] = at[order[full - times[pair[order[full]]]]]
+        ends = np.searchsorted(at, at + size * (2 - self.min_dice) / self.min_dice + 1e-9)
+        out = []
+        for i, end in enumerate(ends.tolist()):
+            if (end - i) * (2 - self.min_dice) < self.min_dice * size - 1e-9:
+                continue
+            common, both = np.cumsum(before[i:end] < at[i]), at[i:end] - at[i] + 1 + size
+            surplus = 2 * common - self.min_dice * both
+            k = int(surplus.argmax())
+            if surplus[k] >= -1e-9:
+                out.append((float(surplus[k]), float(2 * common[k] / both[k]), t, int(at[i]), int(at[i + k]) + 1 + more))
+        return out
 
 
 def scan_licenses(docs: DataFrame, templates: DataFrame, min_dice: float = MIN_DICE, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Best-matching licence of every line, and of every whole text, that reaches ``min_dice``.
+    """Passages of every text that match a licence with ``min_dice`` or more.
 
-    Returns one row per document and distinct passage: doc_id, license, dice, passage.  Of
-    equally good templates, the last licence by name counts.  Null and empty texts, and
-    templates without words, match nothing; repeated documents give one row.
+    Returns one row per document and distinct passage: doc_id, license, dice, passage.  A
+    passage goes from its first word to its last.  Passages do not overlap: the one with the
+    most bigrams in common beyond those needed counts, and of equally good templates the last
+    licence by name.  Null and empty texts, and templates without words, match nothing;
+    repeated documents give one row.
     """
-    reach = (2 - min_dice) / min_dice  # of the larger number of bigrams over the smaller
-    known = templates.where("license is not null and template is not null")
-    known = known.select("license", bigrams(F.col("template")).alias("theirs")).where(F.size("theirs") > 0)
-    most = known.agg(F.max(F.size("theirs"))).first()[0] or 0
-    sizes = F.sequence(F.ceil(F.size("theirs") / reach - 1e-9), F.floor(F.size("theirs") * reach + 1e-9))
-    known = known.withColumn("n_ours", F.explode(sizes.cast("array<int>")))
-
-    lines = F.array_distinct(F.array_append(F.split(text, r"\R"), F.col(text)))
-    passages = docs.select(F.col(doc_id).alias("doc_id"), F.explode(lines).alias("passage"))
-    passages = passages.where(has_words_up_to(F.col("passage"), int(most * reach + 1e-9) + 1))
-    passages = passages.withColumn("ours", bigrams(F.col("passage"))).withColumn("n_ours", F.size("ours"))
-    dice = 2 * F.size(F.array_intersect("ours", "theirs")) / (F.size("ours") + F.size("theirs"))
-    found = passages.join(broadcast_if_small(known, 100_000), "n_ours").withColumn("dice", dice).where(F.col("dice") >= min_dice)
-    best = F.max(F.struct("dice", "license")).alias("best")
-    return found.groupBy("doc_id", "passage").agg(best).select("doc_id", "best.license", "best.dice", "passage")
+    known = [tuple(r) for r in templates.where("license is not null and template is not null").select("license", "template").collect()]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        matcher = Matcher(known, min_dice)
+        for batch in batches:
+            found = [(i, *f) for i, text in zip(batch["doc_id"], batch["text"]) for f in matcher.search(text)]
+            yield pd.DataFrame(found, columns=["doc_id", "license", "dice", "passage"])
+
+    plain = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("text is not null")
+    kind = plain.schema["doc_id"].dataType.simpleString()
+    return plain.mapInPandas(run, f"doc_id {kind}, license string, dice double, passage string").distinct()
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Licence notices found in the documents."""
-    return scan_licenses(read_table(spark, tables_dir, DOCUMENTS), spark.createDataFrame(NOTICES, TEMPLATES))
+    """Licences found in the documents."""
+    return scan_licenses(read_table(spark, tables_dir, DOCUMENTS), spark.createDataFrame(known_templates(), TEMPLATES))

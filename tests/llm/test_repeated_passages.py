@@ -38,6 +38,15 @@ def test_planted_passages(spark):
     assert rp.find_repeats(frame.limit(0)).count() == 0
 
 
+def test_passages_with_other_text_between(spark):
+    first, second = fresh(100), fresh(100)
+    docs = [(k, " ".join(first + fresh(gap) + second)) for k, gap in ((1, 80), (2, 80), (3, 30))]
+    got = {(r.doc_id, r.source_id, r.words) for r in rp.find_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {(2, 1, 100), (3, 1, 100)}
+    kept = {r.doc_id: len(r.text.split()) for r in rp.drop_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert kept == {1: 280, 2: 80, 3: 30}
+
+
 def chain_score(ours, theirs, chain):
     steps = list(zip(chain, chain[1:]))
     assert all(ours[i] < ours[j] and theirs[i] < theirs[j] for i, j in steps)

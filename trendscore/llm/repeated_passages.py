@@ -5,8 +5,9 @@ smallest hash is used, so equal passages use equal seeds.  Each seed is matched
 occurrence in the corpus only, so a passage in many documents costs one match per seed and
 document.  The matches between a document and an earlier one are chained in the order of
 both texts.  A chain gains by each match and loses by each word on the way to the next; a Fenwick
-tree finds the best predecessor of every match.  Chains are then aligned word by word
-between their matches and beyond both ends, which gives the passages with small changes.
+tree finds the best predecessor of every match.  From the matches of a chain, both texts are
+aligned word by word as far as they agree, which gives the passages with small changes.  Where
+they do not agree between two matches, a chain gives several passages.
 """
 
 from __future__ import annotations
@@ -27,10 +28,13 @@ SEED_WORDS = 6
 SEED_WINDOW = 10
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
+MIN_CHAIN = 16
 MATCH_GAIN = 6.0
 GAP_COST = 0.25
-# Words of a gap that alignment may skip on either side at an end of a chain.
-MISMATCHES = 2
+# Changed words that alignment goes on over, beyond one for every four equal ones.
+MISMATCHES = 8
+# Words skipped in both texts at a change, fewest first.
+SKIPS = sorted(((a, b) for a in range(6) for b in range(6) if a or b), key=lambda s: (max(s), abs(s[0] - s[1])))
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,55 +110,76 @@ def _chained(matches: pd.DataFrame) -> pd.DataFrame:
     out = []
     for (doc, source), own in matches.groupby(["doc_id", "source_id"], sort=False):
         ours, theirs = own["at"].to_numpy(np.int64), own["source_at"].to_numpy(np.int64)
+        kept = []
         for chain in best_chains(ours, theirs):
-            out.append((doc, source, ours[chain[0]], ours[chain[-1]] + SEED_WORDS, theirs[chain[0]], theirs[chain[-1]] + SEED_WORDS))
-    return pd.DataFrame(out, columns=["doc_id", "source_id", "start", "end", "source_start", "source_end"]).astype("int64")
-
-
-def extend(ours: np.ndarray, theirs: np.ndarray, i: int, j: int, step: int) -> tuple[int, int]:
-    """Walk on from words ``i`` and ``j`` while they agree, over single changed words too."""
-    missed, last = 0, (i, j)
-    while 0 <= i < len(ours) and 0 <= j < len(theirs):
-        if ours[i] == theirs[j]:
-            i, j = i + step, j + step
-            last = (i, j)
-            missed = max(missed - 0.25, 0)
-            continue
-        missed += 1
-        if missed > MISMATCHES:
-            break
-        for a, b in ((1, 1), (1, 0), (0, 1)):  # changed, inserted or deleted word, with the next two equal
-            near = [(i + (a + k) * step, j + (b + k) * step) for k in (0, 1)]
-            if all(0 <= x < len(ours) and 0 <= y < len(theirs) and ours[x] == theirs[y] for x, y in near):
-                i, j = near[0]
+            if ours[chain[-1]] + SEED_WORDS - ours[chain[0]] >= MIN_CHAIN:
+                kept.append(chain)
+        if kept:
+            order = np.concatenate(kept)
+            out.append((doc, source, ours[order], theirs[order]))
+    return pd.DataFrame(out, columns=["doc_id", "source_id", "at", "source_at"])
+
+
+def equal_run(ours: np.ndarray, theirs: np.ndarray) -> int:
+    """Number of equal words at the start of both."""
+    most, done, step = min(len(ours), len(theirs)), 0, 16
+    while done < most:
+        differ = ours[done : min(done + step, most)] != theirs[done : min(done + step, most)]
+        if differ.any():
+            return done + int(differ.argmax())
+        done, step = done + len(differ), step * 4
+    return most
+
+
+def extend(ours: np.ndarray, theirs: np.ndarray) -> tuple[int, int, int]:
+    """Walk both texts from their start while they agree, over changed words too.
+
+    Returns the words walked in each and how many of them are equal.  The walk ends where
+    equal words outweigh changed ones, one by four, the most.
+    """
+    i = j = equal = 0
+    short, best = 0.0, (0, 0, 0)
+    while True:
+        run = equal_run(ours[i:], theirs[j:])
+        i, j, equal, short = i + run, j + run, equal + run, short - run / 4
+        if short <= 0:
+            short, best = 0.0, (i, j, equal)
+        for a, b in SKIPS:  # changed, inserted or deleted words, with the next two equal
+            x, y = i + a, j + b
+            if x + 1 < len(ours) and y + 1 < len(theirs) and ours[x] == theirs[y] and ours[x + 1] == theirs[y + 1]:
                 break
         else:
-            break
-    return last
-
-
-def common_words(ours: np.ndarray, theirs: np.ndarray) -> int:
-    """Words aligned as equal between two spans: their multiset intersection bounds it closely."""
-    a, n = np.unique(ours, return_counts=True)
-    b, m = np.unique(theirs, return_counts=True)
-    _, x, y = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    return int(np.minimum(n[x], m[y]).sum())
+            return best
+        same = int((ours[i:x] == theirs[j:y]).sum()) if a == b else 0
+        i, j, equal, short = x, y, equal + same, short + max(a, b) - same * 1.25
+        if short > MISMATCHES:
+            return best
+
+
+def passages(ours: np.ndarray, theirs: np.ndarray, at: list[int], source_at: list[int]) -> list[tuple[int, int, float]]:
+    """Passages around the matches of two texts: first word, end and identity in ``ours``."""
+    spans, found = [], []
+    for i, j in zip(at, source_at):
+        if any(a <= i < b and x <= j < y for a, b, x, y in spans):
+            continue
+        back, source_back, before = extend(ours[:i][::-1], theirs[:j][::-1])
+        on, source_on, after = extend(ours[i:], theirs[j:])
+        spans.append((i - back, i + on, j - source_back, j + source_on))
+        found.append((i - back, i + on, (before + after) / max(back + on, source_back + source_on, 1)))
+    return found
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "source_id", "start_byte", "end_byte", "words", "identity"]
     for batch in batches:
-        spans = [batch.column(k).to_numpy(zero_copy_only=False) for k in range(6)]
+        docs, sources, at, source_at = (batch.column(k).to_pylist() for k in range(4))
         found = []
         for row in range(batch.num_rows):
-            texts = [string_buffers(batch.column(k).slice(row, 1)) for k in (6, 7)]
+            texts = [string_buffers(batch.column(k).slice(row, 1)) for k in (4, 5)]
             ours, theirs = (find_words(d[o[0] : o[-1]], o - o[0], ALNUM) for d, o in texts)
-            a, b, x, y = (int(spans[k][row]) for k in range(2, 6))
-            first, other = extend(ours.code, theirs.code, a - 1, x - 1, -1)
-            last, other_last = extend(ours.code, theirs.code, b, y, 1)
-            a, x, b, y = first + 1, other + 1, last, other_last
-            identity = common_words(ours.code[a:b], theirs.code[x:y]) / max(b - a, y - x)
-            found.append((int(spans[0][row]), int(spans[1][row]), int(ours.start[a]), int(ours.end[b - 1]), b - a, identity))
+            for a, b, identity in passages(ours.code, theirs.code, at[row], source_at[row]):
+                if b > a:
+                    found.append((docs[row], sources[row], int(ours.start[a]), int(ours.end[b - 1]), b - a, identity))
         kinds = [pa.int64()] * 5 + [pa.float64()]
         yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], kind) for k, kind in enumerate(kinds)], names)
 
@@ -174,10 +199,9 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", mi
     matches = seeds.withColumn("origin", origin).where("doc_id > origin.doc_id")
     matches = matches.select("doc_id", F.col("origin.doc_id").alias("source_id"), "at", F.col("origin.at").alias("source_at"))
     chains = matches.repartition("doc_id", "source_id").sortWithinPartitions("doc_id", "source_id").mapInPandas(
-        _chain, "doc_id long, source_id long, start long, end long, source_start long, source_end long")
-    long_enough = chains.where(F.col("end") - F.col("start") >= min(min_words // 3, min_words))
-    both = long_enough.join(plain.withColumnRenamed("text", "ours"), "doc_id").join(plain.toDF("source_id", "theirs"), "source_id")
-    aligned = both.select("doc_id", "source_id", "start", "end", "source_start", "source_end", "ours", "theirs").mapInArrow(
+        _chain, "doc_id long, source_id long, at array<long>, source_at array<long>")
+    both = chains.join(plain.withColumnRenamed("text", "ours"), "doc_id").join(plain.toDF("source_id", "theirs"), "source_id")
+    aligned = both.select("doc_id", "source_id", "at", "source_at", "ours", "theirs").mapInArrow(
         _align, "doc_id long, source_id long, start_byte long, end_byte long, words long, identity double")
     return aligned.where((F.col("words") >= min_words) & (F.col("identity") >= MIN_IDENTITY)).distinct()
 

@@ -47,6 +47,20 @@ def test_passages_with_other_text_between(spark):
     assert kept == {1: 280, 2: 80, 3: 30}
 
 
+def test_passages_with_many_changed_words(spark):
+    docs, n = [], 0
+    for every in (5, 8, 10):
+        for size in (60, 100):
+            for _ in range(20):
+                passage = fresh(size)
+                docs += [(n, " ".join(fresh(30) + passage + fresh(30))), (n + 1, " ".join(fresh(9) + changed(passage, every) + fresh(50)))]
+                n += 2
+    found = {(r.doc_id, r.source_id) for r in rp.find_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found <= {(k + 1, k) for k in range(0, n, 2)}
+    for k in range(0, n, 40):
+        assert sum(k <= doc < k + 40 for doc, _ in found) >= 18
+
+
 def chain_score(ours, theirs, chain):
     steps = list(zip(chain, chain[1:]))
     assert all(ours[i] < ours[j] and theirs[i] < theirs[j] for i, j in steps)

@@ -24,11 +24,11 @@ from trendscore.llm.tables import DOCUMENTS
 from trendscore.llm.words import ALNUM, blocks, find_words, shingles, string_buffers
 from trendscore.sources.tables import read_table
 
-SEED_WORDS = 6
-SEED_WINDOW = 10
+# A text with every fifth word changed still has runs of four words.
+SEED_WORDS = 4
+SEED_WINDOW = 3
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
-MIN_CHAIN = 16
 MATCH_GAIN = 6.0
 GAP_COST = 0.25
 # Changed words that alignment goes on over, beyond one for every four equal ones.
@@ -110,13 +110,8 @@ def _chained(matches: pd.DataFrame) -> pd.DataFrame:
     out = []
     for (doc, source), own in matches.groupby(["doc_id", "source_id"], sort=False):
         ours, theirs = own["at"].to_numpy(np.int64), own["source_at"].to_numpy(np.int64)
-        kept = []
-        for chain in best_chains(ours, theirs):
-            if ours[chain[-1]] + SEED_WORDS - ours[chain[0]] >= MIN_CHAIN:
-                kept.append(chain)
-        if kept:
-            order = np.concatenate(kept)
-            out.append((doc, source, ours[order], theirs[order]))
+        order = np.concatenate(best_chains(ours, theirs))
+        out.append((doc, source, ours[order], theirs[order]))
     return pd.DataFrame(out, columns=["doc_id", "source_id", "at", "source_at"])
 
 
@@ -189,7 +184,8 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", mi
 
     Returns doc_id, source_id, start_byte, end_byte (in the UTF-8 text), words and identity,
     the share of words in common.  Earlier means a smaller doc_id, a whole number taken as
-    unique; the first document with a passage is its source and has no row for it.  Words are
+    unique; the first document with a passage is its source and has no row for it.  A passage
+    within a longer one, or equal to one of an earlier source, has no row of its own.  Words are
     ASCII letters and digits, regardless of case, and all other text beyond ASCII.  Null and
     short texts have no passages.
     """
@@ -203,7 +199,10 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", mi
     both = chains.join(plain.withColumnRenamed("text", "ours"), "doc_id").join(plain.toDF("source_id", "theirs"), "source_id")
     aligned = both.select("doc_id", "source_id", "at", "source_at", "ours", "theirs").mapInArrow(
         _align, "doc_id long, source_id long, start_byte long, end_byte long, words long, identity double")
-    return aligned.where((F.col("words") >= min_words) & (F.col("identity") >= MIN_IDENTITY)).distinct()
+    found = aligned.where((F.col("words") >= min_words) & (F.col("identity") >= MIN_IDENTITY))
+    before = Window.partitionBy("doc_id").orderBy("start_byte", F.desc("end_byte"), "source_id").rowsBetween(Window.unboundedPreceding, -1)
+    found = found.withColumn("reached", F.max("end_byte").over(before))
+    return found.where("reached is null or end_byte > reached").drop("reached")
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -61,6 +61,22 @@ def test_passages_with_many_changed_words(spark):
         assert sum(k <= doc < k + 40 for doc, _ in found) >= 18
 
 
+def test_a_part_of_a_text_never_rules_out_a_passage():
+    rng = np.random.default_rng(3)
+    ruled_out = 0
+    for trial in range(300):
+        theirs = rng.integers(0, 10**6, 200)
+        ours = np.where(rng.random(200) < rng.choice([0.05, 0.2, 0.95]), rng.integers(0, 10**6, 200), theirs)
+        at = int(rng.integers(0, 197))
+        ours[at : at + 4] = theirs[at : at + 4]
+        a, b = max(at - rp.NEAR_WORDS, 0), min(at + rp.NEAR_WORDS, 200)
+        (start, end, _), = rp.passages(ours, theirs, [at], [at])
+        possible = rp.may_reach(ours[a:b], theirs, at - a, at, a > 0, b < 200, 50)
+        assert possible or end - start < 50
+        ruled_out += not possible
+    assert ruled_out > 50
+
+
 def chain_score(ours, theirs, chain):
     steps = list(zip(chain, chain[1:]))
     assert all(ours[i] < ours[j] and theirs[i] < theirs[j] for i, j in steps)

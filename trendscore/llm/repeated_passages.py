@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trendscore.llm.stored import stored
 from trendscore.llm.tables import DOCUMENTS
 from trendscore.llm.words import ALNUM, blocks, find_words, shingles, string_buffers
 from trendscore.sources.tables import read_table
@@ -35,6 +36,11 @@ GAP_COST = 0.25
 MISMATCHES = 8
 # Words skipped in both texts at a change, fewest first.
 SKIPS = sorted(((a, b) for a in range(6) for b in range(6) if a or b), key=lambda s: (max(s), abs(s[0] - s[1])))
+LOOK_AHEAD = 7
+# Pairs of documents with this many matches or fewer are first compared near these only.
+FEW_MATCHES = 8
+NEAR_WORDS = 16
+PAIR = "doc_id long, source_id long, at array<long>, source_at array<long>"
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,11 +101,11 @@ def best_chains(ours: np.ndarray, theirs: np.ndarray) -> list[np.ndarray]:
 
 
 def _chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Chain the matches of one pair of documents after another, as sorted rows bring them."""
+    """Chain the matches of one document after another, as sorted rows bring them."""
     rest = None
     for batch in batches:
         batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        last = (batch["doc_id"] == batch["doc_id"].iloc[-1]) & (batch["source_id"] == batch["source_id"].iloc[-1])
+        last = batch["doc_id"] == batch["doc_id"].iloc[-1]
         rest = batch[last]
         yield _chained(batch[~last])
     if rest is not None:
@@ -108,10 +114,15 @@ def _chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _chained(matches: pd.DataFrame) -> pd.DataFrame:
     out = []
-    for (doc, source), own in matches.groupby(["doc_id", "source_id"], sort=False):
-        ours, theirs = own["at"].to_numpy(np.int64), own["source_at"].to_numpy(np.int64)
-        order = np.concatenate(best_chains(ours, theirs))
-        out.append((doc, source, ours[order], theirs[order]))
+    own = matches[matches["doc_id"] > matches["source_id"]]
+    docs, sources, ours, theirs = (own[c].to_numpy(np.int64) for c in ("doc_id", "source_id", "at", "source_at"))
+    order = np.lexsort((ours, sources, docs))
+    docs, sources, ours, theirs = docs[order], sources[order], ours[order], theirs[order]
+    new = np.flatnonzero((np.diff(docs) != 0) | (np.diff(sources) != 0)) + 1
+    for a, b in zip([0, *new.tolist()], [*new.tolist(), len(docs)]):
+        if b > a:
+            order = a + (np.concatenate(best_chains(ours[a:b], theirs[a:b])) if b > a + 1 else np.zeros(1, np.int64))
+            out.append((docs[a], sources[a], ours[order], theirs[order]))
     return pd.DataFrame(out, columns=["doc_id", "source_id", "at", "source_at"])
 
 
@@ -126,11 +137,12 @@ def equal_run(ours: np.ndarray, theirs: np.ndarray) -> int:
     return most
 
 
-def extend(ours: np.ndarray, theirs: np.ndarray) -> tuple[int, int, int]:
+def extend(ours: np.ndarray, theirs: np.ndarray) -> tuple[int, int, int, int]:
     """Walk both texts from their start while they agree, over changed words too.
 
-    Returns the words walked in each and how many of them are equal.  The walk ends where
-    equal words outweigh changed ones, one by four, the most.
+    Returns the words walked in each, how many of them are equal, and how many words of
+    ``ours`` the walk depends on.  The walk ends where equal words outweigh changed ones, one
+    by four, the most.
     """
     i = j = equal = 0
     short, best = 0.0, (0, 0, 0)
@@ -144,11 +156,11 @@ def extend(ours: np.ndarray, theirs: np.ndarray) -> tuple[int, int, int]:
             if x + 1 < len(ours) and y + 1 < len(theirs) and ours[x] == theirs[y] and ours[x + 1] == theirs[y + 1]:
                 break
         else:
-            return best
+            return *best, i + LOOK_AHEAD
         same = int((ours[i:x] == theirs[j:y]).sum()) if a == b else 0
         i, j, equal, short = x, y, equal + same, short + max(a, b) - same * 1.25
         if short > MISMATCHES:
-            return best
+            return *best, i + LOOK_AHEAD
 
 
 def passages(ours: np.ndarray, theirs: np.ndarray, at: list[int], source_at: list[int]) -> list[tuple[int, int, float]]:
@@ -157,13 +169,63 @@ def passages(ours: np.ndarray, theirs: np.ndarray, at: list[int], source_at: lis
     for i, j in zip(at, source_at):
         if any(a <= i < b and x <= j < y for a, b, x, y in spans):
             continue
-        back, source_back, before = extend(ours[:i][::-1], theirs[:j][::-1])
-        on, source_on, after = extend(ours[i:], theirs[j:])
+        back, source_back, before, _ = extend(ours[:i][::-1], theirs[:j][::-1])
+        on, source_on, after, _ = extend(ours[i:], theirs[j:])
         spans.append((i - back, i + on, j - source_back, j + source_on))
         found.append((i - back, i + on, (before + after) / max(back + on, source_back + source_on, 1)))
     return found
 
 
+def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The part of each text around its matches, its first word, and whether text follows it."""
+    known = words = None
+    for batch in batches:
+        docs, at, first, more, parts = batch.column(0).to_pylist(), batch.column(2).to_pylist(), [], [], []
+        for row, doc in enumerate(docs):
+            if doc != known:
+                data, offsets = string_buffers(batch.column(4).slice(row, 1))
+                data = data[offsets[0] : offsets[-1]].copy()
+                known, words = doc, find_words(data, offsets - offsets[0], ALNUM)
+            a, b = max(min(at[row]) - NEAR_WORDS, 0), min(max(at[row]) + NEAR_WORDS, len(words.code))
+            first.append(a)
+            more.append(b < len(words.code))
+            parts.append(data[words.start[a] : words.end[b - 1]].tobytes().decode())
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:4], pa.array(first, pa.int64()), pa.array(more, pa.bool_()), pa.array(parts, pa.string())],
+            ["doc_id", "source_id", "at", "source_at", "first", "more", "part"])
+
+
+def may_reach(part: np.ndarray, theirs: np.ndarray, at: int, source_at: int, before: bool, after: bool, min_words: int) -> bool:
+    """Whether the passage around a match can have ``min_words`` words, given a part of ours.
+
+    ``before`` and ``after`` tell whether our text goes on beyond the part.
+    """
+    back, _, _, seen = extend(part[:at][::-1], theirs[:source_at][::-1])
+    if before and seen > at:
+        return True
+    on, _, _, seen = extend(part[at:], theirs[source_at:])
+    return after and seen > len(part) - at or back + on >= min_words
+
+
+def _promising(min_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = theirs = None
+        for batch in batches:
+            sources, at, source_at, first, more = (batch.column(k).to_pylist() for k in range(1, 6))
+            keep = np.zeros(batch.num_rows, bool)
+            for start, data, offsets in blocks(batch.column(6)):
+                words = find_words(data, offsets, ALNUM)
+                for row in range(start, start + len(offsets) - 1):
+                    if sources[row] != known:
+                        text, ends = string_buffers(batch.column(7).slice(row, 1))
+                        known, theirs = sources[row], find_words(text[ends[0] : ends[-1]], ends - ends[0], ALNUM).code
+                    part = words.code[words.first[row - start] : words.first[row - start + 1]]
+                    keep[row] = any(may_reach(part, theirs, i - first[row], j, first[row] > 0, more[row], min_words) for i, j in zip(at[row], source_at[row]))
+            yield pa.RecordBatch.from_arrays(batch.columns[:4], ["doc_id", "source_id", "at", "source_at"]).filter(pa.array(keep))
+
+    return run
+
+
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "source_id", "start_byte", "end_byte", "words", "identity"]
     for batch in batches:
@@ -194,9 +256,13 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", mi
     origin = F.min(F.struct("doc_id", "at")).over(Window.partitionBy("seed"))
     matches = seeds.withColumn("origin", origin).where("doc_id > origin.doc_id")
     matches = matches.select("doc_id", F.col("origin.doc_id").alias("source_id"), "at", F.col("origin.at").alias("source_at"))
-    chains = matches.repartition("doc_id", "source_id").sortWithinPartitions("doc_id", "source_id").mapInPandas(
-        _chain, "doc_id long, source_id long, at array<long>, source_at array<long>")
-    both = chains.join(plain.withColumnRenamed("text", "ours"), "doc_id").join(plain.toDF("source_id", "theirs"), "source_id")
+    chains = stored(matches.repartition("doc_id").sortWithinPartitions("doc_id", "at").mapInPandas(_chain, PAIR))
+    # Most pairs share a common phrase only, which the words next to it tell; their texts stay where they are.
+    few = chains.where(F.size("at") <= FEW_MATCHES).join(plain, "doc_id").select("doc_id", "source_id", "at", "source_at", "text")
+    near = few.mapInArrow(_near, PAIR + ", first long, more boolean, part string").join(plain.toDF("source_id", "theirs"), "source_id")
+    near = near.select("doc_id", "source_id", "at", "source_at", "first", "more", "part", "theirs").mapInArrow(_promising(min_words), PAIR)
+    pairs = stored(near.union(chains.where(F.size("at") > FEW_MATCHES)))
+    both = pairs.join(plain.withColumnRenamed("text", "ours"), "doc_id").join(plain.toDF("source_id", "theirs"), "source_id")
     aligned = both.select("doc_id", "source_id", "at", "source_at", "ours", "theirs").mapInArrow(
         _align, "doc_id long, source_id long, start_byte long, end_byte long, words long, identity double")
     found = aligned.where((F.col("words") >= min_words) & (F.col("identity") >= MIN_IDENTITY))

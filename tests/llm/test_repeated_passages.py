@@ -61,6 +61,13 @@ def test_passages_with_many_changed_words(spark):
         assert sum(k <= doc < k + 40 for doc, _ in found) >= 18
 
 
+def test_passage_whose_halves_come_from_earlier_documents(spark):
+    passage = fresh(60)
+    docs = [fresh(20) + passage[:32] + fresh(20), fresh(9) + passage[27:] + fresh(20), fresh(30) + passage + fresh(7), passage + fresh(40), fresh(3) + passage]
+    frame = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    assert {(r.doc_id, r.source_id, r.words) for r in rp.find_repeats(frame).collect()} == {(3, 2, 60), (4, 2, 60)}
+
+
 def test_a_part_of_a_text_never_rules_out_a_passage():
     rng = np.random.default_rng(3)
     ruled_out = 0

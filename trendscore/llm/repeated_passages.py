@@ -3,7 +3,8 @@
 Runs of a few words are seeds; of every window of neighbouring seeds the one with the
 smallest hash is used, so equal passages use equal seeds.  Each seed is matched to its first
 occurrence in the corpus only, so a passage in many documents costs one match per seed and
-document.  The matches between a document and an earlier one are chained in the order of
+document.  Where the seeds of a repeated passage come from several places, whole runs of words
+are matched to their own first occurrence as well, so the passage keeps one source.  The matches between a document and an earlier one are chained in the order of
 both texts.  A chain gains by each match and loses by each word on the way to the next; a Fenwick
 tree finds the best predecessor of every match.  From the matches of a chain, both texts are
 aligned word by word as far as they agree, which gives the passages with small changes.  Where
@@ -100,16 +101,81 @@ def best_chains(ours: np.ndarray, theirs: np.ndarray) -> list[np.ndarray]:
     return chains
 
 
-def _chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Chain the matches of one document after another, as sorted rows bring them."""
-    rest = None
-    for batch in batches:
-        batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        last = batch["doc_id"] == batch["doc_id"].iloc[-1]
-        rest = batch[last]
-        yield _chained(batch[~last])
-    if rest is not None:
-        yield _chained(rest)
+def _chain(min_words: int):
+    """Chain the matches of one document after another, as sorted rows bring them.
+
+    Rows without a source give the first words of runs to match as a whole, from ``at`` up to
+    ``source_at``.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            last = batch["doc_id"] == batch["doc_id"].iloc[-1]
+            rest = batch[last]
+            yield from (_chained(batch[~last]), _mixed(batch[~last], min_words))
+        if rest is not None:
+            yield from (_chained(rest), _mixed(rest, min_words))
+
+    return run
+
+
+def mixed_runs(at: np.ndarray, source: np.ndarray, source_at: np.ndarray, size: int) -> list[tuple[int, int]]:
+    """Ranges of first words of runs of ``size`` words that repeat by their seeds, but not from one place.
+
+    Takes the seeds of one document that other documents have, in order.  Equal runs have equal
+    seeds of equal origin, so all documents with such a run find it.
+    """
+    found = []
+    edge = SEED_WINDOW - 1  # words at either end of a run that may have no seed of their own
+    for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) > SEED_WINDOW) + 1):
+        if not len(part) or at[part[-1]] + SEED_WORDS + 2 * edge - at[part[0]] < size:
+            continue
+        start, end = max(int(at[part[0]]) - edge, 0), int(at[part[-1]]) + SEED_WORDS + edge - size + 1
+        moved = (np.diff(source[part]) != 0) | (np.diff(at[part] - source_at[part]) != 0)
+        cuts = np.flatnonzero(moved) + 1
+        firsts, lasts = at[part[np.append(0, cuts)]], at[part[np.append(cuts - 1, len(part) - 1)]]
+        whole = lasts + SEED_WORDS - firsts >= size
+        for a, b in zip(firsts[whole].tolist(), (lasts[whole] + SEED_WORDS - size + 1).tolist()):
+            if a > start:
+                found.append((start, a))
+            start = max(start, b)
+        if end > start:
+            found.append((start, end))
+    return found
+
+
+def _mixed(matches: pd.DataFrame, min_words: int) -> pd.DataFrame:
+    docs, at, source, source_at = (matches[c].to_numpy(np.int64) for c in ("doc_id", "at", "source_id", "source_at"))
+    edges = [0, *(np.flatnonzero(np.diff(docs)) + 1).tolist(), len(docs)]
+    out = []
+    for a, b in zip(edges, edges[1:]):
+        if SEED_WINDOW * (b - a + 1) + SEED_WORDS >= min_words and (runs := mixed_runs(at[a:b], source[a:b], source_at[a:b], min_words)):
+            out.append((docs[a], None, [r[0] for r in runs], [r[1] for r in runs]))
+    return pd.DataFrame(out, columns=["doc_id", "source_id", "at", "source_at"]).astype({"source_id": "Int64"})
+
+
+def _runs(size: int):
+    """Hashes and last words of the runs of ``size`` words that start in the given ranges.
+
+    By its last word, a run that an aligned passage has only begun is still aligned.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts, ends = batch.column(1).to_pylist(), batch.column(2).to_pylist()
+            for row, data, offsets in blocks(batch.column(3)):
+                words = find_words(data, offsets, ALNUM)
+                wanted = np.zeros(len(words.code), bool)
+                for k in range(len(offsets) - 1):
+                    own = wanted[words.first[k] : words.first[k + 1]]
+                    for a, b in zip(starts[row + k], ends[row + k]):
+                        own[a:b] = True
+                rows, at, code = shingles(words, size)
+                keep = wanted[at]
+                rows, at, code = rows[keep], at[keep], code[keep]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows + row)), pa.array(at - words.first[rows] + size - 1), pa.array(code.view(np.int64))], ["doc_id", "at", "run"])
+
+    return run
 
 
 def _chained(matches: pd.DataFrame) -> pd.DataFrame:
@@ -151,12 +217,13 @@ def extend(ours: np.ndarray, theirs: np.ndarray) -> tuple[int, int, int, int]:
         i, j, equal, short = i + run, j + run, equal + run, short - run / 4
         if short <= 0:
             short, best = 0.0, (i, j, equal)
+        next_ours, next_theirs = ours[i : i + LOOK_AHEAD].tolist(), theirs[j : j + LOOK_AHEAD].tolist()
         for a, b in SKIPS:  # changed, inserted or deleted words, with the next two equal
-            x, y = i + a, j + b
-            if x + 1 < len(ours) and y + 1 < len(theirs) and ours[x] == theirs[y] and ours[x + 1] == theirs[y + 1]:
+            if a + 1 < len(next_ours) and b + 1 < len(next_theirs) and next_ours[a : a + 2] == next_theirs[b : b + 2]:
                 break
         else:
             return *best, i + LOOK_AHEAD
+        x, y = i + a, j + b
         same = int((ours[i:x] == theirs[j:y]).sum()) if a == b else 0
         i, j, equal, short = x, y, equal + same, short + max(a, b) - same * 1.25
         if short > MISMATCHES:
@@ -241,6 +308,13 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], kind) for k, kind in enumerate(kinds)], names)
 
 
+def _with_origin(places: DataFrame, key: str) -> DataFrame:
+    """The places (doc_id, at) whose key several documents have, with its first place."""
+    in_key = Window.partitionBy(key)
+    places = places.withColumn("origin", F.min(F.struct("doc_id", "at")).over(in_key)).withColumn("last", F.max("doc_id").over(in_key))
+    return places.where("origin.doc_id < last").select("doc_id", F.col("origin.doc_id").alias("source_id"), "at", F.col("origin.at").alias("source_at"))
+
+
 def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """Passages of at least ``min_words`` words that an earlier document has as well.
 
@@ -253,15 +327,18 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", mi
     """
     plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     seeds = plain.mapInArrow(_seeds, "doc_id long, at int, seed long")
-    origin = F.min(F.struct("doc_id", "at")).over(Window.partitionBy("seed"))
-    matches = seeds.withColumn("origin", origin).where("doc_id > origin.doc_id")
-    matches = matches.select("doc_id", F.col("origin.doc_id").alias("source_id"), "at", F.col("origin.at").alias("source_at"))
-    chains = stored(matches.repartition("doc_id").sortWithinPartitions("doc_id", "at").mapInPandas(_chain, PAIR))
+    matches = _with_origin(seeds, "seed").repartition("doc_id").sortWithinPartitions("doc_id", "at")
+    chained = stored(matches.mapInPandas(_chain(min_words), PAIR))
+    chains = chained.where("source_id is not null")
+    mixed = chained.where("source_id is null").join(plain, "doc_id").select("doc_id", "at", "source_at", "text")
+    runs = _with_origin(mixed.mapInArrow(_runs(min_words), "doc_id long, at long, run long"), "run").where("doc_id > source_id")
+    whole = runs.groupBy("doc_id", "source_id").agg(F.sort_array(F.collect_list(F.struct("at", "source_at"))).alias("places"))
+    whole = whole.select("doc_id", "source_id", F.col("places.at").alias("at"), F.col("places.source_at").alias("source_at"))
     # Most pairs share a common phrase only, which the words next to it tell; their texts stay where they are.
     few = chains.where(F.size("at") <= FEW_MATCHES).join(plain, "doc_id").select("doc_id", "source_id", "at", "source_at", "text")
     near = few.mapInArrow(_near, PAIR + ", first long, more boolean, part string").join(plain.toDF("source_id", "theirs"), "source_id")
     near = near.select("doc_id", "source_id", "at", "source_at", "first", "more", "part", "theirs").mapInArrow(_promising(min_words), PAIR)
-    pairs = stored(near.union(chains.where(F.size("at") > FEW_MATCHES)))
+    pairs = stored(near.union(chains.where(F.size("at") > FEW_MATCHES)).union(whole))
     both = pairs.join(plain.withColumnRenamed("text", "ours"), "doc_id").join(plain.toDF("source_id", "theirs"), "source_id")
     aligned = both.select("doc_id", "source_id", "at", "source_at", "ours", "theirs").mapInArrow(
         _align, "doc_id long, source_id long, start_byte long, end_byte long, words long, identity double")

@@ -57,6 +57,24 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
     assert got == groups(docs)
 
 
+def test_link_that_both_pivot_rounds_leave_apart(spark, monkeypatch):
+    base = [f"w{i}" for i in range(60)]
+    texts = [" ".join(base), " ".join(base[1:])] + [" ".join(f"t{k}x{i}" for i in range(60)) for k in range(300)]
+    (_, bounds, code), = jj.shingle_sets(pa.array(texts))
+    ids = jj.set_ids(bounds, code).tolist()
+    frame = spark.createDataFrame(list(enumerate(ids)), "k int, set_id long")
+    order = {r.k: (r.set_id, r.turn) for r in frame.selectExpr("k", "set_id", "xxhash64(set_id, 1) turn").collect()}
+    low, high = zip(*(sorted((order[0][n], order[1][n])) for n in (0, 1)))
+    first = next(k for k in range(2, 302) if all(order[k][n] < low[n] for n in (0, 1)))
+    between = next(k for k in range(2, 302) if all(low[n] < order[k][n] < high[n] for n in (0, 1)))
+    chosen = [0, 1, first, between]
+    met = spark.createDataFrame([(0, ids[k], 1) for k in chosen], "key long, set_id long, weight long")
+    rarest = jj._rarest
+    monkeypatch.setattr(jj, "_rarest", lambda rows, one_set, needed: rarest(rows, one_set, needed) if one_set == ["set_id"] else met)
+    docs = spark.createDataFrame([(k, texts[k]) for k in chosen], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in jj.link_similar(docs).collect()} == {0: 0, 1: 0, first: first, between: between}
+
+
 def test_no_linked_pair_misses_all_parts():
     texts = [t for _, t in corpus() if t] + [" ".join(map(str, range(k, k + n))) for n in (7, 30, 200, 3000) for k in (0, n // 12, n // 40)]
     (_, bounds, code), = jj.shingle_sets(pa.array(texts))

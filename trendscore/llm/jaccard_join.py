@@ -195,6 +195,8 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
             groups = groups.join(known, "set_id", "left").select("key", "set_id", "weight", F.coalesce("known", "component").alias("component"))
             # Groups within one component have nothing left to find, in later turns either.
             groups = stored(_between_components(groups))
+            if groups.isEmpty():
+                break
             met = groups.select("key", "set_id", "weight")
         if turn < PIVOT_ROUNDS:
             # First the set with most in common with all others: near copies are nearest to it.
@@ -219,7 +221,7 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         pairs = pairs.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         if links is not None and pairs.isEmpty():
-            break
+            continue
         tried = pairs if tried is None else tried.union(pairs)
         found = stored(_verified(pairs, texts))
         links = found if links is None else links.union(found)

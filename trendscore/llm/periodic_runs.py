@@ -16,8 +16,10 @@ period's scale together with the next occurrence, so none is lost.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ PRIME = 998244353
 GENERATOR = 3
 
 # Characters whose words are searched together, and values transformed at a time.
-BATCH_CHARS = 1 << 21
+BATCH_CHARS = 1 << 18
 BATCH_VALUES = 1 << 20
 
 words_of = re.compile("[^ \t-\r]+").findall
@@ -170,12 +172,12 @@ def _search(texts: list[str | None]) -> Iterator[tuple[list[dict], str]]:
     """Each text's runs, and its words without repeated periods."""
     for documents in _batches(texts):
         # A number of its own behind every text keeps runs from crossing over.
-        numbers: dict[str, int] = {}
+        numbers: defaultdict[str, int] = defaultdict(count().__next__)
         codes: list[int] = []
         first = []
         for place, words in enumerate(documents):
             first.append(len(codes))
-            codes.extend([numbers.setdefault(word, len(numbers)) for word in words])
+            codes.extend(map(numbers.__getitem__, words))
             codes.append(PRIME - 1 - place)
         runs: list[list[tuple[int, int, int]]] = [[] for _ in documents]
         longest = max(map(len, documents), default=0)

@@ -95,6 +95,74 @@ def test_chunked_resumable_scoring_equals_one_plan(spark, data_dir, store):
     assert as_multiset(untouched) == as_multiset(t.stored_scores.collect())
 
 
+@pytest.fixture()
+def few_days(spark, data_dir):
+    """Tables, a range of days and what scoring it from scratch gives."""
+    tables = str(data_dir / "sf0.001")
+    start, end = dt.date(2018, 3, 1), dt.date(2018, 3, 9)
+    return tables, start, end, as_multiset(scoring.daily_alert_scores(spark, tables, start, end).collect())
+
+
+def test_stopped_backfill_leaves_no_raw_days(spark, store, few_days):
+    tables, start, end, want = few_days
+    store.replace_days(ScoringTables.read(spark, tables).stored_scores)
+    ss.run_daily_scoring(spark, tables, store, start, end, chunk_days=3, max_chunks=1, raw_only=True)
+    assert {r.score for r in store.read(start, end).collect()} == {0}
+    assert ss.run_daily_scoring(spark, tables, store, start, end, chunk_days=5)["chunks"] == 2
+    assert as_multiset(store.read(start, end).collect()) == want
+
+
+def test_interrupted_rerun_resumes(spark, store, few_days):
+    tables, start, end, want = few_days
+    store.replace_days(ScoringTables.read(spark, tables).stored_scores)
+    ss.run_daily_scoring(spark, tables, store, start, end, chunk_days=9)
+    done = [ss.run_daily_scoring(spark, tables, store, start, end, chunk_days=4, max_chunks=1)["score_rows"] for _ in range(3)]
+    alerts = ScoringTables.read(spark, tables).alerts.count()
+    assert done == [4 * alerts, 4 * alerts, alerts]
+    assert as_multiset(store.read(start, end).collect()) == want
+
+
+def test_replaced_range_loses_days_without_new_rows(spark, store):
+    store.replace_days(spark.createDataFrame([("a", D1, 1.0, 1), ("a", D2, 2.0, 2), ("a", D3, 3.0, 3)], SCORES))
+    store.replace_days(spark.createDataFrame([("b", D1, 9.0, 9)], SCORES), "2019-01-01", "2019-01-02")
+    assert as_multiset(store.read().collect()) == as_multiset([("b", D1, 9.0, 9), ("a", D3, 3.0, 3)])
+
+
+def test_conflicting_updates_fail(spark, store):
+    store.replace_days(spark.createDataFrame([("a", D1, 1.0, 1), ("a", D1, 4.0, None)], SCORES))
+    schema = "alert_event_id string, day timestamp_ntz, score int"
+    with pytest.raises(Exception, match="different scores"):
+        store.update_scores(spark.createDataFrame([("a", D1, 7), ("a", D1, 8)], schema))
+    assert store.update_scores(spark.createDataFrame([("a", D1, 7), ("a", D1, 7)], schema)) == 2
+    assert as_multiset(store.read().collect()) == as_multiset([("a", D1, 1.0, 7), ("a", D1, 4.0, 7)])
+
+
+def test_changed_documents_rescore_like_a_fresh_run(spark, data_dir, store, monkeypatch):
+    tables = str(data_dir / "sf0.001")
+    t = ScoringTables.read(spark, tables)
+    start, end = dt.date(2018, 3, 1), dt.date(2018, 3, 9)
+    documents = DocumentStore(spark, new_work_dir(spark, "test-docs"), buckets=2)
+    # Earlier versions: some documents are missing, others name another alert.
+    alert = t.alerts.agg(F.min("id")).first()[0]
+    other = F.transform("indications", lambda i: i.withField("alertEventId", F.lit(alert)))
+    part = F.pmod(F.xxhash64("event_id"), F.lit(9))
+    documents.load(t.documents.where(part > 1).withColumn("indications", F.when(part == 2, other).otherwise(F.col("indications"))))
+    store.replace_days(t.stored_scores)
+    ss.run_daily_scoring(spark, tables, store, start, end, chunk_days=9, documents=documents)
+    late = t.documents.where(part <= 2)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(ss, "score_chunk", stop)
+        ss.rescore_changes(spark, tables, store, documents, late, start, end)
+    ss.rescore_changes(spark, tables, store, documents, late, start, end)
+    want = scoring.daily_alert_scores(spark, tables, start, end).collect()
+    assert as_multiset(store.read(start, end).collect()) == as_multiset(want)
+    assert documents.read().count() == t.documents.count()
+
+
 def test_write_back_uses_last_scored_day(spark, data_dir):
     from daymodel import Model
 

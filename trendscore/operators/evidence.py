@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendscore.functions import json as js
 from trendscore.functions import times
 from trendscore.sources.tables import broadcast_if_small
 
@@ -167,10 +168,12 @@ def load_time_rules(element_rules: DataFrame) -> DataFrame:
 
 def expand_season_ranges(element_rules: DataFrame) -> DataFrame:
     """One row per [start, end] month-day pair of each time rule; bad JSON fails the job."""
-    parsed = F.from_json("element_rule", "array<array<string>>")
-    bad_pair = F.exists(parsed, lambda p: p.isNull() | (F.size(p) != 2) | F.exists(p, lambda day: day.isNull()))
+    whole = js.parse("element_rule")
+    texts = F.transform(F.try_variant_get(whole, "$", "array<array<variant>>"), lambda p: F.transform(p, F.schema_of_variant))
+    parsed = F.try_variant_get(whole, "$", "array<array<string>>")
+    bad_pair = F.exists(texts, lambda types: types.isNull() | (types != F.array(F.lit("STRING"), F.lit("STRING"))))
     checked = F.when(
-        parsed.isNull() | bad_pair,
+        F.coalesce(texts.isNull() | bad_pair, F.lit(True)),
         F.raise_error(F.concat(F.lit("malformed time rule ranges: "), F.col("element_rule"))),
     ).otherwise(parsed)
     rules = time_rules(element_rules).select(

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendscore.functions import times
 from trendscore.operators import evidence as ev
 from trendscore.operators import scoring as sc
+from trendscore.operators.day_counts import scored_day_counts
 from trendscore.operators.topk import top_k_per_group
 from trendscore.plans import score_store as ss
 from trendscore.plans.scoring import ScoringTables, score_range, scores
-from trendscore.session import new_work_dir
-from trendscore.sinks.scores import ScoreStore
 from trendscore.sources.tables import broadcast_if_small
 
 TOP_DOCUMENTS = 10
@@ -124,10 +121,16 @@ def approx_history_thresholds(spark, tables_dir, as_of="2017-12-31") -> DataFram
 
 
 def write_back_document_scores(spark, tables_dir, start=None, end=None) -> DataFrame:
-    """Per kept indication, its decayed score for the last backfill day its document was scored."""
+    """Write decayed indication scores back into the documents of a backfill and read them.
+
+    One row per stored indication of the documents in the backfill's window, with its score
+    for the last day on which its document was scored.
+    """
     t = ScoringTables.read(spark, tables_dir)
     s, e = score_range(t, start, end)
-    return ss.last_scored_values(t, s, e)
+    _, documents = ss.seeded_stores(spark, tables_dir, "document-scores")
+    ss.write_back_scores(t, documents, s, e)
+    return ss.stored_indication_scores(documents.read(), s, e)
 
 
 def score_as_of_time(spark, tables_dir, at="2018-06-15 12:00:00") -> DataFrame:
@@ -135,22 +138,39 @@ def score_as_of_time(spark, tables_dir, at="2018-06-15 12:00:00") -> DataFrame:
     return ss.score_as_of_job(spark, tables_dir, at)
 
 
-def rerun_score_days(spark, tables_dir, start="2017-12-01", end="2018-01-31") -> DataFrame:
+def rerun_score_days(spark, tables_dir, start="2017-12-01", end="2019-12-31") -> DataFrame:
     """Score a range overlapping stored days twice into a copy of the stored scores.
 
     Returns the whole store afterwards: recomputed days hold exactly this
     run's rows, other days are untouched, and the second run changes nothing.
     """
-    t = ScoringTables.read(spark, tables_dir)
-    store = ScoreStore(spark, new_work_dir(spark, "scores"))
-    store.replace_days(t.stored_scores)
-    s, e = times.as_date(start), times.as_date(end)
+    store, _ = ss.seeded_stores(spark, tables_dir, "rerun")
+    days = (times.as_date(end) - times.as_date(start)).days + 1
     for _ in range(2):
-        run_once(spark, tables_dir, store, s, e)
+        ss.run_daily_scoring(spark, tables_dir, store, start, end, chunk_days=days)
     return store.read()
 
 
-def run_once(spark, tables_dir, store: ScoreStore, start: dt.date, end: dt.date) -> None:
-    """Score start..end into ``store`` in one chunk, ignoring earlier progress."""
+def score_changes(scores: DataFrame) -> DataFrame:
+    """Each alert's score on each scored day and its change since the scored day before.
+
+    Rows without a score are no scored days; of several rows for a day the highest counts.
+    An alert's first scored day has no previous one.
+    """
+    days = scores.where("score is not null").groupBy("alert_event_id", "day").agg(F.max("score").alias("score"))
+    earlier = Window.partitionBy("alert_event_id").orderBy("day")
+    return days.select(
+        "*", F.lag("day").over(earlier).alias("previous_day"), F.lag("score").over(earlier).alias("previous_score")
+    ).withColumn("change", F.col("score") - F.col("previous_score"))
+
+
+def alert_score_changes(spark, tables_dir, start="2018-01-01", end="2019-12-31") -> DataFrame:
+    """How much each alert's score rose or fell since its last scored day, over the whole score
+    store after daily scoring, to find alerts that jump."""
+    return score_changes(ss.run_daily_scoring_store(spark, tables_dir, start, end))
+
+
+def scoring_stage_counts(spark, tables_dir, start="2018-01-01", end="2019-12-31") -> DataFrame:
+    """Per scored day, how many documents, indications, history rows and scores a run handles."""
     t = ScoringTables.read(spark, tables_dir)
-    store.replace_days(ss.score_chunk(t, store.read(), start, end))
+    return scored_day_counts(t.documents, t.alerts, t.stored_scores, times.as_date(start), times.as_date(end))

@@ -1,66 +1,63 @@
 """Scoring jobs that maintain the score store and the document store.
 
-``run_daily_scoring`` computes a range of days in chunks.  Each chunk is one
-Spark plan: raw scores, thresholds against the stored history (which holds
-every earlier chunk) and the 0-100 score, written once by replacing the
-chunk's days.  A progress table records completed chunks, so a restart
-resumes from the first incomplete day; a chunk that was half written is
-simply replaced.  Results equal scoring the days one by one, storing each day
-before the next is scored.
+``run_daily_scoring`` works through a range of days in chunks.  Each chunk stores its raw
+scores, then scores them against the stored history, which holds every earlier chunk, and
+replaces the chunk's days.  The run log records finished chunks, so a restart resumes from
+the first incomplete one; a chunk that was half written is simply replaced.  Results equal
+scoring the days one by one, storing each day before the next is scored.
+
+``rescore_changes`` brings scores up to date after documents came in late or were revised.
+It scores only the alerts that these documents concern, from the first day they can change.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendscore.functions import times
 from trendscore.operators import evidence as ev
 from trendscore.operators import scoring as sc
+from trendscore.operators.day_counts import COUNTS, scored_day_counts
+from trendscore.plans.run_log import RunLog
 from trendscore.plans.scoring import ScoringTables, score_range
-from trendscore.sinks.documents import DocumentStore, buckets_for
-from trendscore.session import new_work_dir
-from trendscore.sinks.scores import ScoreStore
+from trendscore.session import new_work_dir, shared_dir
+from trendscore.sinks.documents import REPLACED, DocumentStore, buckets_for
+from trendscore.sinks.scores import SCORE_COLUMNS, ScoreStore
+from trendscore.sources.documents import documents_in_range
 
 log = logging.getLogger(__name__)
 
-PROGRESS = "_progress"
+# Kinds of runs.  A raw backfill leaves score 0, so it never counts as daily scoring.
+DAILY, RAW, CHANGES = "daily", "raw", "changes"
+PENDING = "_changes"
 
 
-def _progress_path(store: ScoreStore) -> str:
-    return f"{store.path}/{PROGRESS}"
-
-
-def completed_through(store: ScoreStore, start: dt.date, end: dt.date) -> dt.date | None:
-    """Last day of the range recorded as completed, if any."""
-    path = _progress_path(store)
-    jvm = store.spark.sparkContext._jvm
-    conf = store.spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if not p.getFileSystem(conf).exists(p):
-        return None
-    done = (
-        store.spark.read.schema("range_start date, range_end date, done_through date")
-        .parquet(path)
-        .where((F.col("range_start") == F.lit(start)) & (F.col("range_end") == F.lit(end)))
-        .agg(F.max("done_through").alias("d"))
-        .first()["d"]
-    )
-    return done
+def score_chunk(t: ScoringTables, stored: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Scores of ``start..end`` against the stored days before."""
+    raw = sc.daily_raw_scores(t.inputs_for_days(start, end), t.alerts, start, end)
+    return sc.score_days(raw, stored, t.alerts, start)
 
 
-def _record_progress(store: ScoreStore, start: dt.date, end: dt.date, done: dt.date) -> None:
-    store.spark.createDataFrame(
-        [(start, end, done)], "range_start date, range_end date, done_through date"
-    ).coalesce(1).write.mode("append").parquet(_progress_path(store))
+def _store_chunk(t: ScoringTables, store: ScoreStore, start: dt.date, end: dt.date, raw_only: bool) -> None:
+    """Store the raw scores of the days, then their 0-100 scores."""
+    store.replace_days(sc.daily_raw_scores(t.inputs_for_days(start, end), t.alerts, start, end), start, end)
+    if not raw_only:
+        before = store.read(start - dt.timedelta(days=ev.WINDOW_DAYS), start - dt.timedelta(days=1))
+        # The days are read and replaced, so the result is cut loose from their files first.
+        store.replace_days(sc.score_days(store.read(start, end), before, t.alerts, start).checkpoint(), start, end)
 
 
-def score_chunk(t: ScoringTables, stored: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    raw = sc.daily_raw_scores(t.inputs_for_days(start, end), t.alerts, start, end)
-    return sc.score_days(raw, stored, t.alerts, start)
+def _log_counts(t: ScoringTables, store: ScoreStore, start: dt.date, end: dt.date) -> dict[str, int]:
+    """Log the row counts of each scored day; return how many rows of each kind the range has."""
+    days = scored_day_counts(t.documents, t.alerts, store.read(end=start - dt.timedelta(days=1)), start, end).orderBy("day").collect()
+    for day in days:
+        log.info("scored %s: %s", day.day.date(), ", ".join(f"{day[c]} {c}" for c in COUNTS))
+    return {"score_rows": sum(day.scores for day in days)}
 
 
 def run_daily_scoring(
@@ -73,45 +70,93 @@ def run_daily_scoring(
     max_chunks: int | None = None,
     documents: DocumentStore | None = None,
     raw_only: bool = False,
-    history: DataFrame | None = None,
 ) -> dict:
     """Score ``start..end`` into ``store``, resuming an unfinished run after its last chunk.
 
-    Returns per-stage row counts.  ``max_chunks`` stops early (the next call
-    resumes).  With ``documents`` the decayed indication scores are written
-    back into the document store at the end.  ``raw_only`` stores raw scores
-    with score 0 (a backfill) instead of 0-100 scores.  ``history``, when
-    given, holds the store's rows from before this run (for instance the
-    table the store was seeded from) and serves the first chunk's history
-    without listing the store.
+    Returns the number of chunks and score rows of this call, and logs the row counts of
+    each scored day.  ``max_chunks`` stops early (the next call resumes).  With
+    ``documents``, evidence is read from that store and, at the end, its indications get
+    their decayed scores.  ``raw_only`` stores raw scores with score 0 (a backfill).
+    A finished range is scored anew: documents may have come in since.
     """
+    shared_dir(spark)
     t = ScoringTables.read(spark, tables_dir)
+    if documents is not None:
+        t = replace(t, documents=documents.read())
     s, e = score_range(t, start, end)
-    done = completed_through(store, s, e)
-    # A finished range is scored anew: documents may have come in since.
-    day = s if done is None or done >= e else done + dt.timedelta(days=1)
+    kind, runs = RAW if raw_only else DAILY, RunLog(spark, store.path)
+    run, day = runs.resume_or_begin(kind, s, e)
     counts = {"chunks": 0, "score_rows": 0}
     while day <= e and (max_chunks is None or counts["chunks"] < max_chunks):
         last = min(e, day + dt.timedelta(days=chunk_days - 1))
-        obs = Observation(f"scores_{day.isoformat()}")
-        if raw_only:
-            chunk = sc.daily_raw_scores(t.inputs_for_days(day, last), t.alerts, day, last)
-        else:
-            before = history if (history is not None and day == s) else store.read()
-            chunk = score_chunk(t, before, day, last)
-        rows = chunk.observe(obs, F.count(F.lit(1)).alias("rows"))
-        store.replace_days(rows)
-        _record_progress(store, s, e, last)
-        n = obs.get["rows"]
-        log.info("scored %s..%s: %d rows", day, last, n)
+        _store_chunk(t, store, day, last, raw_only)
+        runs.chunk_done(run, kind, s, e, last)
         counts["chunks"] += 1
-        counts["score_rows"] += n
+        counts["score_rows"] += _log_counts(t, store, day, last)["score_rows"]
         day = last + dt.timedelta(days=1)
-    if documents is not None and day > e:
-        write_back_scores(t, documents, s, e)
+    if day > e:
+        if documents is not None:
+            write_back_scores(t, documents, s, e)
+        runs.finish(run, kind, s, e)
     return counts
 
 
+# ------------------------------------------------------------ changed documents
+
+
+def _concerned(documents: DataFrame, alerts: DataFrame) -> DataFrame:
+    """(alert_event_id, first_day): the alerts that documents bear on, and since when."""
+    found = ev.flatten_indications(documents).where("pub_date is not null")
+    ids = alerts.select(F.col("id").alias("alert_event_id")).distinct()
+    first = found.groupBy("alert_event_id").agg(F.min(sc.first_window_day(F.col("pub_date"))).alias("first_day"))
+    return first.join(ids, "alert_event_id", "left_semi")
+
+
+def rescore_changes(
+    spark: SparkSession, tables_dir: str, store: ScoreStore, documents: DocumentStore, updates: DataFrame, start, end
+) -> int:
+    """Upsert late and revised documents and bring the scored range ``start..end`` up to date.
+
+    Afterwards the stores hold what scoring the whole range with the new documents gives.
+    Only the alerts that an old or new version of a document bears on are scored again, from
+    its first day in the window on.  What is to be scored is stored before the first
+    document changes, so a call that stopped midway is made good by the next one.
+    Returns the number of alerts scored.
+    """
+    shared_dir(spark)
+    t = ScoringTables.read(spark, tables_dir)
+    s, e = times.as_date(start), times.as_date(end)
+    runs, pending = RunLog(spark, store.path), f"{store.path}/{PENDING}"
+    open_runs = runs.unfinished(CHANGES)
+    run, _ = runs.resume_or_begin(CHANGES, s, e)
+    changed = updates.select("event_id").distinct()
+    before = documents.read().join(changed, "event_id", "left_semi")
+    news = _concerned(before.select("event_id", *REPLACED).unionByName(updates.select("event_id", *REPLACED)), t.alerts)
+    part = f"{pending}/{new_work_dir(spark, 'part').rsplit('/', 1)[1]}"
+    news.withColumn("run", F.lit(run)).write.parquet(part)
+
+    documents.upsert(updates)
+
+    # One row per alert and call; earlier calls count if they did not end.
+    concerned = (
+        spark.read.parquet(f"{pending}/part-*").where(F.col("run").isin([run, *open_runs]))
+        .groupBy("alert_event_id").agg(F.min("first_day").alias("first_day")).where(F.col("first_day") <= F.lit(e)).checkpoint()
+    )
+    alerts, first = concerned.agg(F.count(F.lit(1)), F.min("first_day")).first()
+    t = replace(t, documents=documents.read())
+    if alerts:
+        first = max(first, s)
+        own = replace(t, alerts=t.alerts.join(concerned, F.col("id") == F.col("alert_event_id"), "left_semi"))
+        fresh = score_chunk(own, store.read(end=first - dt.timedelta(days=1)), first, e)
+        others = store.read(first, e).join(concerned, "alert_event_id", "left_anti")
+        store.replace_days(fresh.select(*SCORE_COLUMNS).unionByName(others).checkpoint(), first, e)
+    write_back_scores(replace(t, documents=t.documents.join(changed, "event_id", "left_semi")), documents, s, e)
+    for done in {run, *open_runs}:
+        runs.finish(done, CHANGES, s, e)
+    log.info("rescored %d alerts from %s on", alerts, first)
+    return alerts
+
+
 # --------------------------------------------------------------- write-back
 
 
@@ -176,6 +221,15 @@ def write_back_scores(t: ScoringTables, documents: DocumentStore, start, end) ->
     documents.upsert(rescored_documents(t, start, end))
 
 
+def stored_indication_scores(documents: DataFrame, start, end) -> DataFrame:
+    """The score that each stored indication got from a write-back over ``start..end``."""
+    s, e = times.as_datetime(start), times.as_datetime(end)
+    docs = documents_in_range(documents, s - dt.timedelta(days=ev.WINDOW_DAYS), e)
+    return docs.select("event_id", F.posexplode("indications").alias("pos", "ind")).select(
+        "event_id", "pos", F.col("ind.alertEventId").alias("alert_event_id"), "ind.score"
+    )
+
+
 def score_as_of(t: ScoringTables, at) -> DataFrame:
     """Score every configured alert for one as-of instant (may carry a time of day).
 
@@ -201,30 +255,37 @@ def score_as_of(t: ScoringTables, at) -> DataFrame:
     )
 
 
-def daily_scoring_job(spark: SparkSession, tables_dir: str, start=None, end=None, raw_only: bool = False) -> DataFrame:
-    """Run daily scoring end to end into stores under the shared folder.
-
-    The score store starts as a copy of the stored daily scores; the range
-    is scored in one plan and its days replaced; the decayed indication
-    scores are written back into a copy of the document store.  Returns the
-    stored rows of the range.
-    """
+def seeded_stores(spark: SparkSession, tables_dir: str, label: str) -> tuple[ScoreStore, DocumentStore]:
+    """New stores under the shared folder that hold the stored daily scores and event documents."""
     t = ScoringTables.read(spark, tables_dir)
-    s, e = score_range(t, start, end)
-    work = new_work_dir(spark, "daily-scoring")
+    work = new_work_dir(spark, label)
     store = ScoreStore(spark, f"{work}/scores")
     store.replace_days(t.stored_scores)
-    n_docs = t.documents.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    documents = DocumentStore(spark, f"{work}/documents", buckets=buckets_for(n_docs))
+    documents = DocumentStore(spark, f"{work}/documents", buckets=buckets_for(t.documents.count()))
     documents.load(t.documents)
-    counts = run_daily_scoring(
-        spark, tables_dir, store, s, e, chunk_days=(e - s).days + 1, documents=documents,
-        raw_only=raw_only, history=t.stored_scores,
-    )
-    log.info("daily scoring %s..%s: %s", s, e, counts)
-    lo = times.to_ntz(s)
-    hi = times.to_ntz(e)
-    return store.read().where((F.col("day") >= lo) & (F.col("day") <= hi))
+    return store, documents
+
+
+def daily_scoring_job(spark: SparkSession, tables_dir: str, start=None, end=None, raw_only: bool = False) -> DataFrame:
+    """Run daily scoring end to end into stores under the shared folder.
+
+    The stores start as copies of the stored daily scores and documents; the range is
+    scored in one chunk, its days are replaced and the decayed indication scores written
+    back.  Returns the stored rows of the range.
+    """
+    s, e = score_range(ScoringTables.read(spark, tables_dir), start, end)
+    store, documents = seeded_stores(spark, tables_dir, "daily-scoring")
+    run_daily_scoring(spark, tables_dir, store, s, e, chunk_days=(e - s).days + 1, documents=documents, raw_only=raw_only)
+    return store.read(s, e)
+
+
+def run_daily_scoring_store(
+    spark: SparkSession, tables_dir: str, start="2018-01-01", end="2019-12-31", chunk_days: int = 90
+) -> DataFrame:
+    """The whole score store after a chunked run over a range, stored history included."""
+    store, documents = seeded_stores(spark, tables_dir, "scoring-store")
+    run_daily_scoring(spark, tables_dir, store, start, end, chunk_days=chunk_days, documents=documents)
+    return store.read()
 
 
 def score_as_of_job(spark: SparkSession, tables_dir: str, at) -> DataFrame:
@@ -237,7 +298,5 @@ def score_as_of_job(spark: SparkSession, tables_dir: str, at) -> DataFrame:
     when = times.as_datetime(at)
     store = ScoreStore(spark, f"{new_work_dir(spark, 'as-of-scoring')}/scores")
     store.replace_days(t.stored_scores)
-    obs = Observation("as_of_scores")
-    store.replace_days(score_as_of(t, when).observe(obs, F.count(F.lit(1)).alias("rows")))
-    log.info("scored %s: %d rows", when, obs.get["rows"])
-    return store.read().where(F.to_date("day") == F.lit(when.date()))
+    store.replace_days(score_as_of(t, when), when, when)
+    return store.read(when, when)

@@ -3,9 +3,10 @@
 Rows are ``alert_event_id, day, raw_score, score``; the partition column
 ``score_day`` is the day's date.  Writes use dynamic partition overwrite, so a
 day is always replaced as a whole (never duplicated) and days a write does not
-touch keep their files.  An update reads only the touched days, checkpoints
-the result to the shared folder to cut it loose from the files it replaces,
-and rewrites those days.
+touch keep their files.  A replaced range gets one row without an alert per day,
+which readers skip, so that days without new rows lose their old ones too.  An
+update reads only the days it names, checkpoints the result to the shared folder
+to cut it loose from the files it replaces, and rewrites the days that changed.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendscore.functions import times
 from trendscore.session import shared_dir
 
 SCORE_COLUMNS = ["alert_event_id", "day", "raw_score", "score"]
@@ -31,11 +33,20 @@ class ScoreStore:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return p.getFileSystem(conf).exists(p)
 
-    def read(self) -> DataFrame:
-        """The stored rows (empty with the right schema before the first write)."""
+    def _stored(self) -> DataFrame:
         if not self._exists():
-            return self.spark.createDataFrame([], SCORE_SCHEMA).select(*SCORE_COLUMNS)
-        return self.spark.read.schema(SCORE_SCHEMA).parquet(self.path).select(*SCORE_COLUMNS)
+            return self.spark.createDataFrame([], SCORE_SCHEMA)
+        rows = self.spark.read.schema(SCORE_SCHEMA).parquet(self.path)
+        return rows.where(F.col("alert_event_id").isNotNull() | F.col("raw_score").isNotNull())
+
+    def read(self, start=None, end=None) -> DataFrame:
+        """The stored rows, of the days ``start..end`` only if given; other days' files are not read."""
+        rows = self._stored()
+        if start is not None:
+            rows = rows.where(F.col(PARTITION) >= F.lit(times.as_date(start)))
+        if end is not None:
+            rows = rows.where(F.col(PARTITION) <= F.lit(times.as_date(end)))
+        return rows.select(*SCORE_COLUMNS)
 
     def _write(self, rows: DataFrame) -> None:
         (
@@ -47,41 +58,44 @@ class ScoreStore:
             .parquet(self.path)
         )
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace every day present in ``rows`` with exactly those rows."""
+    def replace_days(self, rows: DataFrame, start=None, end=None) -> None:
+        """Replace every day present in ``rows``, and all of ``start..end`` if given, with those rows."""
+        if start is not None:
+            days = F.sequence(F.lit(times.as_date(start)), F.lit(times.as_date(end)))
+            empty = self.spark.range(1).select(F.explode(days.cast("array<timestamp_ntz>")).alias("day"))
+            rows = rows.select(*SCORE_COLUMNS).unionByName(empty, allowMissingColumns=True)
         self._write(rows)
 
     def update_scores(self, updates: DataFrame) -> int:
         """Set ``score`` on stored rows matching (alert_event_id, day); insert nothing.
 
-        Returns the number of stored rows changed.  Only the days that hold a
-        matching row are read and rewritten.
+        Several updates of one key must agree, or the job fails.  Returns the number of
+        stored rows changed.  Only the days named by the updates are read, and only those
+        with a matching row are rewritten.
         """
         shared_dir(self.spark)
-        if not self._exists():
-            return 0
-        stored = self.spark.read.schema(SCORE_SCHEMA).parquet(self.path)
-        keys = updates.select(
-            "alert_event_id", "day", F.col("score").cast("int").alias("_new_score")
-        ).dropDuplicates(["alert_event_id", "day"])
-        # One row per touched calendar day: bounded by the calendar, so broadcast.
-        touched_days = (
-            stored.join(keys, ["alert_event_id", "day"], "left_semi")
-            .select(PARTITION)
-            .distinct()
-        )
-        affected = stored.join(F.broadcast(touched_days), PARTITION, "left_semi").select(
-            *SCORE_COLUMNS
+        score = F.col("score").cast("int")
+        conflict = F.concat(F.lit("different scores for alert "), F.col("alert_event_id"), F.lit(" on "), F.col("day").cast("string"))
+        keys = (
+            updates.groupBy("alert_event_id", "day")
+            .agg(F.min(score).alias("_least"), F.max(score).alias("_new_score"))
+            .select("alert_event_id", "day", F.when(F.col("_least") == F.col("_new_score"), F.col("_new_score")).otherwise(
+                F.when(F.col("_new_score").isNotNull(), F.raise_error(conflict))).cast("int").alias("_new_score"))
         )
-        merged = affected.join(keys, ["alert_event_id", "day"], "left").select(
-            "alert_event_id",
-            "day",
-            "raw_score",
-            F.coalesce(F.col("_new_score"), F.col("score")).alias("score"),
-            F.col("_new_score").isNotNull().alias("_hit"),
+        # One row per calendar day, so bounded by the calendar.
+        named = F.broadcast(updates.select(F.to_date("day").alias(PARTITION)).distinct())
+        merged = (
+            self._stored().join(named, PARTITION, "left_semi")
+            .join(keys, ["alert_event_id", "day"], "left")
+            .select(
+                "alert_event_id", "day", "raw_score",
+                F.coalesce("_new_score", "score").alias("score"), F.col("_new_score").isNotNull().alias("_hit"),
+            )
         )
         staged = merged.checkpoint(eager=True)
         changed = staged.where("_hit").count()
         if changed:
-            self._write(staged.drop("_hit"))
+            day = F.to_date("day").alias("_day")
+            hit_days = F.broadcast(staged.where("_hit").select(day).distinct())
+            self._write(staged.select("*", day).join(hit_days, "_day", "left_semi"))
         return changed

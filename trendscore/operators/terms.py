@@ -47,25 +47,19 @@ def tokenize(searches: DataFrame, dictionary: DataFrame, keep: list[str] | None
         *keep, F.explode(word_runs(F.col("query"))).alias("r")
     ).select(*keep, F.col("r.start").alias("start"), F.col("r.run").alias("run"), F.col("r.han").alias("han"))
 
-    latin = runs.where(~F.col("han")).select(*keep, "start", F.col("run").alias("token"))
-    if longest < MIN_WORD_LENGTH:
-        return latin
-
-    han = runs.where(F.col("han") & (F.length("run") >= MIN_WORD_LENGTH))
-    offsets = han.select(
-        *keep, "start", "run", F.explode(F.sequence(F.lit(0), F.length("run") - MIN_WORD_LENGTH)).alias("i")
+    # A Latin run is one piece; a Han run gives every substring that could be in the dictionary.
+    han, size = F.col("han"), F.length("run")
+    whole = runs.where(~han | ((size >= MIN_WORD_LENGTH) & F.lit(longest >= MIN_WORD_LENGTH)))
+    offsets = whole.select(
+        "*", F.explode(F.when(han, F.sequence(F.lit(0), size - MIN_WORD_LENGTH)).otherwise(F.array(F.lit(0)))).alias("i")
+    )
+    lengths = F.sequence(F.lit(MIN_WORD_LENGTH), F.least(F.lit(longest), size - F.col("i")))
+    pieces = offsets.select("*", F.explode(F.when(han, lengths).otherwise(F.array(size))).alias("n")).select(
+        *keep, (F.col("start") + F.col("i")).alias("start"), F.substring("run", F.col("i") + 1, F.col("n")).alias("token"), "han"
     )
-    pieces = offsets.select(
-        *keep,
-        (F.col("start") + F.col("i")).alias("start"),
-        F.explode(
-            F.sequence(F.lit(MIN_WORD_LENGTH), F.least(F.lit(longest), F.length("run") - F.col("i")))
-        ).alias("n"),
-        "run",
-        "i",
-    ).select(*keep, "start", F.substring("run", F.col("i") + 1, F.col("n")).alias("token"))
-    matched = pieces.join(broadcast_if_small(words), "token", "left_semi")
-    return latin.unionByName(matched.select(*keep, "start", "token"))
+    known = words.select("token", F.lit(True).alias("known"))
+    matched = pieces.join(broadcast_if_small(known), "token", "left").where(~han | F.col("known"))
+    return matched.select(*keep, "start", "token")
 
 
 def hot_words(words: DataFrame) -> DataFrame:

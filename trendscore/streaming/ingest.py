@@ -2,9 +2,8 @@
 
 Each job is a set of Structured Streaming queries over one message stream:
 
-* copies of a record (same ``msg_offset``) are dropped with
-  ``dropDuplicatesWithinWatermark`` on the micro-batch time, so the dedupe
-  state only holds offsets of the recent past and nothing is dropped as late;
+* copies of a record (same partition and offset) are dropped however late they
+  come; the offsets seen are kept as merged intervals (``redelivery``);
 * accepted rows go to a Parquet file sink partitioned by their event day, so
   a late record lands in its own day however old; rejects go to a separate
   sink with their reason;
@@ -26,37 +25,12 @@ from pyspark.sql.streaming import StreamingQuery
 from trendscore.operators import ingest as ig
 from trendscore.operators import terms as tm
 from trendscore.functions import times
+from trendscore.streaming.redelivery import drop_redelivered
 
 DEFAULT_TRIGGER = "60 seconds"
-# Redelivered copies arrive close to the original; offsets are remembered this
-# long (in processing time).
-DEDUPE_DELAY = "2 hours"
 HOT_WORD_COLUMNS = ["time", "word", "year", "month", "day"]
-ARTICLE_PARTITIONS = ["sourcetype", "year", "month", "day"]
-
-
-# A record is identified by its stream partition and offset (a broker's
-# offsets are unique only within a partition).
-RECORD_KEY = ["msg_partition", "msg_offset"]
-
-
-def dedupe(stream: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """One row per record (partition, offset) among copies delivered within ``delay``.
-
-    The watermark runs on the micro-batch time, not on the records' own
-    times: every row of a batch carries the batch timestamp, so no record is
-    ever behind the watermark and dropped as late, whatever order the source
-    delivers in.  Offsets are remembered for ``delay`` of processing time,
-    which bounds the state; a copy redelivered later than that would pass
-    again.  A replayed batch reuses its recorded timestamp.
-    """
-    columns = stream.columns
-    return (
-        stream.withColumn("_seen", F.current_timestamp())
-        .withWatermark("_seen", delay)
-        .dropDuplicatesWithinWatermark(RECORD_KEY)
-        .select(*columns)
-    )
+DAY_PARTITIONS = ["year", "month", "day"]
+ARTICLE_PARTITIONS = ["sourcetype", *DAY_PARTITIONS]
 
 
 # Writer tasks per output partition and micro-batch: each partition gets at
@@ -115,7 +89,7 @@ class IngestQueries:
 
 def raw_terms(stream: DataFrame) -> DataFrame:
     """One row per record: the payload exactly as delivered."""
-    return dedupe(stream).select(F.col("value").alias("name"))
+    return drop_redelivered(stream).select(F.col("value").alias("name"))
 
 
 def ingest_raw_terms(stream: DataFrame, out: str, checkpoint: str, **kw) -> IngestQueries:
@@ -124,7 +98,7 @@ def ingest_raw_terms(stream: DataFrame, out: str, checkpoint: str, **kw) -> Inge
 
 def hot_word_stream(stream: DataFrame, dictionary: DataFrame, with_arrival: bool = False) -> DataFrame:
     """Word rows of accepted searches (stateless after the dedupe)."""
-    accepted = ig.decode_searches(dedupe(stream), dedupe=False)
+    accepted = ig.decode_searches(drop_redelivered(stream), dedupe=False)
     keep = ["msg_offset", "time", "msg_time"]
     words = tm.hot_words(tm.tokenize(accepted, dictionary, keep=keep))
     cols = ["time", F.col("token").alias("word"), *times.day_keys(F.col("time"))]
@@ -134,7 +108,7 @@ def hot_word_stream(stream: DataFrame, dictionary: DataFrame, with_arrival: bool
 
 
 def search_reject_stream(stream: DataFrame) -> DataFrame:
-    return ig.reject_bad_searches(dedupe(stream), dedupe=False)
+    return ig.reject_bad_searches(drop_redelivered(stream), dedupe=False)
 
 
 def ingest_hot_words(stream: DataFrame, dictionary: DataFrame, out: str, rejects: str,
@@ -143,20 +117,20 @@ def ingest_hot_words(stream: DataFrame, dictionary: DataFrame, out: str, rejects
     cp = checkpoint_dir.rstrip("/")
     return IngestQueries([
         _start(counted(hot_word_stream(stream, dictionary), "words_written"), out, f"{cp}/words",
-               partition_by=["year", "month", "day"], **kw),
+               partition_by=DAY_PARTITIONS, **kw),
         _start(counted(search_reject_stream(stream), "searches_rejected"), rejects, f"{cp}/rejects", **kw),
     ])
 
 
 def article_stream(stream: DataFrame) -> DataFrame:
-    accepted = ig.decode_articles(dedupe(stream), dedupe=False)
+    accepted = ig.decode_articles(drop_redelivered(stream), dedupe=False)
     return ig.article_partition_keys(accepted).drop("msg_offset", "msg_time")
 
 
 def ingest_articles(stream: DataFrame, out: str, rejects: str, checkpoint_dir: str, **kw) -> IngestQueries:
     """Articles to (sourcetype, year, month, day) partitions and rejects with a reason."""
     cp = checkpoint_dir.rstrip("/")
-    rej = ig.reject_bad_articles(dedupe(stream), dedupe=False)
+    rej = ig.reject_bad_articles(drop_redelivered(stream), dedupe=False)
     return IngestQueries([
         _start(counted(article_stream(stream), "articles_written"), out, f"{cp}/articles",
                partition_by=ARTICLE_PARTITIONS, **kw),
@@ -166,4 +140,4 @@ def ingest_articles(stream: DataFrame, out: str, rejects: str, checkpoint_dir: s
 
 def dedupe_messages(stream: DataFrame, out: str, checkpoint: str, **kw) -> IngestQueries:
     """Messages with redelivered copies removed, columns unchanged."""
-    return IngestQueries([_start(dedupe(stream), out, checkpoint, **kw)])
+    return IngestQueries([_start(drop_redelivered(stream), out, checkpoint, **kw)])

@@ -4,8 +4,8 @@ Each micro-batch's rows are counted per key inside the batch and the partial
 counts are written to ``<out>/batch_id=<n>``, replacing that folder if the
 batch is replayed after a restart, so every batch counts exactly once.  A
 monitor's current totals are the sum of its partial counts (``read_counts``).
-Writes cost O(batch), not O(table); the only streaming state is the redelivery
-dedupe, which the watermark keeps bounded.  Old batch folders can be compacted
+Writes cost O(batch), not O(table); the only streaming state is the intervals of
+offsets already seen.  Old batch folders can be compacted
 into a snapshot (``compact``); readers then combine the newest snapshot with
 the batches after it, so reads stay bounded as batches accumulate.
 """
@@ -18,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendscore.functions import times
 from trendscore.operators import ingest as ig
-from trendscore.streaming.ingest import DEFAULT_TRIGGER, dedupe, hot_word_stream, raw_terms
+from trendscore.streaming.ingest import DEFAULT_TRIGGER, hot_word_stream, raw_terms
+from trendscore.streaming.redelivery import drop_redelivered
 
 BATCH = "batch_id"
 SNAPSHOTS = "snapshots"
@@ -104,14 +105,14 @@ def hot_word_counts(stream: DataFrame, dictionary: DataFrame) -> Monitor:
 
 def reject_counts(stream: DataFrame) -> Monitor:
     """Rejected search records per arrival day and reason."""
-    c = ig.classify_searches(dedupe(stream)).where(F.col("reason").isNotNull())
+    c = ig.classify_searches(drop_redelivered(stream)).where(F.col("reason").isNotNull())
     rows = c.select(F.to_date("msg_time").alias("arrival_day"), "reason")
     return Monitor(rows, ["arrival_day", "reason"], {"rejected": _count()})
 
 
 def arrivals_per_hour(stream: DataFrame) -> Monitor:
     """Records per clock hour of arrival, accepted and rejected."""
-    c = ig.classify_searches(dedupe(stream))
+    c = ig.classify_searches(drop_redelivered(stream))
     rows = c.select(times.hour_start("msg_time").alias("window_start"), "reason")
     return Monitor(
         rows,

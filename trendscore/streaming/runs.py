@@ -11,12 +11,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendscore.operators import ingest as ig
 from trendscore.operators.ingest import ARTICLE_COLUMNS
 from trendscore.session import new_work_dir
 from trendscore.sources import tables as tb
-from trendscore.sources.messages import file_message_stream
+from trendscore.sources.messages import MESSAGE_SCHEMA, file_message_stream
 from trendscore.streaming import ingest as si
 from trendscore.streaming import monitors as mo
+from trendscore.streaming.compaction import StreamedTable
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +55,19 @@ def read_articles(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*ARTICLE_TABLE_COLUMNS)
 
 
+def hot_word_table(spark: SparkSession, path: str) -> StreamedTable:
+    """The word table under ``path``, for compaction and for reading what was compacted."""
+    return StreamedTable(spark, path, HOT_WORD_SCHEMA, si.DAY_PARTITIONS)
+
+
+def article_table(spark: SparkSession, path: str) -> StreamedTable:
+    """The article table under ``path``, likewise."""
+    messages = spark.createDataFrame([], MESSAGE_SCHEMA)
+    columns = ig.article_partition_keys(ig.decode_articles(messages)).drop("msg_offset", "msg_time").schema
+    schema = ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in columns)
+    return StreamedTable(spark, path, schema, si.ARTICLE_PARTITIONS)
+
+
 def ingest_raw_terms(spark, tables_dir):
     """Stream the search messages into a raw-terms table and read it back."""
     work = new_work_dir(spark, "raw-terms")

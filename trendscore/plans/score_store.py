@@ -1,8 +1,8 @@
 """Scoring jobs that maintain the score store and the document store.
 
-``run_daily_scoring`` works through a range of days in chunks.  Each chunk stores its raw
-scores, then scores them against the stored history, which holds every earlier chunk, and
-replaces the chunk's days.  The run log records finished chunks, so a restart resumes from
+``run_daily_scoring`` works through a range of days in chunks.  Each chunk computes its raw
+scores, compares them with the stored history, which holds every earlier chunk, and replaces
+the chunk's days.  The run log records finished chunks, so a restart resumes from
 the first incomplete one; a chunk that was half written is simply replaced.  Results equal
 scoring the days one by one, storing each day before the next is scored.
 
@@ -43,21 +43,26 @@ def score_chunk(t: ScoringTables, stored: DataFrame, start: dt.date, end: dt.dat
     return sc.score_days(raw, stored, t.alerts, start)
 
 
-def _store_chunk(t: ScoringTables, store: ScoreStore, start: dt.date, end: dt.date, raw_only: bool) -> None:
-    """Store the raw scores of the days, then their 0-100 scores."""
-    store.replace_days(sc.daily_raw_scores(t.inputs_for_days(start, end), t.alerts, start, end), start, end)
-    if not raw_only:
+def _store_chunk(t: ScoringTables, inputs: DataFrame, store: ScoreStore, start: dt.date, end: dt.date, raw_only: bool) -> int:
+    """Score the days and replace them in the store; returns the number of rows.
+
+    Raw scores are stored in the shared folder before they are compared with the history,
+    so the score store never holds a day that is only half scored.
+    """
+    raw = sc.daily_raw_scores(inputs, t.alerts, start, end).checkpoint()
+    if raw_only:
+        store.replace_days(raw, start, end)
+    else:
         before = store.read(start - dt.timedelta(days=ev.WINDOW_DAYS), start - dt.timedelta(days=1))
-        # The days are read and replaced, so the result is cut loose from their files first.
-        store.replace_days(sc.score_days(store.read(start, end), before, t.alerts, start).checkpoint(), start, end)
+        store.replace_days(sc.score_days(raw, before, t.alerts, start), start, end)
+    return raw.count()
 
 
-def _log_counts(t: ScoringTables, store: ScoreStore, start: dt.date, end: dt.date) -> dict[str, int]:
-    """Log the row counts of each scored day; return how many rows of each kind the range has."""
-    days = scored_day_counts(t.documents, t.alerts, store.read(end=start - dt.timedelta(days=1)), start, end).orderBy("day").collect()
-    for day in days:
+def _log_counts(t: ScoringTables, store: ScoreStore, start: dt.date, end: dt.date) -> None:
+    """Log the row counts of each scored day."""
+    before = store.read(start - dt.timedelta(days=ev.WINDOW_DAYS), start - dt.timedelta(days=1))
+    for day in scored_day_counts(t.documents, t.alerts, before, start, end).orderBy("day").collect():
         log.info("scored %s: %s", day.day.date(), ", ".join(f"{day[c]} {c}" for c in COUNTS))
-    return {"score_rows": sum(day.scores for day in days)}
 
 
 def run_daily_scoring(
@@ -86,14 +91,18 @@ def run_daily_scoring(
     s, e = score_range(t, start, end)
     kind, runs = RAW if raw_only else DAILY, RunLog(spark, store.path)
     run, day = runs.resume_or_begin(kind, s, e)
-    counts = {"chunks": 0, "score_rows": 0}
+    counts, first = {"chunks": 0, "score_rows": 0}, day
+    # The evidence of all chunks is typed and looked up once.
+    inputs = t.inputs_for_days(day, e).checkpoint() if day <= e else None
     while day <= e and (max_chunks is None or counts["chunks"] < max_chunks):
         last = min(e, day + dt.timedelta(days=chunk_days - 1))
-        _store_chunk(t, store, day, last, raw_only)
+        counts["score_rows"] += _store_chunk(t, inputs, store, day, last, raw_only)
         runs.chunk_done(run, kind, s, e, last)
+        log.info("stored the scores of %s..%s", day, last)
         counts["chunks"] += 1
-        counts["score_rows"] += _log_counts(t, store, day, last)["score_rows"]
         day = last + dt.timedelta(days=1)
+    if counts["chunks"] and log.isEnabledFor(logging.INFO):
+        _log_counts(t, store, first, day - dt.timedelta(days=1))
     if day > e:
         if documents is not None:
             write_back_scores(t, documents, s, e)

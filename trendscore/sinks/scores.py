@@ -27,26 +27,30 @@ class ScoreStore:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf).exists(p)
+    def _days(self) -> list[str]:
+        """The stored days as folder names."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return []
+        names = (f.getPath().getName() for f in files.listStatus(folder))
+        return sorted(n for n in names if n.startswith(f"{PARTITION}="))
 
-    def _stored(self) -> DataFrame:
-        if not self._exists():
+    def _stored(self, start=None, end=None) -> DataFrame:
+        low = f"{PARTITION}={times.as_date(start)}" if start is not None else ""
+        high = f"{PARTITION}={times.as_date(end)}" if end is not None else "~"
+        days = self._days()
+        own = [day for day in days if low <= day <= high]
+        if not own:
             return self.spark.createDataFrame([], SCORE_SCHEMA)
-        rows = self.spark.read.schema(SCORE_SCHEMA).parquet(self.path)
+        # Folders of other days are not even listed.
+        paths = [self.path] if len(own) == len(days) else [f"{self.path}/{day}" for day in own]
+        rows = self.spark.read.schema(SCORE_SCHEMA).option("basePath", self.path).parquet(*paths)
         return rows.where(F.col("alert_event_id").isNotNull() | F.col("raw_score").isNotNull())
 
     def read(self, start=None, end=None) -> DataFrame:
-        """The stored rows, of the days ``start..end`` only if given; other days' files are not read."""
-        rows = self._stored()
-        if start is not None:
-            rows = rows.where(F.col(PARTITION) >= F.lit(times.as_date(start)))
-        if end is not None:
-            rows = rows.where(F.col(PARTITION) <= F.lit(times.as_date(end)))
-        return rows.select(*SCORE_COLUMNS)
+        """The stored rows, of the days ``start..end`` only if given (none before the first write)."""
+        return self._stored(start, end).select(*SCORE_COLUMNS)
 
     def _write(self, rows: DataFrame) -> None:
         (

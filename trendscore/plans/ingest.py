@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from trendscore.functions import times
 from trendscore.operators import ingest as ig
 from trendscore.operators import terms as tm
+from trendscore.session import new_work_dir
+from trendscore.sinks.articles import ArticleTable
 from trendscore.sources import tables as tb
 
 
@@ -73,6 +75,13 @@ def decode_articles(spark, tables_dir):
     return ig.decode_articles(_articles(spark, tables_dir)).select(*ig.ARTICLE_COLUMNS)
 
 
+def latest_articles(spark, tables_dir):
+    """Store the newest crawl of every accepted article and read the table back."""
+    table = ArticleTable(spark, f"{new_work_dir(spark, 'latest-articles')}/articles")
+    table.update(ig.decode_articles(_articles(spark, tables_dir)), 0)
+    return table.read().drop("msg_time")
+
+
 def reject_bad_articles(spark, tables_dir):
     """Article records that cannot be decoded, dated or routed, with the reason."""
     return ig.reject_bad_articles(_articles(spark, tables_dir))

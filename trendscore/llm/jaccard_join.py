@@ -18,6 +18,7 @@ of copies cost no pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +39,8 @@ while _BAND_EDGES[-1] < 1 << 40:
     _BAND_EDGES.append(max(_BAND_EDGES[-1] + 1, _BAND_EDGES[-1] * 3 // 2))
 BAND_EDGES = np.array(_BAND_EDGES)
 PIVOT_ROUNDS = 2
+# Sets meet by single shingles per pair of size classes, each reaching 5 % above its smallest size.
+SIZE_STEP = 1.05
 
 
 def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -165,6 +168,37 @@ def _between_components(met: DataFrame) -> DataFrame:
     return met.where("least < most").drop("least", "most")
 
 
+def _by_size(rows: DataFrame) -> DataFrame:
+    """The rows (key, set) of ``_rarest`` for every class of sizes that a linked set can have.
+
+    9 * common >= 4 * (own size + their size), so sets of like size share more than 4/5 and
+    leave out more of their common keys.  ``place`` numbers a set's keys from the most common
+    one; at the rarest key of a linked pair it is at least the number in common in both sets.
+    """
+    size, step = F.col("size"), math.log(SIZE_STEP)
+    class_of = lambda n, slack=0.0: F.floor(F.log(n) / step + slack).cast("int")
+    rows = rows.withColumn("own_class", class_of(size))
+    rows = rows.withColumn("their_class", F.explode(F.sequence(class_of(size * 0.8, -1e-6), class_of(size * 1.25, 1e-6))))
+    smallest = F.greatest(F.pow(F.lit(SIZE_STEP), F.col("their_class")), size * 0.8)
+    common = F.ceil(4 * (size + smallest) / 9 - 1e-6)
+    return rows.where((F.col("shared") >= common) & (F.col("place") >= common))
+
+
+def _pairs_apart(rows: DataFrame) -> DataFrame:
+    """Pairs of sets (set_id, other) of different components that meet in a key and can link."""
+    place = ["key", "own_class", "their_class"]
+    turned = ["key", "their_class", "own_class"]
+    # What the sets of a component can share at this key, beyond what their own size asks for.
+    rows = rows.withColumn("reach", 9 * F.col("place") - 4 * F.col("size"))
+    mixed = rows.groupBy(*place, "component").agg(F.max("reach").alias("reach"), F.min("size").alias("size"))
+    theirs = ["their_component", "their_reach", "their_size"]
+    can_link = "component < their_component and reach >= 4 * their_size and their_reach >= 4 * size"
+    apart = mixed.join(mixed.toDF(*turned, *theirs), place).where(can_link).select(*place, "component", "their_component")
+    one = rows.select(*place, "component", "set_id", "reach", "size")
+    other = one.toDF(*turned, "their_component", "other", "their_reach", "their_size")
+    return apart.join(one, [*place, "component"]).join(other, [*place, "their_component"]).where(can_link).select("set_id", "other")
+
+
 def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of documents connected by links: doc_id, n_shingles, component_id, n_copies.
 
@@ -211,13 +245,9 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
             # have at least 4/5 of either one's in common.
             left = texts.join(groups.select("set_id", "component").distinct(), "set_id")
             single = left.select("set_id", "text").mapInArrow(_sets, "set_id long, shingles array<long>")
-            single = single.select("set_id", F.ceil(F.size("shingles") * 4 / 5).alias("needed"), F.explode("shingles").alias("key"))
+            single = single.select("set_id", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
             single = _between_components(single.join(left.select("set_id", "component"), "set_id"))
-            groups = stored(_rarest(single, ["set_id"], F.col("needed")).select("key", "set_id", "component"))
-            mixed = groups.select("key", "component").distinct()
-            apart = mixed.join(mixed.toDF("key", "their_component"), "key").where("component < their_component")
-            theirs = groups.toDF("key", "other", "their_component")
-            pairs = apart.join(groups, ["key", "component"]).join(theirs, ["key", "their_component"]).select("set_id", "other")
+            pairs = _pairs_apart(stored(_by_size(_rarest(single, ["set_id"], F.ceil(F.col("size") * 4 / 5)))))
         pairs = pairs.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         if links is not None and pairs.isEmpty():

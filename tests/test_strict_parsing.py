@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from trendscore.functions import json as js
 from trendscore.functions import times
+from trendscore.operators import ingest as ig
 from trendscore.operators.topk import number_rows
 
 
@@ -27,3 +28,10 @@ def test_many_long_values_are_numbered_once_each(spark):
     ranked = number_rows(rows, ["g"], [F.col("word")])
     counted = ranked.agg(F.count("rownum"), F.countDistinct("rownum"), F.min("rownum"), F.max("rownum")).first()
     assert tuple(counted) == (60_000, 60_000, 1, 60_000)
+
+
+def test_last_value_of_a_repeated_key_counts(spark):
+    # Messages made up for the test.
+    rows = [(1, '{"time":"x","query":"a","time":"2019-01-02 03:04:05"}'), (2, '{"x":1,"x":2}')]
+    got = ig.classify_searches(spark.createDataFrame(rows, "msg_offset long, value string")).collect()
+    assert {r.msg_offset: (r.query, r.reason) for r in got} == {1: ("a", None), 2: (None, "missing_time")}

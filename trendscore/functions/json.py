@@ -7,7 +7,7 @@ a string of digits can be told apart without re-parsing the text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -15,6 +15,7 @@ INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 # Follows a payload inside an array; see ``parse``.
 _END = "end of the payload"
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def parse(text: Column | str) -> Column:
@@ -22,7 +23,11 @@ def parse(text: Column | str) -> Column:
 
     The parser stops after the first complete value, so the payload is parsed
     as the first of two elements: anything behind it displaces the second.
+
+    An object may repeat a key; the last value counts.  Spark reads such objects only if the
+    session allows it, so this sets ``spark.sql.variant.allowDuplicateKeys``.
     """
+    SparkSession.active().conf.set(_REPEATED_KEYS, "true")
     value = F.col(text) if isinstance(text, str) else text
     both = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f', "{_END}"]')))
     whole = F.try_variant_get(both, "$[1]", "string") == _END

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from trendscore.functions import times
 from trendscore.operators import ingest as ig
 from trendscore.operators import terms as tm
+from trendscore.operators.topk import top_k_per_group
 from trendscore.session import new_work_dir
 from trendscore.sinks.articles import ArticleTable
 from trendscore.sources import tables as tb
@@ -159,6 +160,39 @@ def search_word_leaderboard(spark, tables_dir, k: int = tm.TOP_K):
     return tm.top_terms(counts, k)
 
 
+def related_words(searches: DataFrame, hot: DataFrame, k: int = 10) -> DataFrame:
+    """The k words most closely tied to each hot word (hot_rank, token) by being searched together.
+
+    ``searches`` has the distinct ``words`` of a query and how many ``searches`` it stands for.
+    Similarity is the share of searches with both words among those with either.  Words that
+    contain the hot word, or are part of it, are not related.  ``hot`` is broadcast: a
+    leaderboard has a fixed number of rows.
+    """
+    searched = searches.select("searches", F.explode("words").alias("related")).groupBy("related").agg(
+        F.sum("searches").alias("n")
+    )
+    with_hot = searches.select("*", F.explode("words").alias("token")).join(F.broadcast(hot), "token")
+    pairs = with_hot.select("hot_rank", "token", "searches", F.explode("words").alias("related"))
+    apart = pairs.where(~F.col("related").contains(F.col("token")) & ~F.col("token").contains(F.col("related")))
+    together = apart.groupBy("hot_rank", "token", "related").agg(F.sum("searches").alias("together"))
+    hot_searched = hot.join(searched, F.col("token") == F.col("related")).select("hot_rank", F.col("n").alias("hot_n"))
+    both = together.join(searched, "related").join(F.broadcast(hot_searched), "hot_rank")
+    scored = both.withColumn("similarity", F.col("together") / (F.col("n") + F.col("hot_n") - F.col("together")))
+    order = [F.desc("similarity"), F.asc(F.col("related").cast("binary"))]
+    top = top_k_per_group(scored, ["hot_rank"], order, k, salt=F.col("related"))
+    return top.select("hot_rank", "token", F.col("rank").cast("int").alias("rank"), "related", "together", "similarity")
+
+
+def related_hot_words(spark, tables_dir, k: int = 10):
+    """For each of the most searched words, the k words most often searched together with it."""
+    per_query = ig.decode_searches(_searches(spark, tables_dir)).groupBy("query").agg(F.count(F.lit(1)).alias("searches"))
+    dictionary = tb.read_table(spark, tables_dir, tb.SEARCH_DICTIONARY)
+    words = tm.hot_words(tm.tokenize(per_query, dictionary, keep=["query", "searches"]))
+    searches = words.groupBy("query", "searches").agg(F.collect_set("token").alias("words"))
+    hot = search_word_leaderboard(spark, tables_dir).select(F.col("rank").alias("hot_rank"), "token")
+    return related_words(searches, hot, k)
+
+
 def article_counts_by_source_day(spark, tables_dir):
     """Accepted articles, distinct ids and content characters per source type and day."""
     art = ig.article_partition_keys(ig.decode_articles(_articles(spark, tables_dir)))

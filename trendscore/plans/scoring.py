@@ -251,3 +251,8 @@ def normalize_scores(spark, tables_dir):
 def wide_column_scan(spark, tables_dir, start_key="04", end_key="0a", families=("cf", "info"), columns=("info:lang",)):
     """Event rows with start <= row_key < end, cells projected to families and columns."""
     return docscan.wide_column_scan(tb.read_table(spark, tables_dir, tb.EVENT_ROWS), start_key, end_key, list(families), list(columns))
+
+
+def load_event_store(spark, tables_dir):
+    """All event rows as a typed table, with the cells that have no column of their own in a map."""
+    return docscan.event_table(tb.read_table(spark, tables_dir, tb.EVENT_ROWS))

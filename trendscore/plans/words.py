@@ -6,9 +6,12 @@ from pyspark.sql import SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendscore.functions import times
+from trendscore.functions.text import nfkc_lower
+from trendscore.operators import ingest as ig
 from trendscore.operators import terms as tm
 from trendscore.operators.topk import top_k_per_group
 from trendscore.session import new_work_dir
+from trendscore.sinks.articles import first_crawls, newest_crawls
 from trendscore.sinks.leaderboard import publish_files
 from trendscore.sources import tables as tb
 
@@ -138,3 +141,35 @@ def rising_words(spark, tables_dir, lookback: int = RISING_LOOKBACK_DAYS, k: int
         salt=F.col("word"),
     )
     return top.select("day", F.col("rank").cast("int").alias("rank"), "word", "count", "prior_avg", "lift")
+
+
+def article_mentions(articles):
+    """Per publication day and folded token text: the articles with it, its total frequency, and
+    the article in which it is most frequent (the earliest record of several)."""
+    day = times.day_keys(F.col("pubdate"))
+    tokens = articles.select("msg_offset", *day, F.explode("tokens").alias("t"))
+    per_article = tokens.groupBy("year", "month", "day", nfkc_lower(F.col("t.text")).alias("text"), "msg_offset").agg(
+        F.sum(F.coalesce("t.frequency", F.lit(0)).cast("long")).alias("n")
+    )
+    return per_article.groupBy("year", "month", "day", "text").agg(
+        F.count(F.lit(1)).alias("articles"),
+        F.sum("n").alias("mentions"),
+        F.max_by("msg_offset", F.struct("n", -F.col("msg_offset"))).alias("top_article"),
+    )
+
+
+def hot_word_articles(spark, tables_dir, k: int = tm.TOP_K):
+    """Each day's top words with the number of articles of that day that mention them.
+
+    Case and character width do not matter; of an article crawled again only the newest
+    record counts.  A word that no article mentions keeps its row, with zeros.
+    """
+    accepted = ig.decode_articles(tb.read_table(spark, tables_dir, tb.ARTICLE_MESSAGES))
+    current = newest_crawls(first_crawls(accepted.select("id", "msg_offset", "msg_time", "pubdate", "tokens")))
+    top = daily_top_words(spark, tables_dir, k).withColumn("text", nfkc_lower(F.col("token")))
+    found = top.join(article_mentions(current), ["year", "month", "day", "text"], "left")
+    none = F.lit(0).cast("long")
+    return found.select(
+        "year", "month", "day", "rank", "token",
+        F.coalesce("articles", none).alias("articles"), F.coalesce("mentions", none).alias("mentions"), "top_article",
+    )

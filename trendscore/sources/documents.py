@@ -76,18 +76,16 @@ def wide_column_scan(
 
     A cell ``family:qualifier`` is kept when its family is listed, except that a
     listed family that also has listed columns keeps only those columns; a
-    listed column is kept even when its family is not listed.  Rows left with
-    no cell are dropped.  Row keys compare as binary, like the store.
+    listed column is kept even when its family is not listed.  Without families
+    and columns all cells are kept.  Rows left with no cell are dropped.  Row keys
+    compare byte by byte, like the store, and the range reaches the Parquet scan.
     """
     families = list(families or [])
     columns = list(columns or [])
     narrowed = sorted({c.split(":", 1)[0] for c in columns} & set(families))
     df = rows
     if start_key and end_key:
-        key = F.col("row_key").cast("binary")
-        df = df.where(
-            (key >= F.lit(start_key.encode("utf-8"))) & (key < F.lit(end_key.encode("utf-8")))
-        )
+        df = df.where((F.col("row_key") >= start_key) & (F.col("row_key") < end_key))
 
     def keep(k: Column, _v: Column) -> Column:
         fam = F.substring_index(k, ":", 1)
@@ -96,5 +94,29 @@ def wide_column_scan(
         is_narrowed = fam.isin(narrowed) if narrowed else F.lit(False)
         return (in_family & ~is_narrowed) | is_column
 
-    kept = df.select("row_key", F.map_filter("cells", keep).alias("cells"))
-    return kept.where(F.size("cells") > 0)
+    cells = F.map_filter("cells", keep) if families or columns else F.col("cells")
+    return df.select("row_key", cells.alias("cells")).where(F.size("cells") > 0)
+
+
+# Cells of an event row that have a column of their own in the typed table.
+EVENT_CELLS = {
+    "title": "cf:title",
+    "pub_date": "cf:pub_date",
+    "source": "cf:source",
+    "alert_event_id": "cf:alert_id",
+    "lang": "info:lang",
+    "crawler": "info:crawler",
+}
+
+
+def event_table(rows: DataFrame) -> DataFrame:
+    """Every event row that has a cell: known cells as typed columns, the rest as ``other_cells``.
+
+    A missing cell is null and an empty one stays empty; a date that cannot be read is null.
+    """
+    typed = {name: F.col("cells")[cell] for name, cell in EVENT_CELLS.items()}
+    typed["pub_date"] = times.lenient_timestamp(typed["pub_date"])
+    others = F.map_filter("cells", lambda cell, _: ~cell.isin(*EVENT_CELLS.values()))
+    return wide_column_scan(rows).select(
+        "row_key", *[value.alias(name) for name, value in typed.items()], others.alias("other_cells")
+    )

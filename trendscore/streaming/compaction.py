@@ -1,10 +1,10 @@
-"""Compaction of the many small files that streaming ingestion leaves in a table.
+"""Maintenance of tables that streams write: merging small files, adding and removing rows.
 
 The stream's own folder and its commit log are left alone, so streams go on writing.
-Compaction writes merged files to a folder of its own and then records, in one small file,
+Each change writes new files to a folder of its own and then records, in one small file,
 which files they stand for.  Until that record exists readers see the old files, and from
-then on the merged ones; a run stopped midway changes nothing.  Replaced files stay on disk
-and are no longer read.
+then on the new ones; a run stopped midway changes nothing.  Replaced files stay on disk
+and are no longer read.  Make one change to a table at a time.
 """
 
 from __future__ import annotations
@@ -69,10 +69,9 @@ class StreamedTable:
     def compact(self, target_bytes: int = TARGET_BYTES) -> int:
         """Merge the files of every partition that has more than its bytes need.
 
-        Returns the number of files replaced.  Run one compaction of a table at a time.
+        Returns the number of files replaced.
         """
-        merged, replaced = self._recorded()
-        rows = self._rows(merged, replaced)
+        rows = self._rows(*self._recorded())
         needed = F.ceil(F.col("bytes") / target_bytes).cast("int")
         crowded = self._partitions(rows).where(F.col("files") > needed).select(
             *[F.col(c).alias(f"_{c}") for c in self.partition_by], needed.alias("_needed")
@@ -84,16 +83,40 @@ class StreamedTable:
         old = {row[0] for row in moved.select("_file").distinct().collect()}
         if not old:
             return 0
-        number = self._last_record() + 1
-        run = f"{self.merged_path}/_run={number}-{self.spark.sparkContext.applicationId}"
         spread = F.pmod(F.xxhash64("_file"), F.col("_needed"))
-        (
-            moved.repartition(*self.partition_by, spread)
-            .select(*[c for c in rows.columns if c not in ("_file", "_bytes")])
-            .write.mode("overwrite").partitionBy(*self.partition_by).parquet(run)
-        )
-        new = self.spark.read.parquet(run).select("_metadata.file_path").distinct().collect()
+        self._replace(old, moved.repartition(*self.partition_by, spread), self._next_run())
+        return len(old)
+
+    def _next_run(self) -> str:
+        return f"{self._last_record() + 1}-{self.spark.sparkContext.applicationId}"
+
+    def _replace(self, old: set[str], rows: DataFrame, run: str) -> None:
+        """Write ``rows`` as the files of ``run`` and let them stand for the ``old`` files."""
+        merged, replaced = self._recorded()
+        path = f"{self.merged_path}/_run={run}"
+        rows.drop("_file", "_bytes", "_needed").write.mode("overwrite").partitionBy(*self.partition_by).parquet(path)
+        new = self.spark.read.schema(self.schema).parquet(path).select("_metadata.file_path").distinct().collect()
         record = [(f, False) for f in [*(row[0] for row in new), *merged] if f not in old]
         record += [(f, True) for f in {*replaced, *old.difference(merged)}]
-        self.spark.createDataFrame(record, RECORD).coalesce(1).write.mode("overwrite").parquet(f"{self.merged_path}/_records/{number}")
-        return len(old)
+        target = f"{self.merged_path}/_records/{self._last_record() + 1}"
+        self.spark.createDataFrame(record, RECORD).coalesce(1).write.mode("overwrite").parquet(target)
+
+    def append(self, rows: DataFrame, run: str) -> None:
+        """Add ``rows`` under the name ``run``; a run that is already in the table adds nothing."""
+        if self._last_record():
+            every = self.spark.read.schema(RECORD).parquet(f"{self.merged_path}/_records/*")
+            if not every.where(F.col("file").contains(f"/_run={run}/")).isEmpty():
+                return
+        self._replace(set(), rows, run)
+
+    def added(self, run: str) -> DataFrame:
+        """The rows that ``append`` added under the name ``run``."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.merged_path}/_run={run}")
+
+    def remove(self, keys: DataFrame) -> None:
+        """Remove the rows that have the values of some row of ``keys`` in its columns."""
+        rows = self._rows(*self._recorded())
+        old = {row[0] for row in rows.join(keys, keys.columns, "left_semi").select("_file").distinct().collect()}
+        if old:
+            kept = rows.where(F.col("_file").isin(list(old))).join(keys, keys.columns, "left_anti")
+            self._replace(old, kept.select(*rows.columns), self._next_run())

@@ -38,7 +38,7 @@ ARTICLE_PARTITIONS = ["sourcetype", *DAY_PARTITIONS]
 FILES_PER_PARTITION = 2
 
 
-def _clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
     """Route rows so each output partition is written by few tasks (deterministic buckets)."""
     bucket = F.pmod(F.xxhash64(*df.columns), F.lit(FILES_PER_PARTITION))
     return df.repartition(*partition_by, bucket)
@@ -47,7 +47,7 @@ def _clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
 def _start(df: DataFrame, path: str, checkpoint: str, partition_by=None,
            available_now: bool = False, trigger: str = DEFAULT_TRIGGER, name: str | None = None) -> StreamingQuery:
     if partition_by:
-        df = _clustered(df, partition_by)
+        df = clustered(df, partition_by)
     w = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -19,6 +19,7 @@ from trendscore.sources.messages import MESSAGE_SCHEMA, file_message_stream
 from trendscore.streaming import ingest as si
 from trendscore.streaming import monitors as mo
 from trendscore.streaming.compaction import StreamedTable
+from trendscore.streaming.replay import replay_epoch_times
 
 log = logging.getLogger(__name__)
 
@@ -75,8 +76,13 @@ def ingest_raw_terms(spark, tables_dir):
     return spark.read.schema("name string").parquet(f"{work}/terms")
 
 
-def ingest_hot_words(spark, tables_dir):
-    """Stream the search messages into day-partitioned words (and rejects); read the words back."""
+def search_reject_table(spark: SparkSession, path: str) -> StreamedTable:
+    """The table of rejected searches under ``path``."""
+    return StreamedTable(spark, path, "msg_offset bigint, value string, reason string", [])
+
+
+def _ingested_hot_words(spark: SparkSession, tables_dir: str) -> str:
+    """The folder with the words and rejects of all search messages, streamed anew."""
     work = new_work_dir(spark, "hot-words")
     dictionary = tb.read_table(spark, tables_dir, tb.SEARCH_DICTIONARY)
     job = si.ingest_hot_words(
@@ -85,7 +91,20 @@ def ingest_hot_words(spark, tables_dir):
     )
     job.wait()
     log.info("hot-word ingestion: %s", job.stage_counts())
-    return read_hot_words(spark, f"{work}/words")
+    return work
+
+
+def ingest_hot_words(spark, tables_dir):
+    """Stream the search messages into day-partitioned words (and rejects); read the words back."""
+    return read_hot_words(spark, f"{_ingested_hot_words(spark, tables_dir)}/words")
+
+
+def replay_rejected_searches(spark, tables_dir):
+    """Ingest all searches, then take in those rejected for an epoch time; the words this adds."""
+    work = _ingested_hot_words(spark, tables_dir)
+    words, rejects = hot_word_table(spark, f"{work}/words"), search_reject_table(spark, f"{work}/rejects")
+    run = replay_epoch_times(words, rejects, tb.read_table(spark, tables_dir, tb.SEARCH_DICTIONARY))
+    return words.added(run).select(*si.HOT_WORD_COLUMNS)
 
 
 def ingest_articles(spark, tables_dir):

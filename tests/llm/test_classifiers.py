@@ -1,5 +1,7 @@
 """Held-out accuracy of the classifiers, and their results for odd rows."""
 
+import random
+
 from trendscore.llm import language_id, quality
 
 
@@ -40,3 +42,12 @@ def test_spans_scripts_and_odd_texts(spark):
     assert abs(got[4].spans[1].start - len(english)) <= 12
     nothing = language_id.learn(known.limit(0))
     assert {r.lang_pred for r in language_id.identify(known, nothing).collect()} == {"und"}
+
+
+def test_more_languages_than_a_byte_counts(spark):
+    # Languages made up for the test, each with words of its own.
+    rng = random.Random(5)
+    texts = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(8)) for _ in range(140)]
+    known = spark.createDataFrame([(i, t, f"l{i:03}") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    got = language_id.identify(known, language_id.learn(known)).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {i: f"l{i:03}" for i in range(140)}

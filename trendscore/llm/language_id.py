@@ -93,8 +93,8 @@ class Languages(NamedTuple):
         order = np.argsort(-counts, kind="stable")
         begin, counts = terms.first[:-1][order], counts[order]
         active = np.searchsorted(-counts, -np.arange(1, (counts[0] if len(counts) else 0) + 1), "right")
-        came_from = np.zeros(scores.shape, np.int8)
-        stay = np.arange(len(self.names), dtype=np.int8)
+        came_from = np.zeros(scores.shape, np.int16)
+        stay = np.arange(len(self.names), dtype=np.int16)
         total = np.zeros((len(counts), len(self.names)), np.float32)
         for step, n in enumerate(active):
             now, at = total[:n], begin[:n] + step
@@ -102,7 +102,7 @@ class Languages(NamedTuple):
             changed = np.take_along_axis(now, best[:, None], 1) - SWITCH_PENALTY
             came_from[at] = np.where(now >= changed, stay, best[:, None])
             total[:n] = np.maximum(now, changed) + scores[at]
-        path = np.zeros(len(scores), np.int8)
+        path = np.zeros(len(scores), np.int16)
         state = total.argmax(1)
         for step in range(len(active) - 1, -1, -1):
             at = begin[: active[step]] + step
@@ -164,7 +164,7 @@ def identify(docs: DataFrame, model: Languages, doc_id: str = "doc_id", text: st
             batch = whole.take(pc.sort_indices(pc.fill_null(pc.binary_length(whole.column(1)), 0)))
             for row, data, offsets in blocks(batch.column(1)):
                 terms = word_terms(data, offsets)
-                path = languages.spans(terms) if len(names) else np.zeros(len(terms.size), np.int8)
+                path = languages.spans(terms) if len(names) else np.zeros(len(terms.size), np.int16)
                 langs, scores, spans = [], [], []
                 for k, (a, b) in enumerate(zip(terms.first[:-1].tolist(), terms.first[1:].tolist())):
                     own = data[offsets[k] : offsets[k + 1]]

@@ -20,9 +20,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendscore.llm.stored import stored
-from trendscore.llm.tables import DOCUMENTS
+from trendscore.llm.tables import DOCUMENTS, unused_name
 from trendscore.llm.words import ALNUM, blocks, find_words, shingles, string_buffers
 from trendscore.sources.tables import read_table
 
@@ -348,29 +349,37 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", mi
     return found.where("reached is null or end_byte > reached").drop("reached")
 
 
-def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        texts = []
-        for text, spans in zip(batch["text"], batch["spans"]):
-            raw, kept, at = text.encode(), [], 0
-            for start, end in sorted((s["start_byte"], s["end_byte"]) for s in spans):
-                kept.append(raw[at : max(start, at)])
-                at = max(at, end)
-            texts.append(b"".join([*kept, raw[at:]]).decode())
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "cut": texts})
+@F.pandas_udf(T.StringType())
+def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    """The texts without their spans of bytes, which are in order; null texts stay null."""
+    cut = []
+    for text, own in zip(texts, spans):
+        if text is None or own is None:
+            cut.append(None)
+            continue
+        raw, kept, at = text.encode(), [], 0
+        for start, end in own:
+            kept.append(raw[at : max(start, at)])
+            at = max(at, end)
+        cut.append(b"".join([*kept, raw[at:]]).decode())
+    return pd.Series(cut, dtype=object)
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut out of all documents but the first that has them.
 
-    Documents of which less than a word is left go.  A column n_chars follows the text.
+    Documents of which less than a word is left go; null, empty and repeated rows stay as they
+    are.  A column n_chars follows the text, and all other columns are kept.
     """
-    spans = find_repeats(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start_byte", "end_byte")).alias("spans"))
-    cut = docs.select("doc_id", "text").join(spans, "doc_id").mapInPandas(_cut, "doc_id long, cut string")
-    out = docs.join(cut, "doc_id", "left").where(F.col("cut").isNull() | F.col("cut").rlike(r"[\p{L}\p{N}]"))
-    changed = {"text": F.coalesce("cut", "text")}
+    spans, cut = unused_name(docs, "spans"), unused_name(docs, "cut")
+    found = find_repeats(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.array("start_byte", "end_byte"))).alias(spans))
+    out = docs.join(found, "doc_id", "left")
+    # Only texts with a repeat are sent to Python.
+    out = out.withColumn(cut, _without(F.when(F.col(spans).isNotNull(), F.col("text")), F.col(spans)))
+    out = out.where(F.col(cut).isNull() | F.col(cut).rlike(r"[\p{L}\p{N}]"))
+    changed = {"text": F.coalesce(cut, "text")}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("cut").isNull(), F.col("n_chars")).otherwise(F.length("cut")).cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(F.col(cut).isNull(), F.col("n_chars")).otherwise(F.length(cut)).cast(docs.schema["n_chars"].dataType)
     return out.withColumns(changed).select(docs.columns)
 
 

@@ -5,6 +5,8 @@ All payloads here are made up for the tests.
 
 import datetime as dt
 
+from trendscore.functions import json as js
+from trendscore.functions import times
 from trendscore.operators import ingest as ig
 from trendscore.operators import terms as tm
 
@@ -138,3 +140,12 @@ def test_wide_column_scan(spark):
     assert got == {"a": {"cf:x": "1", "info:lang": "zh"}}
     everything = wide_column_scan(rows, "", "c", ["ext"], ["cf:x"]).collect()
     assert {r.row_key: r.cells for r in everything} == {"a": {"cf:x": "1"}, "b": {"ext:note": ""}, "c": {"cf:x": "3"}}
+
+
+def test_shared_values_are_ready_before_rows_are_generated(spark):
+    times_given = spark.createDataFrame([("2018-03-99 44:55:49",), (None,)], "t string")
+    read = js.evaluate_once(times_given, times.lenient_timestamp("t"), "time").where("time is not null")
+    plan = read._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    generator = next(line for line in plan if "Generate" in line)
+    assert "regexp_extract" not in generator
+    assert [str(row.time) for row in read.collect()] == ["2018-06-08 20:55:49"]

@@ -339,12 +339,13 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", mi
     few = chains.where(F.size("at") <= FEW_MATCHES).join(plain, "doc_id").select("doc_id", "source_id", "at", "source_at", "text")
     near = few.mapInArrow(_near, PAIR + ", first long, more boolean, part string").join(plain.toDF("source_id", "theirs"), "source_id")
     near = near.select("doc_id", "source_id", "at", "source_at", "first", "more", "part", "theirs").mapInArrow(_promising(min_words), PAIR)
-    pairs = stored(near.union(chains.where(F.size("at") > FEW_MATCHES)).union(whole))
+    # One after the other, so that the texts sent for both are never on disk together.
+    pairs = stored(near).union(chains.where(F.size("at") > FEW_MATCHES)).union(stored(whole))
     both = pairs.join(plain.withColumnRenamed("text", "ours"), "doc_id").join(plain.toDF("source_id", "theirs"), "source_id")
     aligned = both.select("doc_id", "source_id", "at", "source_at", "ours", "theirs").mapInArrow(
         _align, "doc_id long, source_id long, start_byte long, end_byte long, words long, identity double")
     found = aligned.where((F.col("words") >= min_words) & (F.col("identity") >= MIN_IDENTITY))
-    before = Window.partitionBy("doc_id").orderBy("start_byte", F.desc("end_byte"), "source_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("doc_id").orderBy("start_byte", F.desc("end_byte"), "source_id", F.desc("identity")).rowsBetween(Window.unboundedPreceding, -1)
     found = found.withColumn("reached", F.max("end_byte").over(before))
     return found.where("reached is null or end_byte > reached").drop("reached")
 

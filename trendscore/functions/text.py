@@ -1,6 +1,6 @@
 """Text helpers that Spark SQL lacks: Unicode NFKC folding and run splitting.
 
-Both are small Arrow-batched pandas UDFs; the word generation, dictionary
+Both are small Arrow-batched UDFs; the word generation, dictionary
 matching and counting that follow are Spark operators.
 """
 
@@ -11,6 +11,7 @@ import sys
 import unicodedata
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -37,29 +38,20 @@ def nfkc_lower(texts: pd.Series) -> pd.Series:
     return texts.map(_fold, na_action="ignore")
 
 
-_RUNS_TYPE = T.StructType(
-    [
-        T.StructField("starts", T.ArrayType(T.IntegerType())),
-        T.StructField("runs", T.ArrayType(T.StringType())),
-        T.StructField("han", T.ArrayType(T.BooleanType())),
-    ]
-)
+_RUN = pa.struct([("start", pa.int32()), ("run", pa.string()), ("han", pa.bool_())])
 
 
-@F.pandas_udf(_RUNS_TYPE)
-def _runs(texts: pd.Series) -> pd.DataFrame:
-    starts, runs, han = [], [], []
-    for t in texts:
-        s, r, h = [], [], []
-        if isinstance(t, str):
-            for m in _RUNS.finditer(_fold(t)):
-                s.append(m.start())
-                r.append(m.group(0))
-                h.append(m.group(1) is not None)
-        starts.append(s)
-        runs.append(r)
-        han.append(h)
-    return pd.DataFrame({"starts": starts, "runs": runs, "han": han})
+@F.arrow_udf(T.ArrayType(T.StructType().add("start", "integer").add("run", "string").add("han", "boolean")))
+def _runs(texts: pa.Array) -> pa.Array:
+    ends, starts, runs, han = [0], [], [], []
+    for text in texts.to_pylist():
+        for m in _RUNS.finditer(_fold(text) or ""):
+            starts.append(m.start())
+            runs.append(m.group())
+            han.append(m.lastindex == 1)
+        ends.append(len(runs))
+    found = pa.StructArray.from_arrays([pa.array(starts, pa.int32()), pa.array(runs, pa.string()), pa.array(han, pa.bool_())], fields=list(_RUN))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)
 
 
 def word_runs(text: Column) -> Column:
@@ -67,9 +59,4 @@ def word_runs(text: Column) -> Column:
 
     ``start`` is the run's code-point offset in the NFKC, lower-cased text.
     """
-    r = _runs(text)
-    return F.arrays_zip(
-        r.getField("starts").alias("start"),
-        r.getField("runs").alias("run"),
-        r.getField("han").alias("han"),
-    )
+    return _runs(text)

@@ -3,9 +3,9 @@
 Queries are folded (NFKC, lower case) and cut into Han runs and ``[a-z0-9]``
 runs.  A Latin or digit run is one word.  Inside a Han run every substring of
 two or more characters that is a dictionary word is a word, overlaps allowed,
-as a fine-grained dictionary segmenter emits them.  The substrings are
-generated up to the longest dictionary word and matched with an equi-join
-against the dictionary, which is broadcast after a size check.
+as a fine-grained dictionary segmenter emits them.  Each place in a run is
+joined by its first two characters with the dictionary words that begin so, and
+the whole word is compared then; the dictionary is broadcast after a size check.
 
 Leaderboards count words with a partial (map-side) aggregation and rank with a
 deterministic order: count descending, then the word ascending in code-point
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendscore.functions.text import nfkc_lower, word_runs
+from trendscore.functions.text import HAN_RUN, nfkc_lower, word_runs
 from trendscore.operators.topk import number_rows, top_k_per_group
 from trendscore.sources.tables import broadcast_if_small
 
@@ -41,25 +41,22 @@ def tokenize(searches: DataFrame, dictionary: DataFrame, keep: list[str] | None
     word row (default ``msg_offset``).
     """
     keep = keep if keep is not None else ["msg_offset"]
-    words = dictionary_words(dictionary)
-    longest = words.agg(F.max(F.length("token")).alias("m")).first()["m"] or 0
     runs = searches.where(F.col("query").isNotNull()).select(
         *keep, F.explode(word_runs(F.col("query"))).alias("r")
     ).select(*keep, F.col("r.start").alias("start"), F.col("r.run").alias("run"), F.col("r.han").alias("han"))
 
-    # A Latin run is one piece; a Han run gives every substring that could be in the dictionary.
-    han, size = F.col("han"), F.length("run")
-    whole = runs.where(~han | ((size >= MIN_WORD_LENGTH) & F.lit(longest >= MIN_WORD_LENGTH)))
-    offsets = whole.select(
-        "*", F.explode(F.when(han, F.sequence(F.lit(0), size - MIN_WORD_LENGTH)).otherwise(F.array(F.lit(0)))).alias("i")
+    # A Latin run is one word; in a Han run a word may begin at every character but the last.
+    han, i = F.col("han"), F.col("i")
+    whole = runs.where(~han | (F.length("run") >= MIN_WORD_LENGTH))
+    places = F.sequence(F.lit(0), F.length("run") - MIN_WORD_LENGTH)
+    begun = whole.select("*", F.explode(F.when(han, places).otherwise(F.array(F.lit(0)))).alias("i")).select(
+        "*", F.when(han, F.substring("run", i + 1, F.lit(MIN_WORD_LENGTH))).otherwise(F.col("run")).alias("head")
     )
-    lengths = F.sequence(F.lit(MIN_WORD_LENGTH), F.least(F.lit(longest), size - F.col("i")))
-    pieces = offsets.select("*", F.explode(F.when(han, lengths).otherwise(F.array(size))).alias("n")).select(
-        *keep, (F.col("start") + F.col("i")).alias("start"), F.substring("run", F.col("i") + 1, F.col("n")).alias("token"), "han"
-    )
-    known = words.select("token", F.lit(True).alias("known"))
-    matched = pieces.join(broadcast_if_small(known), "token", "left").where(~han | F.col("known"))
-    return matched.select(*keep, "start", "token")
+    words = dictionary_words(dictionary).where(F.col("token").rlike(f"^{HAN_RUN}\\z"))
+    known = broadcast_if_small(words.select(F.substring("token", 1, MIN_WORD_LENGTH).alias("head"), F.col("token").alias("word")))
+    follows = F.substring("run", i + 1, F.length("word")) == F.col("word")
+    matched = begun.join(known, (begun["head"] == known["head"]) & follows, "left").where(~han | F.col("word").isNotNull())
+    return matched.select(*keep, (F.col("start") + i).alias("start"), F.coalesce("word", "run").alias("token"))
 
 
 def hot_words(words: DataFrame) -> DataFrame:

@@ -59,3 +59,25 @@ def test_odd_vectors_copies_and_ties(spark):
         got.setdefault(r.query_id, []).append(r.vec_id)
     assert got == {30: [0, 1, 2, 3, 4], **{i: [k for k in range(6) if k != i][:5] for i in range(20)}}
     assert nn.search(vectors.limit(0), vectors).count() == nn.search(vectors, vectors.limit(0)).count() == 0
+
+
+def test_codes_of_queries_are_not_broadcast(spark):
+    rng = np.random.default_rng(7)
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(rng.normal(size=(300, 8)).tolist())], "vec_id long, embedding array<double>")
+    found = nn.search(vectors, vectors.where("vec_id % 50 == 0"))
+    assert len(found.collect()) == 30
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines()
+    sent = [k for k, line in enumerate(plan) if "BroadcastExchange" in line]
+    assert sent
+    for k in sent:
+        below = next(line for line in plan[k + 1 :] if any(step in line for step in ("MapInPandas", "Aggregate", " Exchange", "Scan")))
+        assert "MapInPandas" not in below
+
+
+def test_large_codes_are_split_into_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(rng.normal(size=(120, 4)).tolist())], "vec_id long, embedding array<double>")
+    queries = vectors.where("vec_id % 50 == 0")
+    whole = nn.search(vectors, queries).orderBy("query_id", "rank").collect()
+    monkeypatch.setattr(nn, "BLOCK_ROWS", 10)
+    assert nn.search(vectors, queries).orderBy("query_id", "rank").collect() == whole

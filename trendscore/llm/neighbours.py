@@ -144,9 +144,11 @@ def search(base: DataFrame, queries: DataFrame, nearest: int = NEAREST, vec_id:
     schema = "id long, vector array<double>, bin string"
     filed = known.mapInPandas(_file(chained, tables, 1), schema)
     probing = distinct.mapInPandas(_file(chained, tables, probes), schema)
-    sizes = filed.groupBy("bin").agg(F.ceil(F.count("id") / BLOCK_ROWS).cast("int").alias("blocks"))
-    filed = filed.join(sizes, "bin").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).drop("blocks")
-    probing = probing.join(sizes, "bin").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    # Few codes fill more than a block, so these are sent to the vectors and not the vectors to them.
+    large = filed.groupBy("bin").agg(F.ceil(F.count("id") / BLOCK_ROWS).cast("int").alias("blocks")).where("blocks > 1")
+    blocks = F.coalesce("blocks", F.lit(1))
+    filed = filed.join(F.broadcast(large), "bin", "left").withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int")).drop("blocks")
+    probing = probing.join(F.broadcast(large), "bin", "left").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).drop("blocks")
     found = (
         probing.groupBy("bin", "block").cogroup(filed.groupBy("bin", "block"))
         .applyInPandas(_compare(nearest + 1), "query long, id long, score double").distinct()

@@ -234,3 +234,19 @@ def test_rerun_score_days_replaces_only_its_days(spark, data_dir):
     assert as_multiset(inside) == as_multiset(scoring.daily_alert_scores(spark, tables, start, end).collect())
     stored = ScoringTables.read(spark, tables).stored_scores.collect()
     assert as_multiset(outside) == as_multiset([r for r in stored if not lo <= r.day <= hi])
+
+
+def test_a_large_bucket_is_written_by_many_tasks(spark, tmp_path):
+    docs = spark.range(0, 20000, 1, 12).selectExpr(
+        "sha2(cast(id as string), 256) event_id", "'2019-01-01 00:00:00' pub_date", "array(named_struct('id', id)) indications"
+    )
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "100KB")
+    try:
+        store = DocumentStore(spark, str(tmp_path / "documents"), buckets=1)
+        store.load(docs)
+    finally:
+        spark.conf.unset(size)
+    assert store.read().count() == 20000
+    rows = store.read().groupBy(F.input_file_name()).count().collect()
+    assert len(rows) >= 8 and max(row["count"] for row in rows) <= 4000

@@ -21,8 +21,6 @@ DEFAULT_BUCKETS = 256
 # Sizing a new store: about this many documents per bucket, within bounds.
 DOCS_PER_BUCKET = 200_000
 MAX_BUCKETS = 4096
-# Writer tasks per bucket: a bucket's rows are spread over this many tasks.
-FILES_PER_BUCKET = 4
 REPLACED = ["pub_date", "indications"]
 
 
@@ -57,10 +55,10 @@ class DocumentStore:
         return self.spark.read.parquet(self.path).drop(BUCKET)
 
     def _write(self, docs: DataFrame) -> None:
-        spread = F.pmod(F.xxhash64(F.col("event_id"), F.lit(1)), F.lit(FILES_PER_BUCKET))
+        # Rebalancing splits large buckets by their size, so no task writes more as the store grows.
         (
             docs.select("*", bucket_of(F.col("event_id"), self.buckets).alias(BUCKET))
-            .repartition(BUCKET, spread)
+            .hint("rebalance", BUCKET)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)

@@ -63,3 +63,26 @@ def test_compacted_table_keeps_rows_and_takes_new_ones(spark, small_tables, monk
     rows = ingest(2)
     assert read() == rows
     assert table.compact() > 0 and read() == rows
+
+
+def test_compaction_reads_only_files_it_merges(spark, monkeypatch):
+    work = new_work_dir(spark, "test-crowded")
+    path = f"{work}/it's a 100% table"
+    table = runs.StreamedTable(spark, path, "n int, kind string", ["kind"])
+    rows = [(1, "a b%:/'"), (1, "a b%:/'"), (None, "a b%:/'"), (2, None), (3, None), (4, "once"), (5, "once")]
+    for part in (rows[:1], rows[1:4], rows[4:]):
+        spark.createDataFrame(part, "n int, kind string").coalesce(1).write.mode("append").partitionBy("kind").parquet(path)
+    files = table.files().checkpoint()
+    late = [(6, None), (7, "once")]
+    spark.createDataFrame(late, "n int, kind string").coalesce(1).write.mode("append").partitionBy("kind").parquet(path)
+
+    merged, replace = [], table._replace
+    monkeypatch.setattr(table, "_replace", lambda old, moved, run: (merged.extend(moved.collect()), replace(old, moved, run)))
+    monkeypatch.setattr(table, "files", lambda: pytest.fail("the table was searched again"))
+    assert table.compact(files=files) == 4
+    assert as_multiset((r.n, r.kind) for r in merged) == as_multiset(rows[:5])
+    monkeypatch.undo()
+    assert as_multiset(table.read().collect()) == as_multiset(rows + late)
+    assert {r.kind: (r.files, r.rows) for r in table.partitions().collect()} == {"a b%:/'": (1, 3), None: (2, 3), "once": (2, 3)}
+    assert table.compact() == 4 and table.compact() == 0
+    assert as_multiset(table.read().collect()) == as_multiset(rows + late)

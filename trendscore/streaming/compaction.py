@@ -9,7 +9,9 @@ and are no longer read.  Make one change to a table at a time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendscore.sources.tables import broadcast_if_small
@@ -18,6 +20,12 @@ TARGET_BYTES = 128 << 20
 RECORD = "file string, replaced boolean"
 
 
+def among(column: str, names: Iterable[str]) -> Column:
+    """Whether a column is one of many names, as one SQL text: thousands of literals take seconds to build."""
+    quoted = ["'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'" for name in names]
+    return F.expr(f"{column} in ({', '.join(quoted)})") if quoted else F.lit(False)
+
+
 class StreamedTable:
     """A table that a stream writes to ``path``, with merged files in ``<path>_compacted``."""
 
@@ -48,41 +56,45 @@ class StreamedTable:
 
     def _rows(self, merged: list[str], replaced: list[str]) -> DataFrame:
         """All rows with the name and size of their file; Spark skips the other files unread."""
-        file = F.col("_metadata.file_path")
-        location = [file.alias("_file"), F.col("_metadata.file_size").alias("_bytes")]
+        file = "_metadata.file_path"
+        location = [F.col(file).alias("_file"), F.col("_metadata.file_size").alias("_bytes")]
         read = self.spark.read.schema(self.schema)
-        rows = read.parquet(self.path).where(~file.isin(replaced)).select("*", *location)
+        rows = read.parquet(self.path).where(~among(file, replaced)).select("*", *location)
         if merged:
-            rows = rows.unionByName(read.parquet(self.merged_path).where(file.isin(merged)).select("*", *location).drop("_run"))
+            rows = rows.unionByName(read.parquet(self.merged_path).where(among(file, merged)).select("*", *location).drop("_run"))
         return rows
 
-    def partitions(self) -> DataFrame:
-        """Rows, files and bytes of every partition, without reading a column of data."""
-        return self._partitions(self._rows(*self._recorded()))
+    def files(self) -> DataFrame:
+        """Partition, bytes and rows of every file in use, without reading a column of data."""
+        rows = self._rows(*self._recorded())
+        return rows.groupBy(*self.partition_by, "_file", "_bytes").agg(F.count(F.lit(1)).alias("rows"))
 
-    def _partitions(self, rows: DataFrame) -> DataFrame:
-        per_file = rows.groupBy(*self.partition_by, "_file", "_bytes").agg(F.count(F.lit(1)).alias("rows"))
-        return per_file.groupBy(*self.partition_by).agg(
+    def partitions(self, files: DataFrame | None = None) -> DataFrame:
+        """Rows, files and bytes of every partition, of the given ``files`` or those in use now."""
+        return (self.files() if files is None else files).groupBy(*self.partition_by).agg(
             F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"), F.sum("_bytes").alias("bytes")
         )
 
-    def compact(self, target_bytes: int = TARGET_BYTES) -> int:
+    def compact(self, target_bytes: int = TARGET_BYTES, files: DataFrame | None = None) -> int:
         """Merge the files of every partition that has more than its bytes need.
 
-        Returns the number of files replaced.
+        ``files`` can be a checkpoint of ``files()`` taken since the table's last change other
+        than by its stream; then the table isn't searched again.  Only files that are merged
+        are read.  Returns their number.
         """
-        rows = self._rows(*self._recorded())
+        files = self.files().checkpoint() if files is None else files
         needed = F.ceil(F.col("bytes") / target_bytes).cast("int")
-        crowded = self._partitions(rows).where(F.col("files") > needed).select(
+        crowded = self.partitions(files).where(F.col("files") > needed).select(
             *[F.col(c).alias(f"_{c}") for c in self.partition_by], needed.alias("_needed")
         ).checkpoint()
         same = F.lit(True)
         for column in self.partition_by:
             same &= F.col(column).eqNullSafe(F.col(f"_{column}"))
-        moved = rows.join(broadcast_if_small(crowded), same)
-        old = {row[0] for row in moved.select("_file").distinct().collect()}
+        crowded = broadcast_if_small(crowded)
+        old = {row[0] for row in files.join(crowded, same).select("_file").collect()}
         if not old:
             return 0
+        moved = self._rows(*self._recorded()).where(among("_file", old)).join(crowded, same)
         spread = F.pmod(F.xxhash64("_file"), F.col("_needed"))
         self._replace(old, moved.repartition(*self.partition_by, spread), self._next_run())
         return len(old)
@@ -118,5 +130,5 @@ class StreamedTable:
         rows = self._rows(*self._recorded())
         old = {row[0] for row in rows.join(keys, keys.columns, "left_semi").select("_file").distinct().collect()}
         if old:
-            kept = rows.where(F.col("_file").isin(list(old))).join(keys, keys.columns, "left_anti")
+            kept = rows.where(among("_file", old)).join(keys, keys.columns, "left_anti")
             self._replace(old, kept.select(*rows.columns), self._next_run())

@@ -1,11 +1,14 @@
 """Articles that mention hot words, and words searched together, against plain loops."""
 
+import datetime as dt
+import json
 from collections import Counter, defaultdict
 
 import pytest
 from bruteforce import dictionary, fold, records, search_verdict, tokens
 
 from trendscore.plans import ingest, words
+from trendscore.sources.messages import MESSAGE_SCHEMA
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -56,3 +59,24 @@ def test_related_hot_words(spark, data_dir, scale):
         best = sorted(share, key=lambda w: (-share[w], w))[:10]
         want += [(hot[word], word, i + 1, w, others[w], share[w]) for i, w in enumerate(best)]
     assert want and sorted(tuple(r) for r in ingest.related_hot_words(spark, tables).collect()) == sorted(want)
+
+
+def test_words_of_long_queries_do_not_carry_the_text(spark, tmp_path, monkeypatch):
+    # Searches made up for the test: one with many words, an empty one, one without a query, and a repeated offset.
+    long = " ".join(f"word{i}" for i in range(60))
+    queries = [long, long, "word1 word2", "word2 word1", "", None, "word1 other"]
+    rows = [(min(i, 5), 0, dt.datetime(2019, 1, 1), json.dumps({"query": q, "time": "2019-01-01 00:00:00"})) for i, q in enumerate(queries)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{tmp_path}/search_messages.parquet")
+    spark.createDataFrame([("词语",)], "word string").write.parquet(f"{tmp_path}/search_dictionary.parquet")
+    carried, tokenize = [], ingest.tm.tokenize
+
+    def watched(*args, **kw):
+        carried.append(tokenize(*args, **kw))
+        return carried[-1]
+
+    monkeypatch.setattr(ingest.tm, "tokenize", watched)
+    got = {(r.token, r.related): (r.together, r.similarity) for r in ingest.related_hot_words(spark, str(tmp_path)).collect()}
+    # Of the five searches with words, all have word1 and four have word2.
+    assert got["word1", "word2"] == got["word2", "word1"] == (4, 4 / 5)
+    assert got["other", "word1"] == (1, 1 / 5) and ("other", "word2") not in got
+    assert carried and all("query" not in words.columns for words in carried)

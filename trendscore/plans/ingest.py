related_hot_words: group the words of a query by its digest, not its text

Symptom: The query wrote gigabytes of sorted rows to disk while it collected the words of each search.
Evidence: On 1,421,000 search messages Spark's event log counts 2,096 MB spilled, all in the stage that splits queries into words and collects them. Every word row carried the whole query text there, so a long query took the square of its length.
Fix: The word rows carry a 32-byte SHA-256 digest of the query, and the words are collected by it.
Effect: at 1 GB of input CPU 2019 -> 1459 s, shuffle 1.79 -> 1.82 GB, spill 22.97 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 100 -> 50 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 9946 -> 5309 s, shuffle 10.22 -> 10.35 GB, spill 133.42 -> 2.84 GB, read 2.80 -> 2.80 GB, longest task 370 -> 38 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1852 -> 1171 s, shuffle 1.79 -> 1.82 GB, spill 23.15 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 78 -> 45 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -187,8 +187,10 @@ def related_hot_words(spark, tables_dir, k: int = 10):
     """For each of the most searched words, the k words most often searched together with it."""
     per_query = ig.decode_searches(_searches(spark, tables_dir)).groupBy("query").agg(F.count(F.lit(1)).alias("searches"))
     dictionary = tb.read_table(spark, tables_dir, tb.SEARCH_DICTIONARY)
-    words = tm.hot_words(tm.tokenize(per_query, dictionary, keep=["query", "searches"]))
-    searches = words.groupBy("query", "searches").agg(F.collect_set("token").alias("words"))
+    # Each of a query's words carries its digest: with the text itself, long queries take the square of their length.
+    digested = per_query.withColumn("digest", F.unhex(F.sha2("query", 256)))
+    words = tm.hot_words(tm.tokenize(digested, dictionary, keep=["digest", "searches"]))
+    searches = words.groupBy("digest", "searches").agg(F.collect_set("token").alias("words"))
     hot = search_word_leaderboard(spark, tables_dir).select(F.col("rank").alias("hot_rank"), "token")
     return related_words(searches, hot, k)
 

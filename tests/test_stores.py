@@ -250,3 +250,27 @@ def test_a_large_bucket_is_written_by_many_tasks(spark, tmp_path):
     assert store.read().count() == 20000
     rows = store.read().groupBy(F.input_file_name()).count().collect()
     assert len(rows) >= 8 and max(row["count"] for row in rows) <= 4000
+
+
+def test_upsert_does_not_shuffle_the_documents_by_bucket(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([(str(i), "2019-01-01 00:00:00", []) for i in range(20)] + [("no date", None, None)], DOCS)
+    store = DocumentStore(spark, str(tmp_path / "documents"), buckets=4)
+    store.load(docs)
+    plans, frame, checkpoint = [], type(docs), type(docs).checkpoint
+
+    def planned(df, *args, **kw):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, *args, **kw)
+
+    monkeypatch.setattr(frame, "checkpoint", planned)
+    # As with large tables, nothing is broadcast by its size.
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        store.upsert(spark.createDataFrame([("3", None, None), ("new", "2019-02-01 00:00:00", [])], DOCS))
+    finally:
+        spark.conf.set(threshold, before)
+    assert len(plans) == 1 and "BroadcastHashJoin [doc_bucket" in plans[0]
+    got = {r.event_id: (r.pub_date, r.indications) for r in store.read().collect()}
+    assert got == {r.event_id: (r.pub_date, r.indications) for r in docs.collect()} | {"3": (None, None), "new": ("2019-02-01 00:00:00", [])}

@@ -76,7 +76,8 @@ class DocumentStore:
         upd = updates.select("event_id", *REPLACED).dropDuplicates(["event_id"])
         upd_b = upd.select("*", bucket_of(F.col("event_id"), self.buckets).alias("_b"))
         touched = upd_b.select(F.col("_b").alias(BUCKET)).distinct()
-        current = self.spark.read.parquet(self.path).join(touched, BUCKET, "left_semi").drop(BUCKET)
+        # At most one row per bucket, so always small; without the hint all documents are shuffled by bucket.
+        current = self.spark.read.parquet(self.path).join(F.broadcast(touched), BUCKET, "left_semi").drop(BUCKET)
         others = [c for c in stored.columns if c not in ("event_id", *REPLACED)]
         u = upd_b.drop("_b").select(
             "event_id", *[F.col(c).alias(f"_u_{c}") for c in REPLACED], F.lit(True).alias("_u")
